@@ -40,3 +40,21 @@ def name_words(col: Column) -> Column:
     """The words of a name key, split on single blanks; empty keys give []."""
     key = name_key(col)
     return F.when(key.isNull() | (key == ""), F.array().cast("array<string>")).otherwise(F.split(key, " "))
+
+
+def _fold(value):
+    if value is None:
+        return None
+    return unicodedata.normalize("NFC", unicodedata.normalize("NFC", value).casefold())
+
+
+@F.pandas_udf(T.StringType())
+def _fold_udf(values: pd.Series) -> pd.Series:
+    return values.map(_fold, na_action="ignore")
+
+
+def fold_text(col: Column) -> Column:
+    """NFC-normalize and case-fold text, keeping its blanks."""
+    from filingkit.session import ship_package
+    ship_package()
+    return _fold_udf(col)

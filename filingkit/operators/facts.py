@@ -145,14 +145,15 @@ def fact_records(instances: DataFrame) -> DataFrame:
     )
 
 
-def explode_facts(records: DataFrame) -> DataFrame:
+def explode_facts(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per fact; an unreadable archive gives one error row and a
-    filing without custom facts gives none."""
+    filing without custom facts gives none.  ``extra`` archive columns (year,
+    month, cik, stored_at) can be carried along."""
     f = F.col("f")
     good = records.where(F.col("error").isNull()).select(
-        "filing_id", *COVER_COLUMNS, F.explode("facts").alias("f"))
+        "filing_id", *extra, *COVER_COLUMNS, F.explode("facts").alias("f"))
     good = good.select(
-        "filing_id", *COVER_COLUMNS, f["pos"].alias("pos"), f["xbrl"].alias("xbrl"),
+        "filing_id", *extra, *COVER_COLUMNS, f["pos"].alias("pos"), f["xbrl"].alias("xbrl"),
         f["period_date"].alias("period_date"), f["context_end"].alias("context_end"),
         f["value_raw"].alias("value_raw"), f["decimals"].alias("decimals"),
         f["value_num"].alias("value_num"), f["value_text"].alias("value_text"), f["error"].alias("error"))
@@ -161,7 +162,7 @@ def explode_facts(records: DataFrame) -> DataFrame:
         return F.lit(None).cast(t)
 
     bad = records.where(F.col("error").isNotNull()).select(
-        "filing_id", *[null("string").alias(c) for c in COVER_COLUMNS], null("int").alias("pos"),
+        "filing_id", *extra, *[null("string").alias(c) for c in COVER_COLUMNS], null("int").alias("pos"),
         *[null("string").alias(c) for c in ["xbrl", "period_date", "context_end", "value_raw", "decimals"]],
         null("double").alias("value_num"), null("string").alias("value_text"), "error")
     return good.unionByName(bad)
@@ -177,7 +178,46 @@ def latest_fact_records(archives: DataFrame) -> DataFrame:
     return latest_per_filing(records)
 
 
-def extract_custom_facts(archives: DataFrame) -> DataFrame:
+def extract_custom_facts(archives: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Every mirrored filing's company-specific facts with cover fields,
     context period and typed value; unreadable filings become error rows."""
-    return explode_facts(latest_fact_records(archives)).select(*FACT_COLUMNS)
+    return explode_facts(latest_fact_records(archives), extra).select(*FACT_COLUMNS, *extra)
+
+
+def cover_records(archives: DataFrame) -> DataFrame:
+    """Per filing (latest archive): error, cover fields, element and custom
+    fact counts.  Element arrays are reduced to counts before the shuffle."""
+    inst = parse_instances(archives)
+    per_archive = inst.select(
+        "filing_id", "stored_at", "year", "month", "cik", "error", "member_pos", "member_name",
+        *cover_fields(F.col("elements")),
+        F.size(F.col("elements")).alias("n_elements"),
+        F.size(F.filter(F.col("elements"), is_custom_fact)).alias("n_custom_facts"),
+    )
+    return latest_per_filing(per_archive)
+
+
+def cover_pages(archives: DataFrame) -> DataFrame:
+    """One row per filing with a well-formed instance: its cover fields."""
+    return cover_records(archives).where(F.col("error").isNull()).select("filing_id", *COVER_COLUMNS)
+
+
+def filing_contexts(archives: DataFrame) -> DataFrame:
+    inst = parse_instances(archives).select("filing_id", "stored_at", "error", "contexts")
+    return context_rows(latest_per_filing(inst))
+
+
+def scan_elements(archives: DataFrame) -> DataFrame:
+    """Every element of every (latest) well-formed instance in document order;
+    a malformed instance gives one 'bad xml' row."""
+    inst = latest_per_filing(parse_instances(archives).select("filing_id", "stored_at", "error", "elements"))
+    e = F.col("e")
+    good = inst.where(F.col("error").isNull()).select("filing_id", F.explode("elements").alias("e")).select(
+        "filing_id", e["pos"].alias("pos"), e["name"].alias("name"), e["text"].alias("text"),
+        e["context_ref"].alias("context_ref"), e["decimals"].alias("decimals"),
+        e["in_context"].alias("in_context"), F.lit(None).cast("string").alias("error"))
+    null = F.lit(None).cast("string")
+    bad = inst.where(F.col("error") == "bad xml").select(
+        "filing_id", F.lit(None).cast("int").alias("pos"), null.alias("name"), null.alias("text"),
+        null.alias("context_ref"), null.alias("decimals"), null.alias("in_context"), "error")
+    return good.unionByName(bad)

@@ -30,13 +30,13 @@ def filing_index(items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def distinct_filings(index: DataFrame) -> DataFrame:
+def distinct_filings(index: DataFrame, require_cik: bool = True) -> DataFrame:
     """One row per filing link among index rows with a CIK and a filing date.
 
     Among rows sharing a link the greatest by (filingdate, id, formtype,
     companyname) wins, NULL lowest; ``n_listings`` counts the rows with that
     link.  The CIK is normalized; filings whose CIK does not normalize are
-    dropped.  The aggregation is partial, so repeated listings collapse
+    dropped (unless ``require_cik`` is false).  The aggregation is partial, so repeated listings collapse
     before the shuffle.
     """
     order = F.struct("filingdate", "id", "formtype", "companyname", "cik", "period")
@@ -46,16 +46,17 @@ def distinct_filings(index: DataFrame) -> DataFrame:
         .groupBy("link")
         .agg(best.alias("b"), F.count(F.lit(1)).alias("n_listings"))
     )
-    return reduced.select(
+    out = reduced.select(
         "link",
-        normalize_cik(F.col("b.cik")).alias("cik"),
+        (normalize_cik(F.col("b.cik")) if require_cik else F.col("b.cik")).alias("cik"),
         F.col("b.companyname").alias("companyname"),
         F.col("b.formtype").alias("formtype"),
         F.col("b.filingdate").alias("filingdate"),
         F.col("b.period").alias("period"),
         F.col("b.id").alias("id"),
         "n_listings",
-    ).where(F.col("cik").isNotNull())
+    )
+    return out.where(F.col("cik").isNotNull()) if require_cik else out
 
 
 def newest_first() -> list:

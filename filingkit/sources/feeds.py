@@ -222,3 +222,14 @@ def feed_quality(feed_docs: DataFrame) -> DataFrame:
         (F.col("n_item_tags") - F.col("n_items")).cast("int").alias("n_lost"),
         "n_legacy", "n_no_guid", "n_bad_date", "n_no_cik", "n_short_cik",
     )
+
+
+def feed_quality_by_month(feed_docs: DataFrame) -> DataFrame:
+    """Per feed document: its year, month and number of well-formed items
+    (0 for HTML pages, empty channels and unparseable documents)."""
+    decoded = decoded_feed_docs(feed_docs)
+    keep = ["feed_id", "year", "month"]
+    occ = item_occurrences(decoded, keep, outer=True)
+    parsed = occ.select(*keep, "item_xml", F.from_xml("item_xml", ITEM_SCHEMA, XML_OPTIONS)["_corrupt_record"].alias("bad"))
+    good = F.col("item_xml").isNotNull() & F.col("bad").isNull()
+    return parsed.groupBy(*keep).agg(F.sum(F.when(good, 1).otherwise(0)).cast("bigint").alias("n_items"))
