@@ -250,10 +250,11 @@ def _out_schema(batch: pa.RecordBatch, fields) -> pa.Schema:
 
 
 def _archive_input(archives: DataFrame) -> DataFrame:
-    from filingkit.session import ensure_binary_batches, ship_package
+    from filingkit.session import ensure_binary_batches, ship_package, spread
     ship_package(archives.sparkSession)
     ensure_binary_batches(archives.sparkSession)
-    return archives.select(*ARCHIVE_KEYS, "content")
+    selected = archives.select(*ARCHIVE_KEYS, "content")
+    return selected if archives.isStreaming else spread(selected)
 
 
 def parse_instances(archives: DataFrame, require_xml: bool = False) -> DataFrame:

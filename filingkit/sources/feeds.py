@@ -96,8 +96,10 @@ def _root_namespaces(text: Column) -> Column:
 
 def decoded_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """feed_docs with ``text`` (decoded), ``is_feed`` and ``n_item_tags``."""
-    from filingkit.session import ship_package
+    from filingkit.session import ship_package, spread
     ship_package(feed_docs.sparkSession)
+    if not feed_docs.isStreaming:
+        feed_docs = spread(feed_docs)
     text = decode_declared(F.col("content"))
     return (
         feed_docs.withColumn("text", text)
@@ -106,44 +108,66 @@ def decoded_feed_docs(feed_docs: DataFrame) -> DataFrame:
     )
 
 
-def item_occurrences(decoded: DataFrame, keep: list[str] | None = None, outer: bool = False) -> DataFrame:
+def _item_markup(piece: Column, opener: Column) -> Column:
+    return F.when(F.instr(piece, ITEM_CLOSE) > 0,
+                  F.concat(opener, F.substring_index(piece, ITEM_CLOSE, 1), F.lit(ITEM_CLOSE)))
+
+
+def _with_openers(decoded: DataFrame, keep: list[str]) -> DataFrame:
+    """Per document: the item start tag to use (with the document's namespace
+    declarations) and the text pieces after each ``<item>`` (none unless the
+    document is RSS).  Computed once per document, before the explode."""
+    header = F.substring_index(F.col("text"), ITEM_OPEN, 1)
+    ns = _root_namespaces(header)
+    opener = F.when(ns == "", F.lit(ITEM_OPEN)).otherwise(F.concat(F.lit("<item "), ns, F.lit(">")))
+    pieces = F.split(F.col("text"), ITEM_OPEN)
+    after_first = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
+    return decoded.select(
+        *keep, opener.alias("opener"),
+        F.when(F.col("is_feed"), after_first).otherwise(F.array().cast("array<string>")).alias("pieces"))
+
+
+def item_occurrences(decoded: DataFrame, keep: list[str] | None = None, outer: bool = False,
+                     parse: bool = False) -> DataFrame:
     """One row per ``<item>`` start tag of an RSS document, in document order.
 
     ``item_xml`` is the item's markup (with the document's namespace
-    declarations) or NULL when the item is cut off before its end tag.
-    Documents that are not RSS give no rows, or with ``outer`` one row with
-    NULL ``item_pos`` and ``item_xml`` (so per-document counts need no join).
+    declarations) or NULL when the item is cut off before its end tag; with
+    ``parse`` the parsed item ``it`` comes along.  Parsing happens inside the
+    generator, so each item is parsed exactly once whatever is selected or
+    filtered afterwards.  Documents that are not RSS give no rows, or with
+    ``outer`` one row with NULL ``item_pos`` and ``item_xml``.
     """
     keep = keep or ["feed_id", "year", "month"]
-    pieces = F.split(F.col("text"), ITEM_OPEN)
-    after_first = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
-    body = F.col("piece")
-    opener = F.when(F.col("ns") == "", F.lit(ITEM_OPEN)).otherwise(F.concat(F.lit("<item "), F.col("ns"), F.lit(">")))
-    source = decoded if outer else decoded.where(F.col("is_feed"))
-    pieces_of_feeds = F.when(F.col("is_feed"), after_first).otherwise(F.array().cast("array<string>"))
+    docs = _with_openers(decoded, keep)
+
+    def one(piece: Column) -> Column:
+        xml = _item_markup(piece, F.col("opener"))
+        fields = [xml.alias("item_xml")]
+        if parse:
+            fields.append(F.from_xml(xml, ITEM_SCHEMA, XML_OPTIONS).alias("it"))
+        return F.struct(*fields)
+
     explode = F.posexplode_outer if outer else F.posexplode
-    return (
-        source
-        .select(*keep, _root_namespaces(F.col("text")).alias("ns"), explode(pieces_of_feeds).alias("item_pos", "piece"))
-        .select(
-            *keep,
-            "item_pos",
-            F.when(F.instr(body, ITEM_CLOSE) > 0,
-                   F.concat(opener, F.substring_index(body, ITEM_CLOSE, 1), F.lit(ITEM_CLOSE))).alias("item_xml"),
-        )
-    )
+    occ = docs.select(*keep, explode(F.transform(F.col("pieces"), one)).alias("item_pos", "o"))
+    cols = [*keep, "item_pos", F.col("o.item_xml").alias("item_xml")]
+    if parse:
+        cols.append(F.col("o.it").alias("it"))
+    return occ.select(*cols)
 
 
 def _urls(arr: Column) -> Column:
     return F.coalesce(F.transform(arr, lambda e: e["_url"]), F.array().cast("array<string>"))
 
 
+def _well_formed() -> Column:
+    return F.col("item_xml").isNotNull() & F.col("it._corrupt_record").isNull()
+
+
 def parse_items(occurrences: DataFrame, keep: list[str] | None = None, keep_xml: bool = False) -> DataFrame:
-    """Parse item markup with the declared schema; keep well-formed items only."""
+    """Fields of well-formed parsed items (``item_occurrences(parse=True)``)."""
     keep = keep or ["feed_id", "year", "month"]
-    parsed = occurrences.select(*keep, "item_pos", "item_xml",
-                                F.from_xml("item_xml", ITEM_SCHEMA, XML_OPTIONS).alias("it"))
-    good = parsed.where(F.col("item_xml").isNotNull() & F.col("it._corrupt_record").isNull())
+    good = occurrences.where(_well_formed())
     filing = F.col("it.xbrlFiling")
     cols = [
         *keep,
@@ -169,7 +193,7 @@ def parse_items(occurrences: DataFrame, keep: list[str] | None = None, keep_xml:
 def feed_items(feed_docs: DataFrame, keep: list[str] | None = None, keep_xml: bool = False) -> DataFrame:
     """Every well-formed item of every RSS feed document, repeats kept."""
     keep = keep or ["feed_id", "year", "month"]
-    return parse_items(item_occurrences(decoded_feed_docs(feed_docs), keep), keep, keep_xml)
+    return parse_items(item_occurrences(decoded_feed_docs(feed_docs), keep, parse=True), keep, keep_xml)
 
 
 def read_feed_items(feed_docs: DataFrame) -> DataFrame:
@@ -187,7 +211,7 @@ def feed_listing(feed_docs: DataFrame) -> DataFrame:
     with_title = decoded.withColumn(
         "channel_title", F.from_xml(channel_xml, _CHANNEL_SCHEMA, XML_OPTIONS)["title"])
     keep = ["feed_id", "channel_title"]
-    items = parse_items(item_occurrences(with_title, keep), keep)
+    items = parse_items(item_occurrences(with_title, keep, parse=True), keep)
     return items.select("feed_id", "channel_title", "description", "title", "pub_date")
 
 
@@ -198,9 +222,8 @@ def feed_quality(feed_docs: DataFrame) -> DataFrame:
     partial (map-side) aggregation, one small row per document."""
     decoded = decoded_feed_docs(feed_docs)
     keep = ["feed_id", "is_feed", "n_item_tags"]
-    occ = item_occurrences(decoded, keep, outer=True)
-    parsed = occ.select(*keep, "item_xml", F.from_xml("item_xml", ITEM_SCHEMA, XML_OPTIONS).alias("it"))
-    good = F.col("item_xml").isNotNull() & F.col("it._corrupt_record").isNull()
+    parsed = item_occurrences(decoded, keep, outer=True, parse=True)
+    good = _well_formed()
     filing = F.col("it.xbrlFiling")
     filing_date = filing["filingDate"]
     cik = filing["cikNumber"]
@@ -229,7 +252,6 @@ def feed_quality_by_month(feed_docs: DataFrame) -> DataFrame:
     (0 for HTML pages, empty channels and unparseable documents)."""
     decoded = decoded_feed_docs(feed_docs)
     keep = ["feed_id", "year", "month"]
-    occ = item_occurrences(decoded, keep, outer=True)
-    parsed = occ.select(*keep, "item_xml", F.from_xml("item_xml", ITEM_SCHEMA, XML_OPTIONS)["_corrupt_record"].alias("bad"))
-    good = F.col("item_xml").isNotNull() & F.col("bad").isNull()
+    parsed = item_occurrences(decoded, keep, outer=True, parse=True)
+    good = _well_formed()
     return parsed.groupBy(*keep).agg(F.sum(F.when(good, 1).otherwise(0)).cast("bigint").alias("n_items"))
