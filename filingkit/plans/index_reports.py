@@ -240,3 +240,15 @@ def documents_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = f.join(docs, f["link"] == docs["doc_url"], "left")
     return joined.where(~F.coalesce(F.col("ok"), F.lit(False))).select(
         "link", "cik", "filingdate", F.coalesce("n_fetches", F.lit(0)).alias("n_fetches"), "last_status")
+
+
+def feed_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed month: stored documents and how many days after the month's
+    end they were first and last fetched.  Reads only keys and timestamps;
+    the document bytes are never scanned."""
+    d = tables.feed_docs(spark, data_dir).select("year", "month", "fetched_at")
+    lag = F.datediff(F.to_date("fetched_at"), F.last_day(F.make_date("year", "month", F.lit(1)))).cast("int")
+    return d.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_documents"), F.min("fetched_at").alias("first_fetched"),
+        F.max("fetched_at").alias("last_fetched"), F.min(lag).alias("first_lag_days"),
+        F.max(lag).alias("last_lag_days"))
