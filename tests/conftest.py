@@ -1,6 +1,4 @@
-import io
 import os
-import zipfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -33,12 +31,3 @@ def data_root():
 @pytest.fixture(scope="session")
 def small_dir(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def make_zip(members):
-    """ZIP bytes with the given (name, bytes) members in order."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for name, data in members:
-            zf.writestr(name, data)
-    return buf.getvalue()

@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import make_zip
+from builders import make_zip
 from filingkit.operators import facts as fx
 from filingkit.operators import members as mb
 from filingkit.sources import archives as ar

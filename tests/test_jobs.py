@@ -44,6 +44,7 @@ def test_facts_csv_keeps_numbers_and_text(spark, tmp_path):
 
 
 def test_catalog_merge_rules(spark):
+    # made-up catalog rows and feed items for the test
     snap = spark.createDataFrame([
         ("Acme", dt.date(2018, 1, 31), "old", None, "10-K", None, "<item/>"),
         ("Acme", dt.date(2018, 1, 31), "old", None, "10-K", None, "<item/>"),
