@@ -52,14 +52,24 @@ def cover_fields(elements: Column) -> list[Column]:
     return [_first_text(elements, fragment).alias(name) for name, fragment in COVER_FIELDS]
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a column function).
+
+    Binding through a one-element array keeps Catalyst from copying the
+    expression into a lambda, where it would be evaluated once per element."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def context_map(contexts: Column) -> Column:
     """id -> (period_date, context_end); the first context of an id wins.
 
     Contexts are sorted by (id, pos) so the first of each id is the one whose
     predecessor has another id; the map then has unique keys."""
-    ordered = F.array_sort(contexts)
-    firsts = F.filter(ordered, lambda c, i: (i == 0) | (F.get(ordered, i - 1)["id"] != c["id"]))
-    return F.map_from_entries(F.transform(firsts, lambda c: F.struct(
+    def firsts(ordered: Column) -> Column:
+        return F.filter(ordered, lambda c, i: (i == 0) | (F.get(ordered, i - 1)["id"] != c["id"]))
+
+    unique = let(F.array_sort(contexts), firsts)
+    return F.map_from_entries(F.transform(unique, lambda c: F.struct(
         c["id"],
         F.struct(F.coalesce(c["start_date"], c["instant"]).alias("period_date"),
                  F.coalesce(c["end_date"], c["instant"]).alias("context_end")),
@@ -118,12 +128,14 @@ def typed_value(text: Column, decimals: Column) -> tuple[Column, Column, Column]
 
 
 def fact_records(instances: DataFrame) -> DataFrame:
-    """Per archive row: cover fields and the array of typed custom facts."""
-    ctx = context_map(F.col("contexts"))
-    facts = F.filter(F.col("elements"), is_custom_fact)
+    """Per archive row: cover fields and the array of typed custom facts.
 
-    def one(e: Column) -> Column:
-        period = F.try_element_at(ctx, e["context_ref"])
+    The context map is built once per filing and each fact's context is
+    looked up once; an unreadable archive keeps its error and no facts."""
+    custom = F.filter(F.col("elements"), is_custom_fact)
+
+    def typed(x: Column) -> Column:
+        e, period = x["e"], x["p"]
         num, txt, err = typed_value(e["text"], e["decimals"])
         missing = period.isNull()
         return F.struct(
@@ -138,34 +150,36 @@ def fact_records(instances: DataFrame) -> DataFrame:
             F.when(missing, F.lit(MISSING_CONTEXT)).otherwise(err).alias("error"),
         )
 
+    def with_contexts(ctx: Column) -> Column:
+        paired = F.transform(custom, lambda e: F.struct(e.alias("e"), F.try_element_at(ctx, e["context_ref"]).alias("p")))
+        return F.transform(paired, typed)
+
     return instances.select(
         "filing_id", "stored_at", "year", "month", "cik", "error",
         *cover_fields(F.col("elements")),
-        F.transform(facts, one).alias("facts"),
+        let(context_map(F.col("contexts")), with_contexts).alias("facts"),
     )
 
 
 def explode_facts(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per fact; an unreadable archive gives one error row and a
     filing without custom facts gives none.  ``extra`` archive columns (year,
-    month, cik, stored_at) can be carried along."""
+    month, cik, stored_at) can be carried along.  One generator over one
+    input, so the archives behind ``records`` are parsed once."""
+    null_fact = F.array(F.lit(None).cast(records.schema["facts"].dataType.elementType))
+    rows = records.select(
+        "filing_id", *extra, *COVER_COLUMNS, F.col("error").alias("archive_error"),
+        F.explode(F.when(F.col("error").isNull(), F.col("facts")).otherwise(null_fact)).alias("f"))
     f = F.col("f")
-    good = records.where(F.col("error").isNull()).select(
-        "filing_id", *extra, *COVER_COLUMNS, F.explode("facts").alias("f"))
-    good = good.select(
-        "filing_id", *extra, *COVER_COLUMNS, f["pos"].alias("pos"), f["xbrl"].alias("xbrl"),
+    ok = F.col("archive_error").isNull()
+    return rows.select(
+        "filing_id", *extra,
+        *[F.when(ok, F.col(c)).alias(c) for c in COVER_COLUMNS],
+        f["pos"].alias("pos"), f["xbrl"].alias("xbrl"),
         f["period_date"].alias("period_date"), f["context_end"].alias("context_end"),
         f["value_raw"].alias("value_raw"), f["decimals"].alias("decimals"),
-        f["value_num"].alias("value_num"), f["value_text"].alias("value_text"), f["error"].alias("error"))
-
-    def null(t: str) -> Column:
-        return F.lit(None).cast(t)
-
-    bad = records.where(F.col("error").isNotNull()).select(
-        "filing_id", *extra, *[null("string").alias(c) for c in COVER_COLUMNS], null("int").alias("pos"),
-        *[null("string").alias(c) for c in ["xbrl", "period_date", "context_end", "value_raw", "decimals"]],
-        null("double").alias("value_num"), null("string").alias("value_text"), "error")
-    return good.unionByName(bad)
+        f["value_num"].alias("value_num"), f["value_text"].alias("value_text"),
+        F.coalesce(F.col("archive_error"), f["error"]).alias("error"))
 
 
 def latest_fact_records(archives: DataFrame) -> DataFrame:
@@ -211,13 +225,12 @@ def scan_elements(archives: DataFrame) -> DataFrame:
     """Every element of every (latest) well-formed instance in document order;
     a malformed instance gives one 'bad xml' row."""
     inst = latest_per_filing(parse_instances(archives).select("filing_id", "stored_at", "error", "elements"))
+    inst = inst.where(F.col("error").isNull() | (F.col("error") == "bad xml"))
+    null_element = F.array(F.lit(None).cast(inst.schema["elements"].dataType.elementType))
+    rows = inst.select("filing_id", "error", F.explode(
+        F.when(F.col("error").isNull(), F.col("elements")).otherwise(null_element)).alias("e"))
     e = F.col("e")
-    good = inst.where(F.col("error").isNull()).select("filing_id", F.explode("elements").alias("e")).select(
+    return rows.select(
         "filing_id", e["pos"].alias("pos"), e["name"].alias("name"), e["text"].alias("text"),
         e["context_ref"].alias("context_ref"), e["decimals"].alias("decimals"),
-        e["in_context"].alias("in_context"), F.lit(None).cast("string").alias("error"))
-    null = F.lit(None).cast("string")
-    bad = inst.where(F.col("error") == "bad xml").select(
-        "filing_id", F.lit(None).cast("int").alias("pos"), null.alias("name"), null.alias("text"),
-        null.alias("context_ref"), null.alias("decimals"), null.alias("in_context"), "error")
-    return good.unionByName(bad)
+        e["in_context"].alias("in_context"), "error")

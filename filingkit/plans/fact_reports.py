@@ -208,19 +208,22 @@ def approx_top_tags(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
 
 def header_index_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cover pages that disagree with their feed listing on form or name."""
+    """Cover pages that disagree with their feed listing on form or name.
+
+    One join of cover pages with the listed (form, name) pairs; both checks
+    come out of one generator, so archives and feeds are each parsed once."""
     from filingkit.plans.mirror_reports import plan_of
-    covers = cover_pages(spark, data_dir)
-    plan = plan_of(tables.feed_docs(spark, data_dir), with_listing=True)
-    listed = plan.select("filing_id", "formtype", "companyname")
-    forms = listed.select("filing_id", F.col("formtype").alias("index_value")).distinct() \
-        .join(covers.select("filing_id", F.col("doc_type").alias("header_value")), "filing_id")
-    forms = forms.where(F.col("index_value").isNull() | F.col("header_value").isNull()
-                        | (strip_blanks(F.col("index_value")) != strip_blanks(F.col("header_value")))) \
-        .withColumn("field", F.lit("form"))
-    names = listed.select("filing_id", F.col("companyname").alias("index_value")).distinct() \
-        .join(covers.select("filing_id", F.col("company_name").alias("header_value")), "filing_id")
-    names = names.where(F.col("index_value").isNull() | F.col("header_value").isNull()
-                        | (name_key(F.col("index_value")) != name_key(F.col("header_value")))) \
-        .withColumn("field", F.lit("name"))
-    return forms.unionByName(names).select("filing_id", "field", "index_value", "header_value")
+    covers = cover_pages(spark, data_dir).select("filing_id", "doc_type", "company_name")
+    listed = plan_of(tables.feed_docs(spark, data_dir), with_listing=True) \
+        .select("filing_id", "formtype", "companyname").distinct()
+    pairs = listed.join(covers, "filing_id")
+    checks = F.array(
+        F.struct(F.lit("form").alias("field"), F.col("formtype").alias("index_value"),
+                 F.col("doc_type").alias("header_value"),
+                 (strip_blanks(F.col("formtype")) == strip_blanks(F.col("doc_type"))).alias("same")),
+        F.struct(F.lit("name").alias("field"), F.col("companyname").alias("index_value"),
+                 F.col("company_name").alias("header_value"),
+                 (name_key(F.col("companyname")) == name_key(F.col("company_name"))).alias("same")),
+    )
+    out = pairs.select("filing_id", F.inline(checks)).where(~F.coalesce(F.col("same"), F.lit(False)))
+    return out.select("filing_id", "field", "index_value", "header_value").distinct()

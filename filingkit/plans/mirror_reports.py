@@ -40,13 +40,19 @@ def index_mirror_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def orphan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    plan = plan_of(tables.feed_docs(spark, data_dir)).select(*pl.PLAN_KEY)
+    """Held (year, month, filing_id) keys that no feed item plans under that
+    month; ``planned_elsewhere`` when the filing is planned under another.
+    One left join on filing_id answers both questions."""
+    planned = plan_of(tables.feed_docs(spark, data_dir)).select(
+        F.col("year").alias("py"), F.col("month").alias("pm"), "filing_id").distinct()
     archives = tables.filing_archives(spark, data_dir).select(*pl.PLAN_KEY, "cik", "stored_at")
     held = archives.groupBy(*pl.PLAN_KEY).agg(F.max_by("cik", "stored_at").alias("cik"))
-    orphans = held.join(plan.distinct(), pl.PLAN_KEY, "left_anti")
-    elsewhere = plan.select("filing_id").distinct().withColumn("planned_elsewhere", F.lit(True))
-    return orphans.join(elsewhere, "filing_id", "left").select(
-        "year", "month", "filing_id", "cik", F.coalesce("planned_elsewhere", F.lit(False)).alias("planned_elsewhere"))
+    joined = held.join(planned, "filing_id", "left")
+    same = (F.col("py") == F.col("year")) & (F.col("pm") == F.col("month"))
+    per_key = joined.groupBy(*pl.PLAN_KEY, "cik").agg(
+        F.max(F.coalesce(same, F.lit(False))).alias("here"), F.max(F.col("py").isNotNull()).alias("anywhere"))
+    return per_key.where(~F.col("here")).select(
+        "year", "month", "filing_id", "cik", F.col("anywhere").alias("planned_elsewhere"))
 
 
 def mirror_storage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
