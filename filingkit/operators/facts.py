@@ -13,8 +13,8 @@ from filingkit.sources.archives import latest_per_filing, parse_instances
 
 # Cover-page fields and the lower-case name fragment that finds each: the first
 # element whose lower-cased name contains the fragment gives the field.  The
-# period-end fragment has no prefix and is cut short, as the original job
-# searched it.
+# period-end fragment has no prefix and is cut short on purpose, so variant
+# spellings of the tag still match.
 COVER_FIELDS = [
     ("doc_type", "dei:documenttype"),
     ("company_name", "dei:entityregistrantname"),
@@ -103,8 +103,9 @@ def typed_value(text: Column, decimals: Column) -> tuple[Column, Column, Column]
     ``cut = length(text) - |decimals|``; if cut > 0 and the text has no '.',
     a '.' is inserted after ``cut`` characters (blanks count).  The result must
     be a numeral.  Otherwise empty text is 0.0, a numeral is its value, and
-    anything else stays text.  This reproduces the original job's arithmetic,
-    so ``value_num`` is not the reported amount when decimals is a precision.
+    anything else stays text.  This is the index's long-standing arithmetic,
+    so ``value_num`` is not the reported amount when decimals is a precision;
+    ``value_raw`` keeps the text as reported.
     """
     scaled = decimals.isNotNull() & (decimals != "INF")
     decimals_ok = decimals.rlike(DECIMALS_PATTERN)

@@ -78,7 +78,7 @@ NOT_MIRRORED = "not mirrored"
 
 def facts_for_index(feed_docs: DataFrame, archives: DataFrame, from_year: int | None, to_year: int | None,
                     out_dir: str) -> DataFrame:
-    """The original job for a year range: index the feeds of those years, then
+    """The whole index-then-facts job for a year range: index the feeds of those years, then
     give every indexed filing's facts (error rows included) with its CIK, form
     and date; index rows whose archive is not held give a 'not mirrored' row.
 

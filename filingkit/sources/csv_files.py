@@ -35,7 +35,7 @@ INDEX_CSV_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
 ])
 
-# The original job's fact file: nine columns in this order.
+# The fact file layout: nine columns in this order.
 FACT_CSV_COLUMNS = ["company_name", "doc_type", "fiscal_year", "period_date", "period_end", "symbol",
                     "amendment_flag", "xbrl", "value"]
 FACT_CSV_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in FACT_CSV_COLUMNS])
