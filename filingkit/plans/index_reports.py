@@ -39,8 +39,19 @@ def feed_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_listing(tables.feed_docs(spark, data_dir))
 
 
-def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.feed_quality(tables.feed_docs(spark, data_dir))
+def feed_quality_report(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Per feed document: feed or not, usable and flawed items.  The report is
+    written once; documents that are not feeds are written to a quarantine
+    table (their id, URL, month and fetch time) for refetching."""
+    from filingkit.session import new_run_dir
+    docs = tables.feed_docs(spark, data_dir)
+    report_dir = new_run_dir(spark, "feed-quality")
+    feeds.feed_quality(docs).write.parquet(report_dir)
+    report = spark.read.parquet(report_dir)
+    bad = report.where(~F.col("is_feed")).select("feed_id")
+    refetch = docs.select("feed_id", "feed_url", "year", "month", "fetched_at").join(bad, "feed_id", "left_semi")
+    refetch.write.mode("errorifexists").parquet(quarantine or new_run_dir(spark, "feed-quarantine"))
+    return report
 
 
 def distinct_filings(spark: SparkSession, data_dir: str) -> DataFrame:
