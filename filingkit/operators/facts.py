@@ -87,13 +87,14 @@ def context_rows(instances: DataFrame) -> DataFrame:
     )
 
 
-def is_custom_fact(e: Column) -> Column:
+def is_custom_fact(e: Column, exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS) -> Column:
+    """A prefixed element with a contextRef whose prefix contains none of the
+    ``exclude`` fragments (an empty ``exclude`` keeps every prefixed fact)."""
     prefix = F.substring_index(e["name"], ":", 1)
-    standard = None
-    for fragment in STANDARD_PREFIX_FRAGMENTS:
-        hit = F.instr(prefix, fragment) > 0
-        standard = hit if standard is None else (standard | hit)
-    return e["context_ref"].isNotNull() & (F.instr(e["name"], ":") > 0) & ~standard
+    cond = e["context_ref"].isNotNull() & (F.instr(e["name"], ":") > 0)
+    for fragment in exclude:
+        cond = cond & (F.instr(prefix, fragment) == 0)
+    return cond
 
 
 def typed_value(text: Column, decimals: Column) -> tuple[Column, Column, Column]:
@@ -128,12 +129,12 @@ def typed_value(text: Column, decimals: Column) -> tuple[Column, Column, Column]
     return num, txt, err
 
 
-def fact_records(instances: DataFrame) -> DataFrame:
+def fact_records(instances: DataFrame, exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS) -> DataFrame:
     """Per archive row: cover fields and the array of typed custom facts.
 
     The context map is built once per filing and each fact's context is
     looked up once; an unreadable archive keeps its error and no facts."""
-    custom = F.filter(F.col("elements"), is_custom_fact)
+    custom = F.filter(F.col("elements"), lambda e: is_custom_fact(e, exclude))
 
     def typed(x: Column) -> Column:
         e, period = x["e"], x["p"]
@@ -183,20 +184,24 @@ def explode_facts(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
         F.coalesce(F.col("archive_error"), f["error"]).alias("error"))
 
 
-def latest_fact_records(archives: DataFrame) -> DataFrame:
+def latest_fact_records(archives: DataFrame, exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS,
+                        require_xml: bool = False) -> DataFrame:
     """Fact records of the latest archive of every filing.
 
     Archives are parsed where they are stored; only the per-filing records
     (cover fields and custom facts, not the whole element list) are shuffled to
     keep the latest copy of each filing_id."""
-    records = fact_records(parse_instances(archives))
+    records = fact_records(parse_instances(archives, require_xml), exclude)
     return latest_per_filing(records)
 
 
-def extract_custom_facts(archives: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def extract_custom_facts(archives: DataFrame, extra: tuple[str, ...] = (),
+                         exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS, require_xml: bool = False) -> DataFrame:
     """Every mirrored filing's company-specific facts with cover fields,
-    context period and typed value; unreadable filings become error rows."""
-    return explode_facts(latest_fact_records(archives), extra).select(*FACT_COLUMNS, *extra)
+    context period and typed value; unreadable filings become error rows.
+    ``exclude`` lists the prefix fragments of standard taxonomies;
+    ``require_xml`` makes the instance choice demand an .xml member."""
+    return explode_facts(latest_fact_records(archives, exclude, require_xml), extra).select(*FACT_COLUMNS, *extra)
 
 
 def cover_records(archives: DataFrame) -> DataFrame:
@@ -207,7 +212,7 @@ def cover_records(archives: DataFrame) -> DataFrame:
         "filing_id", "stored_at", "year", "month", "cik", "error", "member_pos", "member_name",
         *cover_fields(F.col("elements")),
         F.size(F.col("elements")).alias("n_elements"),
-        F.size(F.filter(F.col("elements"), is_custom_fact)).alias("n_custom_facts"),
+        F.size(F.filter(F.col("elements"), lambda e: is_custom_fact(e))).alias("n_custom_facts"),
     )
     return latest_per_filing(per_archive)
 

@@ -56,7 +56,7 @@ def validated_requests(requests: DataFrame, registrants: DataFrame) -> DataFrame
     r = r.join(known, "norm_cik", "left")
     status = (F.when(~F.col("kind").isin(LOOKUP_KINDS), "unknown kind")
               .when((F.col("kind") == "cik") & F.col("norm_cik").isNull(), "bad cik")
-              .when((F.col("kind") == "cik") & F.col("known").isNull(), "unknown cik")
+              .when(F.col("norm_cik").isNotNull() & F.col("known").isNull(), "unknown cik")
               .when((F.col("kind") == "name") & (F.col("norm_term").isNull() | (F.col("norm_term") == "")), "empty term")
               .otherwise("ok"))
     key = ["kind", "norm_cik", "norm_term", "norm_form", "before_date", "max_rows"]

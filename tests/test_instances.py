@@ -144,3 +144,12 @@ def test_unpack_round_trip(spark):
     rows = ar.unpack_archives(df).orderBy("member_pos").collect()
     assert [(r.member_pos, r.member_name, r.content, r.size) for r in rows] == [
         (i + 1, n, c, len(c)) for i, (n, c) in enumerate(members)]
+
+
+def test_exclude_and_require_xml_options(spark):
+    df = archive_rows(spark, [("0000000042-a1-xbrl.zip", 0, make_zip([("a.htm", b"<html/>"), ("a.xml", INSTANCE)]))])
+    assert fx.extract_custom_facts(df).where("pos is not null").count() == 0
+    strict = fx.extract_custom_facts(df, require_xml=True)
+    assert strict.count() == 4
+    everything = {r.xbrl for r in fx.extract_custom_facts(df, exclude=(), require_xml=True).collect()}
+    assert {"us-gaap:revenues", "madeira:casks", "dei:documenttype"} <= everything
