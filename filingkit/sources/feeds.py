@@ -255,3 +255,32 @@ def feed_quality_by_month(feed_docs: DataFrame) -> DataFrame:
     parsed = item_occurrences(decoded, keep, outer=True, parse=True)
     good = _well_formed()
     return parsed.groupBy(*keep).agg(F.sum(F.when(good, 1).otherwise(0)).cast("bigint").alias("n_items"))
+
+
+_FILE_MONTH = r"xbrlrss-([0-9]{4})-([0-9]{2})\.xml$"
+
+
+def read_feed_files(spark, path: str) -> "DataFrame":
+    """Feed items straight from stored feed files (``xbrlrss-YYYY-MM.xml``),
+    read by Spark's XML file source with the declared item schema.
+
+    The file source splits large documents across tasks and drops a
+    malformed item (corrupt-record column) without losing its neighbours; the
+    feed month comes from the file name.  Columns as in ``read_feed_items``
+    with ``source_file`` in place of ``feed_id``.
+    """
+    raw = (spark.read.schema(ITEM_SCHEMA).option("rowTag", "item").option("recursiveFileLookup", "true")
+           .options(**XML_OPTIONS)
+           .xml(path).withColumn("source_file", F.col("_metadata.file_path")))
+    good = raw.where(F.col("_corrupt_record").isNull())
+    filing = F.col("xbrlFiling")
+    return good.select(
+        "source_file",
+        F.regexp_extract("source_file", _FILE_MONTH, 1).cast("int").alias("year"),
+        F.regexp_extract("source_file", _FILE_MONTH, 2).cast("int").alias("month"),
+        "title", "link", "guid", "description", F.col("pubDate").alias("pub_date"),
+        _urls(F.col("enclosure")).alias("enclosures"),
+        filing["companyName"].alias("companyname"), filing["formType"].alias("formtype"),
+        filing["filingDate"].alias("filingdate"), filing["cikNumber"].alias("cik"),
+        filing["period"].alias("period"), _urls(filing["xbrlFiles"]["xbrlFile"]).alias("files"),
+    )

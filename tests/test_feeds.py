@@ -107,3 +107,17 @@ def test_parse_count_does_not_depend_on_partitioning(docs):
     one = feeds.read_feed_items(docs.coalesce(1)).count()
     many = feeds.read_feed_items(docs.repartition(5)).count()
     assert one == many == 5
+
+
+def test_feed_files_read_like_stored_documents(spark, docs, tmp_path):
+    # the same invented documents, stored as feed files (one folder per fetch)
+    for fid, year, month, content in DOCS:
+        if fid in (1, 3, 4):
+            folder = tmp_path / str(fid)
+            folder.mkdir()
+            (folder / f"xbrlrss-{year}-{month:02d}.xml").write_bytes(content)
+    from_files = feeds.read_feed_files(spark, str(tmp_path))
+    cols = ["year", "month", "link", "guid", "companyname", "cik", "filingdate", "period"]
+    got = sorted(tuple(r) for r in from_files.select(*cols).collect())
+    stored = feeds.read_feed_items(docs.where("feed_id in (1, 3, 4)"))
+    assert got == sorted(tuple(r) for r in stored.select(*cols).collect())
