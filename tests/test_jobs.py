@@ -131,3 +131,56 @@ def test_stream_index_restart_matches_batch(spark, tmp_path):
     from filingkit.sources import feeds
     batch = ix.filing_index(feeds.feed_items(_docs_df(spark, {1, 2, 3, 4, 5})), ("feed_id",))
     assert _index_bag(streams.read_filing_index(spark, out)) == _index_bag(batch)
+
+
+def _archives_df(spark, rows):
+    from test_instances import archive_rows
+    return archive_rows(spark, rows)
+
+
+def _fact_bag(df):
+    return sorted((r.filing_id, r.pos if r.pos is not None else -1, str(r.error)) for r in df.collect())
+
+
+def test_incremental_facts_extract_each_filing_once(spark, tmp_path):
+    from builders import make_zip
+    from filingkit.operators import facts as fx
+    from test_instances import INSTANCE, VARIANT
+    a = ("0000000042-a-xbrl.zip", 0, make_zip([("a.xml", INSTANCE)]))
+    b = ("0000000007-b-xbrl.zip", 1, make_zip([("b.xml", VARIANT)]))
+    bad = ("0000000009-c-xbrl.zip", 2, b"<html>404</html>")
+    again = ("0000000042-a-xbrl.zip", 3, make_zip([("a.xml", INSTANCE)]))
+    root = str(tmp_path / "facts")
+    assert incremental.extract_new_filings(_archives_df(spark, [a]), root) == 1
+    # a run that stops after recording its filings but before committing
+    stopped = f"{root}/{versioned.new_run_name()}"
+    _archives_df(spark, [b]).select("filing_id").write.parquet(f"{stopped}/covered")
+    grown = _archives_df(spark, [a, b, bad, again])
+    assert incremental.extract_new_filings(grown, root) == 2
+    assert incremental.extract_new_filings(grown, root) == 0
+    stored = incremental.stored_rows(spark, root, incremental.FACT_SCHEMA)
+    assert _fact_bag(stored) == _fact_bag(fx.extract_custom_facts(grown))
+
+
+def test_stream_facts_restart_adds_nothing_twice(spark, tmp_path):
+    from builders import make_zip
+    from filingkit.operators import facts as fx
+    from test_instances import INSTANCE, VARIANT
+    src = tmp_path / "mirror"
+    src.mkdir()
+    first = _archives_df(spark, [("0000000042-a-xbrl.zip", 0, make_zip([("a.xml", INSTANCE)]))])
+    first.coalesce(1).write.mode("append").parquet(str(src))
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(first.schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+        streams.start_fact_extraction(stream, out, ckpt).awaitTermination()
+
+    run()
+    later = _archives_df(spark, [("0000000007-b-xbrl.zip", 1, make_zip([("b.xml", VARIANT)])),
+                                 ("0000000042-a-xbrl.zip", 5, make_zip([("a.xml", INSTANCE)]))])
+    later.coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    run()
+    whole = spark.read.parquet(str(src))
+    assert _fact_bag(streams.read_stream_facts(spark, out)) == _fact_bag(fx.extract_custom_facts(whole))
