@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def name_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def name_components(edges: DataFrame) -> DataFrame:
     """``edges``: (cik, key) pairs.  Returns (cik, group_id) with group_id the
-    smallest CIK of the component."""
+    smallest CIK of the component.  Rounds run until no label changes; the
+    number of rounds is bounded by the longest chain of linked filers."""
     from filingkit.session import shared_dir
     shared_dir(edges.sparkSession)
     edges = edges.select("cik", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
     labels = edges.select("cik").distinct().withColumn("label", F.col("cik")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_name = edges.join(labels, "cik").groupBy("key").agg(F.min("label").alias("nl"))
         proposed = edges.join(per_name, "key").groupBy("cik").agg(F.min("nl").alias("pl"))
         new = labels.join(proposed, "cik", "left").select(
@@ -31,6 +32,4 @@ def name_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = new.select("cik", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError("name components did not converge")
     return labels.withColumnRenamed("label", "group_id")

@@ -54,21 +54,48 @@ def registrant_names(registrants: DataFrame) -> DataFrame:
         .where(F.col("name").isNotNull()).withColumn("key", name_key(F.col("name")))
 
 
-def name_search(requests: DataFrame, registrants: DataFrame, max_terms_broadcast: int = 100_000) -> DataFrame:
+# Longest gram indexed for name search; shorter words are indexed whole.
+GRAM = 3
+
+
+def _grams(key):
+    """All substrings of length 1..GRAM of a name key, as an array column."""
+    n = F.length(key)
+    sizes = F.sequence(F.lit(1), F.lit(GRAM))
+    per_size = F.transform(sizes, lambda k: F.when(
+        n >= k, F.transform(F.sequence(F.lit(1), F.greatest(n - k + 1, F.lit(1))), lambda i: F.substring(key, i, k)))
+        .otherwise(F.array().cast("array<string>")))
+    return F.array_distinct(F.flatten(per_size))
+
+
+def _probe_grams(word):
+    """The grams a name must contain to contain ``word``: its GRAM-long
+    substrings, or the word itself when shorter."""
+    n = F.length(word)
+    return F.when(n <= GRAM, F.array(word)).otherwise(
+        F.array_distinct(F.transform(F.sequence(F.lit(1), n - GRAM + 1), lambda i: F.substring(word, i, GRAM))))
+
+
+def name_search(requests: DataFrame, registrants: DataFrame) -> DataFrame:
     """Registrants whose current or former name contains every word of a
     name request (after NFC, case folding and blank collapsing).
 
-    Substring matching has no equi-join key, so the request terms (a batch,
-    whose size is checked here) are broadcast and matched against the
-    directory's name keys, which stay partitioned where they are."""
+    Exact and join-based: name keys are indexed by their short grams; each
+    request is joined only to the names containing the rarest gram of its
+    words (a name containing every word contains that gram), and the
+    candidates are then verified word by word.  No request is paired with
+    names that cannot match, and nothing is broadcast."""
     terms = requests.where(F.col("kind") == "name").select(
         "request_id", name_key(F.col("name_term")).alias("term")) \
         .where(F.col("term").isNotNull() & (F.col("term") != "")) \
-        .select("request_id", F.split("term", " ").alias("words"))
-    n_terms = terms.count()
-    if n_terms > max_terms_broadcast:
-        raise ValueError(f"{n_terms} name requests exceed the broadcast bound {max_terms_broadcast}; split the batch")
-    names = registrant_names(registrants)
+        .select("request_id", F.array_distinct(F.split("term", " ")).alias("words"))
+    names = registrant_names(registrants).select("cik", "conformed_name", "key")
+    index = names.select("cik", "conformed_name", "key", F.explode(_grams(F.col("key"))).alias("gram"))
+    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    probes = terms.select("request_id", "words", F.explode("words").alias("word")) \
+        .select("request_id", "words", F.explode(_probe_grams(F.col("word"))).alias("gram"))
+    rated = probes.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    chosen = rated.groupBy("request_id", "words").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"))
+    candidates = chosen.join(index, "gram")
     cond = F.forall(F.col("words"), lambda w: F.instr(F.col("key"), w) > 0)
-    matched = names.join(F.broadcast(terms), cond, "inner")
-    return matched.select("request_id", "cik", "conformed_name").distinct()
+    return candidates.where(cond).select("request_id", "cik", "conformed_name").distinct()

@@ -115,3 +115,31 @@ def test_name_search_laws(spark):
     ], "request_id long, kind string, name_term string")
     got = sorted((r.request_id, r.cik) for r in lk.name_search(reqs, reg).collect())
     assert got == [(1, "0000000001"), (2, "0000000001"), (3, "0000000002"), (4, "0000000002")]
+
+
+def test_name_search_matches_brute_force(spark):
+    # invented names and terms, including short words, repeats and blanks
+    rnd = random.Random(3)
+    alphabet = "abcé ßx"
+    names = []
+    for i in range(60):
+        cur = "".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 12)))
+        former = ["".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 8))) for _ in range(rnd.randrange(0, 3))]
+        names.append((f"{i:010d}", cur.upper(), former if rnd.random() < 0.8 else None))
+    terms = [(j, "name", "".join(rnd.choice(alphabet) for _ in range(rnd.randrange(0, 7)))) for j in range(80)]
+    reg = spark.createDataFrame(names, "cik string, conformed_name string, former_names array<string>")
+    req = spark.createDataFrame(terms, "request_id long, kind string, name_term string")
+
+    def key(s):
+        return " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold()).split())
+
+    expected = set()
+    for rid, _kind, term in terms:
+        words = key(term).split(" ") if key(term) else []
+        if not words:
+            continue
+        for cik, cur, former in names:
+            if any(all(w in key(n) for w in words) for n in [cur, *(former or [])]):
+                expected.add((rid, cik))
+    got = {(r.request_id, r.cik) for r in lk.name_search(req, reg).collect()}
+    assert got == expected
