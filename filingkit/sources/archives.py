@@ -90,55 +90,73 @@ def is_candidate(name: str, require_xml: bool = False) -> bool:
     return name.endswith(".xml") if require_xml else True
 
 
-def scan_xml(data: bytes):
-    """Flatten one XML document into (elements, contexts) records.
-
-    Names keep their prefix as written and are lower-cased.  Text is given to
-    elements without child elements and to elements with a contextRef.
-    Raises on malformed documents and on entity declarations.
-    """
-    elements: list[dict] = []
-    contexts: list[dict] = []
+class ScannedXml:
+    """Element and context records of one document, as parallel columns."""
+
+    __slots__ = ("names", "texts", "refs", "decimals", "ids", "in_context", "contexts")
+
+    def __init__(self):
+        self.names: list[str] = []
+        self.texts: list = []
+        self.refs: list = []
+        self.decimals: list = []
+        self.ids: list = []
+        self.in_context: list = []
+        self.contexts: list[dict] = []
+
+    def element_dicts(self) -> list[dict]:
+        return [{"pos": i + 1, "name": n, "text": t, "context_ref": r, "decimals": d, "id": k, "in_context": c}
+                for i, (n, t, r, d, k, c) in enumerate(zip(self.names, self.texts, self.refs, self.decimals,
+                                                            self.ids, self.in_context))]
+
+
+def scan_xml_columns(data: bytes) -> ScannedXml:
+    """Flatten one XML document into parallel element columns and context
+    records.  Names keep their prefix as written and are lower-cased; text is
+    given to elements without child elements and to elements with a
+    contextRef.  Raises on malformed documents and on entity declarations."""
+    out = ScannedXml()
+    names, texts, refs, decs, ids, in_ctx = out.names, out.texts, out.refs, out.decimals, out.ids, out.in_context
+    contexts = out.contexts
     chunks: list[str] = []
-    stack: list[list] = []      # [element record, first chunk, has child, local name]
+    stack: list[list] = []      # [element index, first chunk, has child, local name]
     open_contexts: list[dict] = []
 
     def start(name, attrs):
         ref = dec = ident = None
-        for key, value in attrs.items():
-            low = key.lower()
+        for j in range(0, len(attrs), 2):
+            low = attrs[j].lower()
             if low == "contextref":
-                ref = value
+                ref = attrs[j + 1]
             elif low == "decimals":
-                dec = value
+                dec = attrs[j + 1]
             elif low == "id":
-                ident = value
-        local = name.rsplit(":", 1)[-1].lower()
-        rec = {
-            "pos": len(elements) + 1,
-            "name": name.lower(),
-            "text": None,
-            "context_ref": ref,
-            "decimals": dec,
-            "id": ident,
-            "in_context": open_contexts[-1]["id"] if open_contexts else None,
-        }
-        elements.append(rec)
+                ident = attrs[j + 1]
+        local = name.rpartition(":")[2].lower()
+        idx = len(names)
+        names.append(name.lower())
+        texts.append(None)
+        refs.append(ref)
+        decs.append(dec)
+        ids.append(ident)
+        in_ctx.append(open_contexts[-1]["id"] if open_contexts else None)
         if stack:
             stack[-1][2] = True
-        stack.append([rec, len(chunks), False, local])
+        stack.append([idx, len(chunks), False, local])
         if local == "context":
-            ctx = {"id": ident, "pos": rec["pos"], "start_date": None, "end_date": None, "instant": None, "_seen": [False, False, False]}
+            ctx = {"id": ident, "pos": idx + 1, "start_date": None, "end_date": None, "instant": None,
+                   "_seen": [False, False, False]}
             open_contexts.append(ctx)
             if ident is not None:
                 contexts.append(ctx)
 
-    def end(name):
-        rec, first, has_child, local = stack.pop()
-        if not has_child or rec["context_ref"] is not None or local in _DATE_PARTS:
+    def end(_name):
+        idx, first, has_child, local = stack.pop()
+        wants_text = not has_child or refs[idx] is not None
+        if wants_text or local in _DATE_PARTS:
             text = "".join(chunks[first:])
-            if not has_child or rec["context_ref"] is not None:
-                rec["text"] = text
+            if wants_text:
+                texts[idx] = text
             if local in _DATE_PARTS and open_contexts:
                 ctx = open_contexts[-1]
                 slot = _DATE_PARTS[local]
@@ -150,22 +168,26 @@ def scan_xml(data: bytes):
         if not stack:
             chunks.clear()
 
-    def chars(data):
-        chunks.append(data)
-
     def reject_entities(*_args):
         raise _Rejected("entity declarations are not accepted")
 
     parser = expat.ParserCreate()
     parser.buffer_text = True
+    parser.ordered_attributes = True
     parser.StartElementHandler = start
     parser.EndElementHandler = end
-    parser.CharacterDataHandler = chars
+    parser.CharacterDataHandler = chunks.append
     parser.EntityDeclHandler = reject_entities
     parser.Parse(data, True)
     for ctx in contexts:
         del ctx["_seen"]
-    return elements, contexts
+    return out
+
+
+def scan_xml(data: bytes):
+    """(elements, contexts) of one document as lists of dicts."""
+    scanned = scan_xml_columns(data)
+    return scanned.element_dicts(), scanned.contexts
 
 
 def _open_zip(content):
@@ -177,13 +199,40 @@ def _keys(batch: pa.RecordBatch) -> dict:
     return {name: batch.column(name) for name in ARCHIVE_KEYS}
 
 
+def _element_lists(docs: list) -> pa.Array:
+    """One list<struct> Arrow array for a batch of scanned documents (None
+    for archives without a readable instance), built column by column."""
+    offsets, valid = [0], []
+    cols = {"pos": [], "name": [], "text": [], "context_ref": [], "decimals": [], "id": [], "in_context": []}
+    for doc in docs:
+        if doc is None:
+            offsets.append(offsets[-1])
+            valid.append(False)
+            continue
+        n = len(doc.names)
+        cols["pos"].extend(range(1, n + 1))
+        cols["name"].extend(doc.names)
+        cols["text"].extend(doc.texts)
+        cols["context_ref"].extend(doc.refs)
+        cols["decimals"].extend(doc.decimals)
+        cols["id"].extend(doc.ids)
+        cols["in_context"].extend(doc.in_context)
+        offsets.append(offsets[-1] + n)
+        valid.append(True)
+    fields = [pa.array(cols["pos"], pa.int32())] + [
+        pa.array(cols[k], pa.string()) for k in ("name", "text", "context_ref", "decimals", "id", "in_context")]
+    values = pa.StructArray.from_arrays(fields, fields=list(_ELEMENT_PA))
+    mask = pa.array([not v for v in valid], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, type=pa.list_(_ELEMENT_PA), mask=mask)
+
+
 def _instances(batches, require_xml: bool):
     for batch in batches:
         schema = _out_schema(batch, _INSTANCE_FIELDS)
         contents = batch.column("content").to_pylist()
-        out = {"error": [], "member_pos": [], "member_name": [], "elements": [], "contexts": []}
+        errors, positions, names, docs, contexts = [], [], [], [], []
         for content in contents:
-            error = pos = name = elements = contexts = None
+            error = pos = name = doc = None
             try:
                 zf, infos = _open_zip(content)
                 chosen = next(((i, info) for i, info in enumerate(infos, 1) if is_candidate(info.filename, require_xml)), None)
@@ -197,17 +246,17 @@ def _instances(batches, require_xml: bool):
                 error, pos, name = NOT_A_ZIP, None, None
             if error is None:
                 try:
-                    elements, contexts = scan_xml(data)
+                    doc = scan_xml_columns(data)
                 except Exception:
-                    error = BAD_XML
-            out["error"].append(error)
-            out["member_pos"].append(pos)
-            out["member_name"].append(name)
-            out["elements"].append(elements)
-            out["contexts"].append(contexts)
+                    error, doc = BAD_XML, None
+            errors.append(error)
+            positions.append(pos)
+            names.append(name)
+            docs.append(doc)
+            contexts.append(doc.contexts if doc is not None else None)
         arrays = [batch.column(k) for k in ARCHIVE_KEYS] + [
-            pa.array(out[k], type=schema.field(k).type) for k in ("error", "member_pos", "member_name", "elements", "contexts")
-        ]
+            pa.array(errors, pa.string()), pa.array(positions, pa.int32()), pa.array(names, pa.string()),
+            _element_lists(docs), pa.array(contexts, type=pa.list_(_CONTEXT_PA))]
         yield pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
