@@ -45,6 +45,44 @@ def lookup_filings(requests: DataFrame, filings: DataFrame, default_rows: int =
         "companyname", "formtype", "filingdate", "id", "link")
 
 
+def company_filings(filings: DataFrame, companies: DataFrame, form_type: str | None = None,
+                    before=None, exclude_ownership: bool = True) -> DataFrame:
+    """Filings of the given companies (a DataFrame with a ``cik`` column,
+    normalized here): form type by prefix (``10-K`` also matches ``10-K/A``),
+    filing date on or before ``before``, ownership reports excluded unless
+    asked for.  A semi-join, so each filing appears once however often its
+    company is listed."""
+    wanted = companies.select(normalize_cik(F.col("cik")).alias("cik")).where(F.col("cik").isNotNull())
+    out = filings.join(wanted, "cik", "left_semi")
+    if form_type is not None:
+        out = out.where(F.col("formtype").startswith(form_type.strip().upper()))
+    if before is not None:
+        out = out.where(F.col("filingdate") <= F.lit(before))
+    if exclude_ownership:
+        out = out.where(~F.col("formtype").isin(OWNERSHIP_FORMS) | F.col("formtype").isNull())
+    return out
+
+
+def index_directory(filings: DataFrame) -> DataFrame:
+    """The distinct (cik, companyname) pairs of the filing index, as a
+    company directory for name search."""
+    return filings.select("cik", F.col("companyname").alias("name")).where(F.col("name").isNotNull()).distinct()
+
+
+def search_companies(directory: DataFrame, terms: DataFrame) -> DataFrame:
+    """``directory``: (cik, name); ``terms``: (term_id, term).  Returns
+    (term_id, term, cik, name) for every name containing all words of the term
+    (NFC, case folding, blank collapsing), with the same gram-index join as
+    ``name_search``."""
+    reg = directory.select("cik", F.col("name").alias("conformed_name"),
+                           F.array().cast("array<string>").alias("former_names"))
+    req = terms.select(F.col("term_id").alias("request_id"), F.lit("name").alias("kind"),
+                       F.col("term").alias("name_term"))
+    hits = name_search(req, reg)
+    return hits.join(terms.withColumnRenamed("term_id", "request_id"), "request_id").select(
+        F.col("request_id").alias("term_id"), "term", "cik", F.col("conformed_name").alias("name"))
+
+
 def registrant_names(registrants: DataFrame) -> DataFrame:
     """(cik, conformed_name, key) for the current and every former name."""
     names = registrants.select(

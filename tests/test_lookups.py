@@ -143,3 +143,17 @@ def test_name_search_matches_brute_force(spark):
                 expected.add((rid, cik))
     got = {(r.request_id, r.cik) for r in lk.name_search(req, reg).collect()}
     assert got == expected
+
+
+def test_company_filings_and_directory_search(spark, index):
+    filings = ix.distinct_filings(index)
+    comps = spark.createDataFrame([(" 42 ",), ("0000000042",), ("zzz",)], "cik string")
+    got = {r.link for r in lk.company_filings(filings, comps, "10-k", dt.date(2016, 1, 1)).collect()}
+    flt = [(v[0], v[1], v[2], v[3], v[4], v[5], link) for link, v in _brute_distinct(_index_rows()).items()]
+    assert got == {f[6] for f in flt if f[0] == "0000000042" and f[2] is not None and f[2].startswith("10-K")
+                   and f[2] not in lk.OWNERSHIP_FORMS and f[3] <= dt.date(2016, 1, 1)}
+    # invented directory names and search terms
+    directory = spark.createDataFrame([("1", "Hortonworks Inc"), ("2", "HORTON WORKS"), ("3", "Other")], "cik string, name string")
+    terms = spark.createDataFrame([(1, "hortonworks"), (2, "works horton")], "term_id long, term string")
+    found = sorted((r.term_id, r.cik) for r in lk.search_companies(directory, terms).collect())
+    assert found == [(1, "1"), (2, "1"), (2, "2")]
