@@ -129,3 +129,118 @@ def test_distinct_filings_unique_links(spark, data_root):
     f = index_reports.distinct_filings(spark, os.path.join(data_root, "odd"))
     assert f.count() == f.select("link").distinct().count()
     assert f.where("cik is null or length(cik) != 10").count() == 0
+
+
+COVER = [("doc_type", "dei:documenttype"), ("company_name", "dei:entityregistrantname"),
+         ("symbol", "dei:tradingsymbol"), ("amendment_flag", "dei:amendmentflag"),
+         ("fiscal_year", "dei:documentfiscalyearfocus"), ("period_end", "documentperiodenddat")]
+
+
+def brute_instances(path):
+    """Per latest archive: (member list, chosen instance dom or error)."""
+    rows = pq.read_table(path, columns=["filing_id", "stored_at", "content"]).to_pylist()
+    latest = {}
+    for r in rows:
+        if r["filing_id"] not in latest or r["stored_at"] > latest[r["filing_id"]]["stored_at"]:
+            latest[r["filing_id"]] = r
+    out = {}
+    for fid, r in latest.items():
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(r["content"]))
+            members = [(i.filename, len(zf.read(i))) for i in zf.infolist()]
+        except Exception:
+            out[fid] = (None, "not a zip")
+            continue
+        cands = [n for n, _ in members if not n.endswith(EXCLUDED)]
+        if not cands:
+            out[fid] = (members, "no instance")
+            continue
+        try:
+            out[fid] = (members, minidom.parseString(zf.read(cands[0])))
+        except Exception:
+            out[fid] = (members, "bad xml")
+    return out
+
+
+@pytest.fixture(scope="module")
+def odd_instances(data_root):
+    return brute_instances(tables.table_path(os.path.join(data_root, "odd"), tables.FILING_ARCHIVES))
+
+
+def test_cover_pages_and_elements_match_brute_force(spark, data_root, odd_instances):
+    data_dir = os.path.join(data_root, "odd")
+    archives = tables.filing_archives(spark, data_dir)
+    expected_cover, expected_counts = {}, {}
+    for fid, (_members, doc) in odd_instances.items():
+        if isinstance(doc, str):
+            continue
+        elems = [doc.documentElement] + list(doc.documentElement.getElementsByTagName("*"))
+        expected_counts[fid] = len(elems)
+        row = []
+        for _field, frag in COVER:
+            hit = next((e for e in elems if frag in e.tagName.lower()), None)
+            has_child = hit is not None and any(c.nodeType == c.ELEMENT_NODE for c in hit.childNodes)
+            wants = hit is not None and (not has_child or any(k.lower() == "contextref" for k in hit.attributes.keys()))
+            row.append(_text(hit, True) if wants else None)
+        expected_cover[fid] = tuple(row)
+    got = {r.filing_id: tuple(r[f] for f, _ in COVER) for r in fx.cover_pages(archives).collect()}
+    assert got == expected_cover
+    counts = {r.filing_id: r["count"] for r in fx.scan_elements(archives).where("error is null").groupBy("filing_id").count().collect()}
+    assert counts == expected_counts
+    bad = {r.filing_id for r in fx.scan_elements(archives).where("error is not null").collect()}
+    assert bad == {fid for fid, (_m, d) in odd_instances.items() if d == "bad xml"}
+
+
+def test_contexts_and_members_match_brute_force(spark, data_root, odd_instances):
+    from filingkit.operators import members as mb
+    from filingkit.sources import archives as ar
+    data_dir = os.path.join(data_root, "odd")
+    archives = tables.filing_archives(spark, data_dir)
+    expected = set()
+    for fid, (_m, doc) in odd_instances.items():
+        if isinstance(doc, str):
+            continue
+        seen = set()
+        for e in [doc.documentElement] + list(doc.documentElement.getElementsByTagName("*")):
+            if e.tagName.split(":")[-1].lower() != "context" or not e.hasAttribute("id") or e.getAttribute("id") in seen:
+                continue
+            seen.add(e.getAttribute("id"))
+            parts = {}
+            for d in e.getElementsByTagName("*"):
+                local = d.tagName.split(":")[-1].lower()
+                if local in ("startdate", "enddate", "instant") and local not in parts:
+                    parts[local] = _text(d, True).strip()
+            expected.add((fid, e.getAttribute("id"), parts.get("startdate", parts.get("instant")),
+                           parts.get("enddate", parts.get("instant"))))
+    got = {(r.filing_id, r.context_id, r.period_date, r.context_end) for r in fx.filing_contexts(archives).collect()}
+    assert got == expected
+    members = {(r.filing_id, r.member_pos, r.member_name, r.size) for r in ar.unpack_archives(archives).collect()
+               if r.error is None}
+    assert members == {(fid, i, n, size) for fid, (m, _d) in odd_instances.items() if m
+                       for i, (n, size) in enumerate(m, 1)}
+    picks = {r.filing_id: (r.member_name, r.error) for r in mb.select_instance(archives).collect()}
+    for fid, (m, doc) in odd_instances.items():
+        if m is None:
+            assert picks[fid] == (None, "not a zip")
+        elif doc == "no instance":
+            assert picks[fid] == (None, "no instance")
+        else:
+            assert picks[fid][0] == next(n for n, _ in m if not n.endswith(EXCLUDED))
+
+
+def test_mirror_folder_round_trip(spark, data_root, tmp_path):
+    from filingkit.plans.mirror_reports import latest_per_key
+    from filingkit.sources import mirror_files
+    data_dir = os.path.join(data_root, "odd")
+    archives = tables.filing_archives(spark, data_dir)
+    root = str(tmp_path / "mirror")
+    chosen = latest_per_key(archives.select("year", "month", "filing_id", "stored_at", "content"))
+    first = mirror_files.write_mirror_files(chosen, root)
+    assert first == chosen.count()
+    assert mirror_files.write_mirror_files(chosen, root) == 0
+    # a stray file at the wrong depth and a non-numeric folder are skipped
+    os.makedirs(os.path.join(root, "notes"), exist_ok=True)
+    open(os.path.join(root, "notes", "x"), "w").write("made up for the test")
+    open(os.path.join(root, "2015", "readme.txt"), "w").write("made up for the test")
+    back = {(r.year, r.month, r.filing_id): r.content for r in mirror_files.read_mirror_files(spark, root).collect()}
+    assert back == {(r.year, r.month, r.filing_id): r.content for r in chosen.collect()}
