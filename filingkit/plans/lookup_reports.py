@@ -93,3 +93,16 @@ def company_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     out = reg.select("cik").join(groups, "cik", "left").withColumn("group_id", F.coalesce("group_id", "cik"))
     sizes = out.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_members"))
     return out.join(sizes, "group_id").select("cik", "group_id", "n_members")
+
+
+def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing-page fetches per fetch month: how many, by outcome, and over
+    how many distinct pages.  Reads no page bodies."""
+    d = tables.primary_docs(spark, data_dir).select("doc_url", "fetched_at", "http_status")
+    status = F.col("http_status")
+    return d.groupBy(F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.count(F.when(status == 200, 1)).alias("n_ok"),
+        F.count(F.when((status >= 400) & (status <= 499), 1)).alias("n_client_errors"),
+        F.count(F.when(status >= 500, 1)).alias("n_server_errors"),
+        F.countDistinct("doc_url").alias("n_pages"))

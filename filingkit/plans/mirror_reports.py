@@ -94,3 +94,14 @@ def read_mirror_files(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = tables.filing_archives(spark, data_dir).select(*pl.PLAN_KEY, "stored_at", "content")
     mirror_files.write_mirror_files(latest_per_key(archives), root)
     return mirror_files.read_mirror_files(spark, root)
+
+
+def archive_store_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed month of the mirror: rows and how many days after the month's
+    end they were stored, with the rows back-filled more than a year late.
+    Reads keys and timestamps only, never archive bytes."""
+    a = tables.filing_archives(spark, data_dir).select("year", "month", "stored_at")
+    lag = F.datediff(F.to_date("stored_at"), F.last_day(F.make_date("year", "month", F.lit(1)))).cast("int")
+    return a.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.min(lag).alias("min_lag_days"), F.max(lag).alias("max_lag_days"),
+        F.count(F.when(lag > 365, 1)).alias("n_backfilled"))

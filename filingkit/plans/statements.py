@@ -14,4 +14,4 @@ def statement(name: str) -> str:
         return fh.read()
 
 
-STATEMENT_NAMES = ["mirror_storage_by_month", "feed_fetch_lag"]
+STATEMENT_NAMES = ["mirror_storage_by_month", "feed_fetch_lag", "page_fetch_outcomes", "archive_store_lag"]

@@ -5,11 +5,13 @@ import os
 import duckdb
 import pytest
 
-from filingkit.plans import index_reports, mirror_reports
+from filingkit.plans import index_reports, lookup_reports, mirror_reports
 from filingkit.plans.statements import statement
 
 REPORTS = {"mirror_storage_by_month": mirror_reports.mirror_storage_by_month,
-           "feed_fetch_lag": index_reports.feed_fetch_lag}
+           "feed_fetch_lag": index_reports.feed_fetch_lag,
+           "page_fetch_outcomes": lookup_reports.page_fetch_outcomes,
+           "archive_store_lag": mirror_reports.archive_store_lag}
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
@@ -18,7 +20,7 @@ def test_report_matches_statement(spark, data_root, folder, name):
     data_dir = os.path.join(data_root, folder)
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in ("filing_archives", "feed_docs"):
+    for table in ("filing_archives", "feed_docs", "primary_docs"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
     expected = con.execute(statement(name)).fetchdf()
     got = REPORTS[name](spark, data_dir).toPandas()
