@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingkit.sources.archives import latest_per_filing, parse_instances
+from filingkit.sources.archives import latest_archives, latest_per_filing, parse_instances
 
 # Cover-page fields and the lower-case name fragment that finds each: the first
 # element whose lower-cased name contains the fragment gives the field.  The
@@ -230,7 +230,7 @@ def filing_contexts(archives: DataFrame) -> DataFrame:
 def scan_elements(archives: DataFrame) -> DataFrame:
     """Every element of every (latest) well-formed instance in document order;
     a malformed instance gives one 'bad xml' row."""
-    inst = latest_per_filing(parse_instances(archives).select("filing_id", "stored_at", "error", "elements"))
+    inst = parse_instances(latest_archives(archives)).select("filing_id", "stored_at", "error", "elements")
     inst = inst.where(F.col("error").isNull() | (F.col("error") == "bad xml"))
     null_element = F.array(F.lit(None).cast(inst.schema["elements"].dataType.elementType))
     rows = inst.select("filing_id", "error", F.explode(

@@ -328,10 +328,21 @@ def latest_per_filing(df: DataFrame) -> DataFrame:
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
+def latest_archives(archives: DataFrame) -> DataFrame:
+    """The latest stored row of every filing, chosen before parsing.
+
+    Used where the parsed output is larger than the archives themselves
+    (inflated members, every element): shuffling the compressed bytes once
+    is then cheaper than shuffling what they expand to.  Where the output is
+    small (facts, cover pages, contexts, listings) the choice is made after
+    parsing instead (``latest_per_filing``), so archive bytes never move."""
+    return latest_per_filing(archives.select(*ARCHIVE_KEYS, "content"))
+
+
 def unpack_archives(archives: DataFrame) -> DataFrame:
     """Members of the latest archive of every filing, one row each, with
     their uncompressed bytes; unreadable archives give one error row."""
-    per_archive = latest_per_filing(archive_members(archives, with_content=True))
+    per_archive = archive_members(latest_archives(archives), with_content=True)
     m = F.col("m")
     return per_archive.select("filing_id", "error", F.explode_outer("members").alias("m")).select(
         "filing_id", m["member_pos"].alias("member_pos"), m["member_name"].alias("member_name"),
