@@ -23,14 +23,24 @@ from filingkit.sources import csv_files, feeds, tables, versioned
 def build_index(feed_docs: DataFrame, out_dir: str) -> DataFrame:
     """Index every feed document; writes ``index`` (Parquet, with feed_id),
     ``index_csv`` (headerless, six columns, refusing an existing target) and
-    ``feed_quality`` (items lost to malformed markup, per document)."""
+    ``feed_quality`` (items lost to malformed markup, per document).
+
+    The documents are decoded and their items parsed once: the parsed
+    occurrences are persisted for the two outputs and released at the end
+    (a lost block is recomputed from the stored feeds)."""
+    from pyspark import StorageLevel
     spark = feed_docs.sparkSession
-    items = feeds.feed_items(feed_docs, ["feed_id", "year", "month"])
-    index = ix.filing_index(items, ("feed_id",))
-    index.write.mode("errorifexists").parquet(f"{out_dir}/index")
+    keep = ["feed_id", "year", "month", "is_feed", "n_item_tags"]
+    occ = feeds.item_occurrences(feeds.decoded_feed_docs(feed_docs), keep, outer=True, parse=True) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        items = feeds.parse_items(occ, ["feed_id", "year", "month"])
+        ix.filing_index(items, ("feed_id",)).write.mode("errorifexists").parquet(f"{out_dir}/index")
+        feeds.quality_from_occurrences(occ).write.mode("errorifexists").parquet(f"{out_dir}/feed_quality")
+    finally:
+        occ.unpersist()
     stored = spark.read.parquet(f"{out_dir}/index")
     csv_files.write_index_csv(stored, f"{out_dir}/index_csv")
-    feeds.feed_quality(feed_docs).write.mode("errorifexists").parquet(f"{out_dir}/feed_quality")
     return stored
 
 

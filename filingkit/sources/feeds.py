@@ -220,9 +220,13 @@ def feed_quality(feed_docs: DataFrame) -> DataFrame:
     or flawed.  One pass over the bytes: every document yields its item
     occurrences (or one empty row), and the per-item flags are summed with a
     partial (map-side) aggregation, one small row per document."""
-    decoded = decoded_feed_docs(feed_docs)
     keep = ["feed_id", "is_feed", "n_item_tags"]
-    parsed = item_occurrences(decoded, keep, outer=True, parse=True)
+    return quality_from_occurrences(item_occurrences(decoded_feed_docs(feed_docs), keep, outer=True, parse=True))
+
+
+def quality_from_occurrences(parsed: DataFrame) -> DataFrame:
+    """Per-document quality counts from parsed outer item occurrences."""
+    keep = ["feed_id", "is_feed", "n_item_tags"]
     good = _well_formed()
     filing = F.col("it.xbrlFiling")
     filing_date = filing["filingDate"]

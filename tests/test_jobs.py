@@ -184,3 +184,17 @@ def test_stream_facts_restart_adds_nothing_twice(spark, tmp_path):
     run()
     whole = spark.read.parquet(str(src))
     assert _fact_bag(streams.read_stream_facts(spark, out)) == _fact_bag(fx.extract_custom_facts(whole))
+
+
+def test_build_index_writes_three_outputs(spark, tmp_path):
+    from filingkit.plans import jobs
+    from filingkit.sources import feeds
+    docs = _docs_df(spark, {1, 2, 3, 4, 5})
+    out = str(tmp_path / "run")
+    stored = jobs.build_index(docs, out)
+    assert stored.count() == feeds.read_feed_items(docs).count() == 5
+    quality = {r.feed_id: (r.n_items, r.n_lost) for r in spark.read.parquet(f"{out}/feed_quality").collect()}
+    assert quality == {1: (2, 0), 2: (0, 0), 3: (0, 0), 4: (3, 1), 5: (0, 1)}
+    assert csv_files.read_index_csv(spark, f"{out}/index_csv").count() == 5
+    with pytest.raises(Exception):
+        jobs.build_index(docs, out)
