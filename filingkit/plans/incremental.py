@@ -10,7 +10,6 @@ run sees the same keys as uncovered and does them again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingkit.operators import facts as fx

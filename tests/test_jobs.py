@@ -2,17 +2,15 @@
 components, incremental runs and streaming restarts."""
 
 import datetime as dt
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from filingkit.operators import catalog as cat
 from filingkit.operators import entities
 from filingkit.plans import incremental
 from filingkit.sources import csv_files, versioned
 from filingkit.streaming import jobs as streams
-from test_feeds import DOCS, feed, item
+from test_feeds import DOCS
 
 
 def test_index_csv_round_trip(spark, tmp_path):
