@@ -48,3 +48,14 @@ def drop_extension(name: Column) -> Column:
 
 def collapse_blanks(col: Column) -> Column:
     return strip_blanks(F.regexp_replace(col, r"\s+", " "))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """A timestamp shifted so that date and field functions, which use the
+    session time zone, see its UTC wall-clock time."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.to_date(utc_wall_clock(ts))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingkit.functions.columns import normalize_cik, strip_blanks
+from filingkit.functions.columns import normalize_cik, strip_blanks, utc_wall_clock
 from filingkit.functions.text import name_key
 from filingkit.operators import entities, html_pages
 from filingkit.operators import lookup as lk
@@ -98,9 +98,9 @@ def company_entity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filing-page fetches per fetch month: how many, by outcome, and over
     how many distinct pages.  Reads no page bodies."""
-    d = tables.primary_docs(spark, data_dir).select("doc_url", "fetched_at", "http_status")
+    d = tables.primary_docs(spark, data_dir).select("doc_url", utc_wall_clock(F.col("fetched_at")).alias("utc"), "http_status")
     status = F.col("http_status")
-    return d.groupBy(F.year("fetched_at").alias("year"), F.month("fetched_at").alias("month")).agg(
+    return d.groupBy(F.year("utc").alias("year"), F.month("utc").alias("month")).agg(
         F.count(F.lit(1)).alias("n_fetches"),
         F.count(F.when(status == 200, 1)).alias("n_ok"),
         F.count(F.when((status >= 400) & (status <= 499), 1)).alias("n_client_errors"),

@@ -35,3 +35,16 @@ def test_report_matches_statement(spark, data_root, folder, name):
             assert a == b, col
         else:
             assert got[col].astype("int64").tolist() == expected[col].astype("int64").tolist(), col
+
+
+def test_utc_reports_do_not_depend_on_session_zone(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    before = sorted(map(tuple, lookup_reports.page_fetch_outcomes(spark, data_dir).collect()))
+    lag_before = sorted(map(tuple, mirror_reports.archive_store_lag(spark, data_dir).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert sorted(map(tuple, lookup_reports.page_fetch_outcomes(spark, data_dir).collect())) == before
+        assert sorted(map(tuple, mirror_reports.archive_store_lag(spark, data_dir).collect())) == lag_before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
