@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -110,7 +111,7 @@ class ScannedXml:
                                                             self.ids, self.in_context))]
 
 
-def scan_xml_columns(data: bytes) -> ScannedXml:
+def scan_xml_columns(data) -> ScannedXml:
     """Flatten one XML document into parallel element columns and context
     records.  Names keep their prefix as written and are lower-cased; text is
     given to elements without child elements and to elements with a
@@ -178,7 +179,10 @@ def scan_xml_columns(data: bytes) -> ScannedXml:
     parser.EndElementHandler = end
     parser.CharacterDataHandler = chunks.append
     parser.EntityDeclHandler = reject_entities
-    parser.Parse(data, True)
+    if isinstance(data, (bytes, bytearray, memoryview)):
+        parser.Parse(data, True)
+    else:
+        parser.ParseFile(data)
     for ctx in contexts:
         del ctx["_seen"]
     return out
@@ -241,12 +245,15 @@ def _instances(batches, require_xml: bool):
                 else:
                     pos, info = chosen
                     name = info.filename
-                    data = zf.read(info)
             except Exception:
                 error, pos, name = NOT_A_ZIP, None, None
             if error is None:
+                # the member is inflated and parsed in chunks, never held whole
                 try:
-                    doc = scan_xml_columns(data)
+                    with zf.open(info) as member:
+                        doc = scan_xml_columns(member)
+                except (zipfile.BadZipFile, zlib.error, EOFError):
+                    error, pos, name, doc = NOT_A_ZIP, None, None, None
                 except Exception:
                     error, doc = BAD_XML, None
             errors.append(error)
