@@ -23,6 +23,9 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
     "nullValue": "",
+    # an explicit separator keeps the parser from rewriting CR and CRLF inside
+    # quoted values into LF
+    "lineSep": "\n",
 }
 READ_OPTIONS = {**WRITE_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
 

@@ -196,3 +196,63 @@ def test_build_index_writes_three_outputs(spark, tmp_path):
     assert csv_files.read_index_csv(spark, f"{out}/index_csv").count() == 5
     with pytest.raises(Exception):
         jobs.build_index(docs, out)
+
+
+def test_stream_counts_and_catalog_restart_match_batch(spark, tmp_path):
+    from filingkit.operators import catalog as catalog_ops
+    from filingkit.plans.index_reports import entry_counts_over, calendar
+    from filingkit.sources import feeds
+    src = tmp_path / "feeds"
+    src.mkdir()
+    schema = _docs_df(spark, {1}).schema
+    # made-up stored catalog rows for the test
+    snapshot = spark.createDataFrame([
+        ("Acme & Sons", dt.date(2018, 1, 31), "old", None, "10-K", None, "<item/>"),
+        ("Someone", dt.date(2010, 1, 1), "keep", None, "8-K", None, "<item/>")],
+        "company string, published date, rss_link string, xbrl_link string, form_type string, "
+        "rpt_period date, full_rss string")
+    counts_root, catalog_root = str(tmp_path / "counts"), str(tmp_path / "catalog")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+        streams.start_entry_counts(stream, counts_root, str(tmp_path / "ck1")).awaitTermination()
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+        streams.start_catalog_upsert(stream, snapshot, catalog_root, str(tmp_path / "ck2")).awaitTermination()
+
+    # later documents arrive first; the pubDate rule, not arrival, decides
+    _docs_df(spark, {4, 5}).coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    _docs_df(spark, {1, 2, 3}).coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    run()
+    all_docs = _docs_df(spark, {1, 2, 3, 4, 5})
+    cal = calendar(spark, 2018, 2018).select("year", "month")
+    want = sorted(map(tuple, entry_counts_over(cal, all_docs).collect()))
+    counts = spark.read.parquet(versioned.current_version(spark, counts_root))
+    got = sorted(map(tuple, cal.join(counts, ["year", "month"], "left").fillna(0).select(
+        "year", "month", "n_items", "n_documents").collect()))
+    assert got == want
+    items = feeds.feed_items(all_docs, ["feed_id", "year", "month"], keep_xml=True)
+    batch = {(r.company, r.published): r.rss_link for r in catalog_ops.upsert(snapshot, items).collect()}
+    stored = spark.read.parquet(versioned.current_version(spark, catalog_root))
+    assert {(r.company, r.published): r.rss_link for r in stored.collect()} == batch
+
+
+def test_csv_round_trip_property(spark, tmp_path):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    values = st.one_of(st.none(), st.text(alphabet='ab ,"\n\r\té;', max_size=12))
+    counter = iter(range(10**6))
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(values, values), min_size=1, max_size=6))
+    def check(rows):
+        df = spark.createDataFrame(
+            [(a, "10-K", dt.date(2018, 1, 31), "0000000042", None, b) for a, b in rows], csv_files.INDEX_CSV_SCHEMA)
+        path = str(tmp_path / f"csv{next(counter)}")
+        csv_files.write_index_csv(df, path)
+        back = sorted([(r.companyname, r.id) for r in csv_files.read_index_csv(spark, path).collect()], key=repr)
+        assert back == sorted([(a or None, b or None) for a, b in rows], key=repr)
+
+    check()
