@@ -66,6 +66,8 @@ def _decode_one(raw):
     if raw is None:
         return None
     raw = bytes(raw)
+    if raw[:2] in (b"\xff\xfe", b"\xfe\xff"):
+        return raw.decode("utf-16", errors="replace")
     match = _PROLOG_ENCODING.match(raw[:400])
     encoding = match.group(1).decode("ascii") if match else "utf-8"
     try:
@@ -77,11 +79,52 @@ def _decode_one(raw):
 
 
 @F.pandas_udf(T.StringType())
-def decode_declared(content: pd.Series) -> pd.Series:
-    """Decode XML bytes by the encoding their prolog declares (UTF-8 if none)."""
+def _decode_udf(content: pd.Series) -> pd.Series:
     return content.map(_decode_one, na_action="ignore")
 
 
+# Windows-1252 code points for the bytes 0x80 to 0x9F, in byte order; the
+# other bytes equal Latin-1.  Bytes the code page leaves undefined (0x81,
+# 0x8D, 0x8F, 0x90, 0x9D) become U+FFFD, the replacement character.
+_C1_CONTROLS = "".join(chr(c) for c in range(0x80, 0xA0))
+_CP1252_HIGH = ("\u20ac\ufffd\u201a\u0192\u201e\u2026\u2020\u2021\u02c6\u2030\u0160\u2039\u0152\ufffd\u017d\ufffd"
+                "\ufffd\u2018\u2019\u201c\u201d\u2022\u2013\u2014\u02dc\u2122\u0161\u203a\u0153\ufffd\u017e\u0178")
+
+_UTF8 = ["utf-8", "utf8", ""]
+_LATIN1 = ["iso-8859-1", "iso8859-1", "latin-1", "latin1", "l1"]
+_CP1252 = ["windows-1252", "cp1252", "x-cp1252"]
+_ASCII = ["us-ascii", "ascii"]
+
+
+def declared_encoding(content: Column) -> Column:
+    """The encoding named in the XML prolog, lower-cased ('' if none)."""
+    head = F.decode(F.substring(content, 1, 400), "ISO-8859-1")
+    return F.lower(F.regexp_extract(head, r"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""", 1))
+
+
+def decode_declared(content: Column) -> Column:
+    """Decode XML bytes by the encoding their prolog declares (UTF-8 if none).
+
+    UTF-8, Latin-1, Windows-1252 and ASCII are decoded JVM-side: Latin-1 maps
+    bytes to code points one to one, Windows-1252 is Latin-1 with the bytes
+    0x80-0x9F translated through the code page (only in documents that hold
+    such bytes, a quick scan first), and UTF-8 is a byte cast (no
+    failure on a document cut mid-character).  Any other declared charset is
+    decoded by a vectorized Python helper that only receives those documents'
+    bytes."""
+    bom16 = F.hex(F.substring(content, 1, 2)).isin("FFFE", "FEFF")
+    enc = F.when(bom16, F.lit("utf-16")).otherwise(declared_encoding(content))
+    latin1 = F.decode(content, "ISO-8859-1")
+    utf8 = F.regexp_replace(content.cast("string"), "^\ufeff", "")
+    known = enc.isin(_UTF8 + _LATIN1 + _CP1252 + _ASCII)
+    other = _decode_udf(F.when(~known, content))
+    return (F.when(enc.isin(_UTF8), utf8)
+            .when(enc.isin(_LATIN1) | enc.isin(_ASCII), latin1)
+            .when(enc.isin(_CP1252) & latin1.rlike("[\\x{80}-\\x{9F}]"), F.translate(latin1, _C1_CONTROLS, _CP1252_HIGH))
+            .when(enc.isin(_CP1252), latin1)
+            .otherwise(other))
+
+
 def _is_rss_channel(text: Column) -> Column:
     return text.rlike(r"(?s)<rss\b[^>]*>.*<channel\b")
 

@@ -121,3 +121,24 @@ def test_feed_files_read_like_stored_documents(spark, docs, tmp_path):
     got = sorted(tuple(r) for r in from_files.select(*cols).collect())
     stored = feeds.read_feed_items(docs.where("feed_id in (1, 3, 4)"))
     assert got == sorted(tuple(r) for r in stored.select(*cols).collect())
+
+
+def test_declared_charsets_decode_like_python(spark):
+    # invented company names that use the bytes where Windows-1252 and Latin-1 differ
+    name = "Café € “Quote” – Škoda Ÿ"
+    at = dt.datetime(2018, 3, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for fid, enc in enumerate(["windows-1252", "utf-8", "utf-16", "iso-8859-15", "latin-1"]):
+        value = name if enc not in ("latin-1",) else "Café üß"
+        if enc == "iso-8859-15":
+            value = "Café € Škoda"
+        rows.append((fid, "u", 2018, 1, at, feed([item(name=escape_xml(value))], encoding=enc)))
+        rows[-1] = rows[-1] + (value,)
+    df = spark.createDataFrame([r[:6] for r in rows],
+                               "feed_id long, feed_url string, year int, month int, fetched_at timestamp, content binary")
+    got = {r.feed_id: r.companyname for r in feeds.read_feed_items(df).collect()}
+    assert got == {r[0]: r[6] for r in rows}
+
+
+def escape_xml(v):
+    return v.replace("&", "&amp;").replace("<", "&lt;")
