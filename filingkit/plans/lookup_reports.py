@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingkit.functions.columns import normalize_cik, strip_blanks, utc_wall_clock
 from filingkit.functions.text import name_key
 from filingkit.operators import entities, html_pages
 from filingkit.operators import lookup as lk
+from filingkit.operators.latest import latest_by
 from filingkit.plans.index_reports import filing_index, filings
 from filingkit.sources import tables
 
@@ -20,8 +21,7 @@ def company_filing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_ok_pages(primary_docs: DataFrame) -> DataFrame:
     """The latest status-200 fetch of every page URL."""
     ok = primary_docs.where(F.col("http_status") == 200).select("doc_url", "fetched_at", "html")
-    w = Window.partitionBy("doc_url").orderBy(F.col("fetched_at").desc())
-    return ok.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    return latest_by(ok, ["doc_url"], "fetched_at")
 
 
 def parse_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,10 +59,16 @@ def validated_requests(requests: DataFrame, registrants: DataFrame) -> DataFrame
               .when(F.col("norm_cik").isNotNull() & F.col("known").isNull(), "unknown cik")
               .when((F.col("kind") == "name") & (F.col("norm_term").isNull() | (F.col("norm_term") == "")), "empty term")
               .otherwise("ok"))
+    # a repeat is any request that is not the earliest with its normalized
+    # content; the earliest per content is an aggregate, joined back NULL-safely
     key = ["kind", "norm_cik", "norm_term", "norm_form", "before_date", "max_rows"]
-    w = Window.partitionBy(*key).orderBy("requested_at", "request_id")
-    return r.withColumn("status", status).withColumn("is_repeat", F.row_number().over(w) > 1).select(
-        "request_id", "norm_cik", "norm_term", "norm_form", "status", "is_repeat")
+    r = r.withColumn("status", status).withColumn("_when", F.struct("requested_at", "request_id"))
+    first = r.groupBy(*key).agg(F.min("_when").alias("_first"))
+    first = first.select(*[F.col(k).alias("_k_" + k) for k in key], "_first")
+    cond = [r[k].eqNullSafe(first["_k_" + k]) for k in key]
+    joined = r.join(first, cond, "left")
+    return joined.select("request_id", "norm_cik", "norm_term", "norm_form", "status",
+                         (F.col("_when") != F.col("_first")).alias("is_repeat"))
 
 
 def lookup_request_validation(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:

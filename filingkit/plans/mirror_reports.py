@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingkit.functions.columns import utc_date
 from filingkit.operators import plan as pl
+from filingkit.operators.latest import latest_by
 from filingkit.sources import feeds, mirror_files, tables
 
 
@@ -72,9 +73,9 @@ def mirror_storage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_key(archives: DataFrame) -> DataFrame:
-    """The latest stored row of every (year, month, filing_id)."""
-    w = Window.partitionBy(*pl.PLAN_KEY).orderBy(F.col("stored_at").desc())
-    return archives.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
+    """The latest stored row of every (year, month, filing_id), reduced
+    map-side (see ``operators.latest``)."""
+    return latest_by(archives, pl.PLAN_KEY, "stored_at")
 
 
 def mirror_to_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

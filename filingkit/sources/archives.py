@@ -17,7 +17,7 @@ import zlib
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -327,12 +327,11 @@ def archive_members(archives: DataFrame, with_content: bool = True) -> DataFrame
 def latest_per_filing(df: DataFrame) -> DataFrame:
     """Keep, per filing_id, the row with the latest ``stored_at``.
 
-    Applied to per-archive rows after parsing, so archive bytes are never
-    shuffled; only the (much smaller) parsed rows move, hashed on filing_id,
-    which has no hot keys (a filing is mirrored a handful of times at most).
-    """
-    w = Window.partitionBy("filing_id").orderBy(F.col("stored_at").desc())
-    return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
+    An aggregate (``max_by``), not a window: copies of one filing are reduced
+    inside each task before the shuffle, so a filing stored very many times
+    never lands whole in one task."""
+    from filingkit.operators.latest import latest_by
+    return latest_by(df, ["filing_id"], "stored_at")
 
 
 def latest_archives(archives: DataFrame) -> DataFrame:
