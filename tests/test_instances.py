@@ -153,3 +153,13 @@ def test_exclude_and_require_xml_options(spark):
     assert strict.count() == 4
     everything = {r.xbrl for r in fx.extract_custom_facts(df, exclude=(), require_xml=True).collect()}
     assert {"us-gaap:revenues", "madeira:casks", "dei:documenttype"} <= everything
+
+
+def test_many_copies_of_one_filing(spark):
+    old = make_zip([("a.xml", VARIANT)])
+    new = make_zip([("a.xml", INSTANCE)])
+    rows = [("0000000042-hot.zip", i, old) for i in range(60)] + [("0000000042-hot.zip", 100, new)]
+    rows += [("0000000042-hot.zip", 100, new)] * 5
+    df = archive_rows(spark, rows).repartition(6)
+    facts = fx.extract_custom_facts(df).collect()
+    assert sorted(r.xbrl for r in facts) == sorted(["acme:widgetsales", "acme:plants", "acme:homestate", "acme:pending"])

@@ -32,3 +32,9 @@ def test_key_only_reports_do_not_read_document_bytes(spark, small_dir):
     assert archive_scans and not any("content" in line for line in archive_scans)
     lag = _plan(index_reports.feed_fetch_lag(spark, small_dir))
     assert "content" not in lag
+
+
+def test_latest_copy_is_reduced_before_the_shuffle(spark, small_dir):
+    plan = _plan(fact_reports.extract_custom_facts(spark, small_dir))
+    assert "partial_max_by" in plan
+    assert "Window" not in plan
