@@ -172,31 +172,30 @@ def _with_openers(decoded: DataFrame, keep: list[str]) -> DataFrame:
 
 def item_occurrences(decoded: DataFrame, keep: list[str] | None = None, outer: bool = False,
                      parse: bool = False) -> DataFrame:
-    """One row per ``<item>`` start tag of an RSS document, in document order.
+    """One row per ``<item>`` start tag of an RSS document (``item_pos`` is
+    its position in the document).
 
     ``item_xml`` is the item's markup (with the document's namespace
     declarations) or NULL when the item is cut off before its end tag; with
-    ``parse`` the parsed item ``it`` comes along.  Parsing happens inside the
-    generator, so each item is parsed exactly once whatever is selected or
-    filtered afterwards.  Documents that are not RSS give no rows, or with
-    ``outer`` one row with NULL ``item_pos`` and ``item_xml``.
+    ``parse`` the parsed item ``it`` comes along.  Documents that are not RSS
+    give no rows, or with ``outer`` one row with NULL ``item_pos`` and
+    ``item_xml``.
     """
     keep = keep or ["feed_id", "year", "month"]
     docs = _with_openers(decoded, keep)
-
-    def one(piece: Column) -> Column:
-        xml = _item_markup(piece, F.col("opener"))
-        fields = [xml.alias("item_xml")]
-        if parse:
-            fields.append(F.from_xml(xml, ITEM_SCHEMA, XML_OPTIONS).alias("it"))
-        return F.struct(*fields)
-
     explode = F.posexplode_outer if outer else F.posexplode
-    occ = docs.select(*keep, explode(F.transform(F.col("pieces"), one)).alias("item_pos", "o"))
-    cols = [*keep, "item_pos", F.col("o.item_xml").alias("item_xml")]
-    if parse:
-        cols.append(F.col("o.it").alias("it"))
-    return occ.select(*cols)
+    markup = F.transform(F.col("pieces"), lambda piece: _item_markup(piece, F.col("opener")))
+    occ = docs.select(*keep, explode(markup).alias("item_pos", "item_xml"))
+    if not parse:
+        return occ
+    # One document may hold a large share of all items: its items are dealt
+    # round-robin over the cluster before parsing, and each is parsed inside a
+    # generator so the parse runs exactly once per item.
+    spark = decoded.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = occ.repartition(parts)
+    parsed = F.array(F.struct(F.from_xml("item_xml", ITEM_SCHEMA, XML_OPTIONS).alias("it")))
+    return dealt.select(*keep, "item_pos", "item_xml", F.inline(parsed))
 
 
 def _urls(arr: Column) -> Column:

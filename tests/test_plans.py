@@ -38,3 +38,9 @@ def test_latest_copy_is_reduced_before_the_shuffle(spark, small_dir):
     plan = _plan(fact_reports.extract_custom_facts(spark, small_dir))
     assert "partial_max_by" in plan
     assert "Window" not in plan
+
+
+def test_items_are_dealt_out_before_parsing(spark, small_dir):
+    plan = _plan(feeds.feed_items(tables.feed_docs(spark, small_dir)))
+    before_parse = plan.split("from_xml")[-1]
+    assert "RoundRobinPartitioning" in before_parse
