@@ -53,3 +53,43 @@ def test_value_rule(typed, i):
         assert row.num is None
     else:
         assert row.num == pytest.approx(num), (text, decimals)
+
+
+def test_value_rule_matches_python_statement(spark):
+    import re
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    number = re.compile(r"^[ \t\n\r\f\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*$")
+
+    def rule(t, d):
+        if d is not None and d != "INF":
+            if not re.fullmatch(r"[+-]?[0-9]+", d):
+                return None, None, "bad decimals"
+            cut = len(t) - abs(int(d))
+            s = t[:cut] + "." + t[cut:] if cut > 0 and "." not in t else t
+            return (float(s), None, None) if number.match(s) else (None, None, "bad value")
+        if t == "":
+            return 0.0, None, None
+        return (float(t), None, None) if number.match(t) else (None, t, None)
+
+    texts = st.text(alphabet="0123456789.-+eE ,x½", max_size=9)
+    decs = st.one_of(st.none(), st.sampled_from(["INF", "inf", "", "x"]), st.integers(-12, 12).map(str),
+                     st.integers(0, 12).map(lambda i: f"+{i}"))
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(st.lists(st.tuples(texts, decs), min_size=1, max_size=40))
+    def check(pairs):
+        df = spark.createDataFrame([(i, t, d) for i, (t, d) in enumerate(pairs)], "i int, t string, d string")
+        num, txt, err = typed_value(F.col("t"), F.col("d"))
+        got = {r.i: (r.num, r.txt, r.err) for r in df.select("i", num.alias("num"), txt.alias("txt"), err.alias("err")).collect()}
+        for i, (t, d) in enumerate(pairs):
+            want = rule(t, d)
+            g = got[i]
+            assert (g[1], g[2]) == (want[1], want[2]), (t, d)
+            assert (g[0] is None) == (want[0] is None), (t, d)
+            if want[0] is not None:
+                assert g[0] == pytest.approx(want[0], rel=1e-12), (t, d)
+
+    check()
