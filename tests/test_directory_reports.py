@@ -119,3 +119,34 @@ def test_page_parser_golden():
     assert "var s" not in r["text"] and "color" not in r["text"]
     assert r["text"].split() == ["Acme", "–", "10-K", "–", "2018", "First", "&", "second", "Third", "line"]
     assert parse_page("<p>no title") == {"root_tag": "p", "title": None, "text": "no title"}
+
+
+def test_company_document_lookup(spark, odd):
+    from filingkit.operators.html_pages import parse_page
+    filings = ir.distinct_filings(spark, odd).collect()
+    ownership = {"3", "4", "5", "3/A", "4/A", "5/A"}
+
+    def newest_first(fs):
+        fs = sorted(fs, key=lambda f: f.link)
+        fs = sorted(fs, key=lambda f: (f.formtype is not None, f.formtype or ""))
+        fs = sorted([f for f in fs if f.id is not None], key=lambda f: f.id, reverse=True) + [f for f in fs if f.id is None]
+        return sorted(fs, key=lambda f: f.filingdate, reverse=True)
+
+    pages = {}
+    for d in _rows(odd, tables.PRIMARY_DOCS):
+        if d["http_status"] == 200 and (d["doc_url"] not in pages or d["fetched_at"] > pages[d["doc_url"]]["fetched_at"]):
+            pages[d["doc_url"]] = d
+    expected = {}
+    for r in _rows(odd, tables.LOOKUP_REQUESTS):
+        c = _norm(r["cik"])
+        if r["kind"] != "cik" or c is None:
+            continue
+        want = r["form_type"].strip().upper() if r["form_type"] is not None else None
+        cand = [f for f in filings if f.cik == c and f.formtype not in ownership
+                and (want is None or (f.formtype or "").startswith(want) and f.formtype is not None)
+                and (r["before_date"] is None or f.filingdate <= r["before_date"])]
+        for rank, f in enumerate(newest_first(cand)[: r["max_rows"] or 100], 1):
+            if f.link in pages:
+                expected[(r["request_id"], rank)] = (f.link, parse_page(pages[f.link]["html"])["title"])
+    got = {(r.request_id, r.rank): (r.link, r.title) for r in lr.company_document_lookup(spark, odd).collect()}
+    assert got == expected
