@@ -17,7 +17,7 @@ from filingkit.operators import pack as pk
 from filingkit.operators import plan as pl
 from filingkit.plans.index_reports import DEFAULT_BASE_URL, calendar
 from filingkit.session import new_run_dir
-from filingkit.sources import feeds, versioned
+from filingkit.sources import feeds, mirror_files, versioned
 from filingkit.sources.fetch import fetch_urls, rewrite_prefix
 
 MIRROR_COLUMNS = ["filing_id", "cik", "year", "month", "source_url", "stored_at", "content"]
@@ -26,7 +26,7 @@ MIRROR_COLUMNS = ["filing_id", "cik", "year", "month", "source_url", "stored_at"
 def read_mirror(spark: SparkSession, mirror_path: str) -> DataFrame | None:
     if not versioned.exists(spark, mirror_path):
         return None
-    return spark.read.parquet(mirror_path)
+    return mirror_files.read_mirror_table(spark, mirror_path)
 
 
 def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | None, mirror_path: str,
@@ -72,7 +72,7 @@ def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | No
     outcome = spark.read.parquet(f"{run_dir}/outcome")
     stored = outcome.where(F.col("content").isNotNull()).join(cik_of, pl.PLAN_KEY, "left") \
         .withColumn("stored_at", F.current_timestamp()).select(*MIRROR_COLUMNS)
-    stored.write.mode("append").partitionBy("year", "month").parquet(mirror_path)
+    mirror_files.write_mirror_table(stored, mirror_path)
     return outcome.select(*pl.PLAN_KEY, "route", "source_url",
                           F.when(F.col("content").isNotNull(), "stored").otherwise("failed").alias("status"),
                           F.octet_length("content").cast("bigint").alias("n_bytes"), "error")

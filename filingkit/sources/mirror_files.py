@@ -103,3 +103,17 @@ def list_mirror_files(spark: SparkSession, root: str) -> DataFrame:
 def read_mirror_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file at depth YYYY/MM/name with numeric folders."""
     return _mirror_scan(spark, root, with_content=True).select("year", "month", "filing_id", "content", "n_bytes")
+
+
+MIRROR_TABLE_COLUMNS = ["filing_id", "cik", "year", "month", "source_url", "stored_at", "content"]
+
+
+def write_mirror_table(archives: DataFrame, path: str) -> None:
+    """Append archives to the mirror kept as a Parquet table partitioned by
+    feed year and month; the job commit makes each run's files appear at once."""
+    archives.select(*MIRROR_TABLE_COLUMNS).write.mode("append").partitionBy("year", "month").parquet(path)
+
+
+def read_mirror_table(spark: SparkSession, path: str) -> DataFrame:
+    """The mirror table; filters on year and month prune partitions."""
+    return spark.read.parquet(path).select(*MIRROR_TABLE_COLUMNS)
