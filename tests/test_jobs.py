@@ -256,3 +256,26 @@ def test_csv_round_trip_property(spark, tmp_path):
         assert back == sorted([(a or None, b or None) for a, b in rows], key=repr)
 
     check()
+
+
+def test_stream_pending_keys_restart_match_batch(spark, tmp_path):
+    from filingkit.operators import plan as pl
+    from filingkit.sources import feeds
+    src = tmp_path / "feeds"
+    src.mkdir()
+    schema = _docs_df(spark, {1}).schema
+    root, ckpt = str(tmp_path / "planned"), str(tmp_path / "ck")
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+        streams.start_planned_keys(stream, root, ckpt).awaitTermination()
+
+    _docs_df(spark, {4}).coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    _docs_df(spark, {1, 2}).coalesce(1).write.mode("append").parquet(str(src))
+    _docs_df(spark, {3, 4, 5}).coalesce(1).write.mode("append").parquet(str(src))
+    run()
+    run()
+    want = pl.planned_keys(pl.plan_archives(feeds.feed_items(_docs_df(spark, {1, 2, 3, 4, 4, 5}))))
+    got = streams.read_planned_keys(spark, root)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
