@@ -1,11 +1,12 @@
 """Monthly filing feeds: decode the stored RSS documents and split them into items.
 
-A feed document is decoded by its declared encoding (a vectorized helper,
-because Spark's ``decode`` only knows the Unicode and Latin-1 charsets), then
-everything else is JVM-side: the text is split at ``<item>`` start tags, each
-item is parsed on its own by ``from_xml`` with a declared schema, so one
-broken item never voids the others, and items whose markup is malformed or cut
-off are recognised through the corrupt-record column and dropped.
+A feed document is decoded by the encoding its prolog declares, with built-in
+functions for the charsets feeds use (a vectorized helper covers any other),
+then split at ``<item>`` start tags.  The items are dealt out over the cluster
+and each is parsed on its own by ``from_xml`` with a declared schema, so one
+broken item never voids the others; items whose markup is malformed or cut off
+are recognised through the corrupt-record column and dropped.  Stored feed
+files can instead be read with the XML file source (``read_feed_files``).
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def _decode_one(raw):
     except LookupError:
         encoding = "utf-8"
     text = raw.decode(encoding, errors="replace")
-    return text[1:] if text.startswith("﻿") else text
+    return text[1:] if text.startswith("\ufeff") else text
 
 
 @F.pandas_udf(T.StringType())
@@ -138,7 +139,8 @@ def _root_namespaces(text: Column) -> Column:
 
 
 def decoded_feed_docs(feed_docs: DataFrame) -> DataFrame:
-    """feed_docs with ``text`` (decoded), ``is_feed`` and ``n_item_tags``."""
+    """feed_docs with ``text`` (decoded), ``is_feed``, ``pieces`` (the text
+    split at ``<item>`` tags, once) and ``n_item_tags``."""
     from filingkit.session import ship_package, spread
     ship_package(feed_docs.sparkSession)
     if not feed_docs.isStreaming:
@@ -147,7 +149,8 @@ def decoded_feed_docs(feed_docs: DataFrame) -> DataFrame:
     return (
         feed_docs.withColumn("text", text)
         .withColumn("is_feed", F.coalesce(_is_rss_channel(F.col("text")), F.lit(False)))
-        .withColumn("n_item_tags", (F.size(F.split(F.col("text"), ITEM_OPEN)) - 1).cast("int"))
+        .withColumn("pieces", F.split(F.col("text"), ITEM_OPEN))
+        .withColumn("n_item_tags", (F.size(F.col("pieces")) - 1).cast("int"))
     )
 
 
@@ -163,7 +166,7 @@ def _with_openers(decoded: DataFrame, keep: list[str]) -> DataFrame:
     header = F.substring_index(F.col("text"), ITEM_OPEN, 1)
     ns = _root_namespaces(header)
     opener = F.when(ns == "", F.lit(ITEM_OPEN)).otherwise(F.concat(F.lit("<item "), ns, F.lit(">")))
-    pieces = F.split(F.col("text"), ITEM_OPEN)
+    pieces = F.col("pieces")
     after_first = F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(0)))
     return decoded.select(
         *keep, opener.alias("opener"),
