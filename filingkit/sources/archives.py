@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import io
 import zipfile
-import zlib
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -252,10 +251,11 @@ def _instances(batches, require_xml: bool):
                 try:
                     with zf.open(info) as member:
                         doc = scan_xml_columns(member)
-                except (zipfile.BadZipFile, zlib.error, EOFError):
-                    error, pos, name, doc = NOT_A_ZIP, None, None, None
-                except Exception:
+                except (expat.ExpatError, _Rejected):
                     error, doc = BAD_XML, None
+                except Exception:
+                    # inflating failed (bad checksum, cut-off data, unsupported method)
+                    error, pos, name, doc = NOT_A_ZIP, None, None, None
             errors.append(error)
             positions.append(pos)
             names.append(name)
