@@ -274,6 +274,8 @@ def _members(batches, with_content: bool):
         for content in batch.column("content").to_pylist():
             try:
                 zf, infos = _open_zip(content)
+                if not with_content and zf.testzip() is not None:
+                    raise zipfile.BadZipFile("member data does not match its checksum")
                 rows = []
                 for i, info in enumerate(infos, 1):
                     data = zf.read(info) if with_content else None
@@ -320,7 +322,11 @@ def parse_instances(archives: DataFrame, require_xml: bool = False) -> DataFrame
 
 
 def archive_members(archives: DataFrame, with_content: bool = True) -> DataFrame:
-    """One row per archive row with its members in central-directory order."""
+    """One row per archive row with its members in central-directory order.
+
+    Without ``with_content`` only names and sizes are returned, but every
+    member is still checked against its checksum, so an archive counts as
+    readable here exactly when it can be unpacked."""
     return _archive_input(archives).mapInArrow(lambda it: _members(it, with_content), MEMBERS_SCHEMA)
 
 

@@ -163,3 +163,13 @@ def test_many_copies_of_one_filing(spark):
     df = archive_rows(spark, rows).repartition(6)
     facts = fx.extract_custom_facts(df).collect()
     assert sorted(r.xbrl for r in facts) == sorted(["acme:widgetsales", "acme:plants", "acme:homestate", "acme:pending"])
+
+
+def test_corrupt_member_data_is_unreadable_everywhere(spark):
+    good = make_zip([("a.xml", INSTANCE), ("a.xsd", b"<s/>")])
+    start = good.index(b"PK\x03\x04") + 30 + len("a.xml")
+    corrupt = good[:start + 5] + bytes(b ^ 0xFF for b in good[start + 5:start + 15]) + good[start + 15:]
+    df = archive_rows(spark, [("1-c.zip", 0, corrupt)])
+    assert [(r.member_name, r.error) for r in mb.select_instance(df).collect()] == [(None, "not a zip")]
+    assert [r.error for r in ar.unpack_archives(df).collect()] == ["not a zip"]
+    assert [r.error for r in fx.extract_custom_facts(df).collect()] == ["not a zip"]
