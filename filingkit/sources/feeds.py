@@ -192,11 +192,9 @@ def item_occurrences(decoded: DataFrame, keep: list[str] | None = None, outer: b
     if not parse:
         return occ
     # One document may hold a large share of all items: its items are dealt
-    # round-robin over the cluster before parsing, and each is parsed inside a
-    # generator so the parse runs exactly once per item.
-    spark = decoded.sparkSession
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    dealt = occ.repartition(parts)
+    # out (a rebalance, sized by AQE) before parsing, and each is parsed inside
+    # a generator so the parse runs exactly once per item.
+    dealt = occ if decoded.isStreaming else occ.hint("rebalance")
     parsed = F.array(F.struct(F.from_xml("item_xml", ITEM_SCHEMA, XML_OPTIONS).alias("it")))
     return dealt.select(*keep, "item_pos", "item_xml", F.inline(parsed))
 
