@@ -142,3 +142,15 @@ def test_declared_charsets_decode_like_python(spark):
 
 def escape_xml(v):
     return v.replace("&", "&amp;").replace("<", "&lt;")
+
+
+def test_index_operators_take_file_items(spark, docs, tmp_path):
+    for fid, year, month, content in DOCS:
+        if fid in (1, 4):
+            folder = tmp_path / str(fid)
+            folder.mkdir()
+            (folder / f"xbrlrss-{year}-{month:02d}.xml").write_bytes(content)
+    from_files = ix.distinct_filings(ix.filing_index(feeds.read_feed_files(spark, str(tmp_path))))
+    stored = ix.distinct_filings(ix.filing_index(feeds.feed_items(docs.where("feed_id in (1, 4)"))))
+    cols = ["link", "cik", "filingdate", "n_listings"]
+    assert sorted(map(tuple, from_files.select(*cols).collect())) == sorted(map(tuple, stored.select(*cols).collect()))
