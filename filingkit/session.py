@@ -8,10 +8,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Binary stages (archives, feed documents) hand Arrow batches to Python.  The
-# default of 10,000 rows per batch would put thousands of archives in one
-# batch, so binary stages use small batches.
-BINARY_BATCH_ROWS = 64
+# Python stages that emit bytes (inflated members, downloads, parsed
+# elements) flush an output batch once it holds about this much, whatever
+# the input batch was; Spark bounds input batches by
+# spark.sql.execution.arrow.maxBytesPerBatch (64 MiB by default).
+OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
+OUTPUT_BATCH_ROWS = 4096
 
 
 def local_session(cores: str = "*", app: str = "filingkit", shuffle_partitions: int = 8) -> SparkSession:
@@ -25,7 +27,6 @@ def local_session(cores: str = "*", app: str = "filingkit", shuffle_partitions:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.maxRecordsPerBatch", str(BINARY_BATCH_ROWS))
         .config("spark.driver.memory", "16g")
         .getOrCreate()
     )
@@ -57,11 +58,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 
 
-def ensure_binary_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small for stages that carry whole archives."""
-    current = int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000"))
-    if current > 4 * BINARY_BATCH_ROWS:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BINARY_BATCH_ROWS))
 
 
 

@@ -230,11 +230,21 @@ def _element_lists(docs: list) -> pa.Array:
 
 
 def _instances(batches, require_xml: bool):
+    from filingkit.session import OUTPUT_BATCH_BYTES, OUTPUT_BATCH_ROWS
     for batch in batches:
         schema = _out_schema(batch, _INSTANCE_FIELDS)
         contents = batch.column("content").to_pylist()
+        start = 0
         errors, positions, names, docs, contexts = [], [], [], [], []
-        for content in contents:
+        budget = 0
+
+        def flush(end):
+            arrays = [batch.column(k).slice(start, end - start) for k in ARCHIVE_KEYS] + [
+                pa.array(errors, pa.string()), pa.array(positions, pa.int32()), pa.array(names, pa.string()),
+                _element_lists(docs), pa.array(contexts, type=pa.list_(_CONTEXT_PA))]
+            return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+        for idx, content in enumerate(contents):
             error = pos = name = doc = None
             try:
                 zf, infos = _open_zip(content)
@@ -261,17 +271,30 @@ def _instances(batches, require_xml: bool):
             names.append(name)
             docs.append(doc)
             contexts.append(doc.contexts if doc is not None else None)
-        arrays = [batch.column(k) for k in ARCHIVE_KEYS] + [
-            pa.array(errors, pa.string()), pa.array(positions, pa.int32()), pa.array(names, pa.string()),
-            _element_lists(docs), pa.array(contexts, type=pa.list_(_CONTEXT_PA))]
-        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+            budget += info.file_size if doc is not None else 0
+            if budget >= OUTPUT_BATCH_BYTES or len(docs) >= OUTPUT_BATCH_ROWS:
+                yield flush(idx + 1)
+                start = idx + 1
+                errors, positions, names, docs, contexts = [], [], [], [], []
+                budget = 0
+        if docs:
+            yield flush(len(contents))
 
 
 def _members(batches, with_content: bool):
+    from filingkit.session import OUTPUT_BATCH_BYTES, OUTPUT_BATCH_ROWS
     for batch in batches:
         schema = _out_schema(batch, _MEMBERS_FIELDS)
+        start, budget = 0, 0
         errors, members = [], []
-        for content in batch.column("content").to_pylist():
+
+        def flush(end):
+            arrays = [batch.column(k).slice(start, end - start) for k in ARCHIVE_KEYS] + [
+                pa.array(errors, type=pa.string()), pa.array(members, type=schema.field("members").type)]
+            return pa.RecordBatch.from_arrays(arrays, schema=schema)
+
+        contents = batch.column("content").to_pylist()
+        for idx, content in enumerate(contents):
             try:
                 zf, infos = _open_zip(content)
                 if not with_content and zf.testzip() is not None:
@@ -281,14 +304,18 @@ def _members(batches, with_content: bool):
                     data = zf.read(info) if with_content else None
                     rows.append({"member_pos": i, "member_name": info.filename,
                                  "size": len(data) if data is not None else info.file_size, "content": data})
+                    budget += len(data) if data is not None else 0
                 errors.append(None)
                 members.append(rows)
             except Exception:
                 errors.append(NOT_A_ZIP)
                 members.append(None)
-        arrays = [batch.column(k) for k in ARCHIVE_KEYS] + [
-            pa.array(errors, type=pa.string()), pa.array(members, type=schema.field("members").type)]
-        yield pa.RecordBatch.from_arrays(arrays, schema=schema)
+            if budget >= OUTPUT_BATCH_BYTES or len(members) >= OUTPUT_BATCH_ROWS:
+                yield flush(idx + 1)
+                start, budget = idx + 1, 0
+                errors, members = [], []
+        if members:
+            yield flush(len(contents))
 
 
 _ELEMENT_PA = pa.struct([("pos", pa.int32()), ("name", pa.string()), ("text", pa.string()),
@@ -308,9 +335,8 @@ def _out_schema(batch: pa.RecordBatch, fields) -> pa.Schema:
 
 
 def _archive_input(archives: DataFrame) -> DataFrame:
-    from filingkit.session import ensure_binary_batches, ship_package, spread
+    from filingkit.session import ship_package, spread
     ship_package(archives.sparkSession)
-    ensure_binary_batches(archives.sparkSession)
     selected = archives.select(*ARCHIVE_KEYS, "content")
     return selected if archives.isStreaming else spread(selected)
 

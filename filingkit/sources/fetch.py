@@ -44,27 +44,34 @@ def fetch_one(url, attempts: int, timeout_s: float, opener, pause_s: float = 0.0
 def fetch_urls(df: DataFrame, url_col: str, attempts: int = 3, timeout_s: float = 10.0, opener=None,
                partitions: int | None = None, pause_s: float = 0.0) -> DataFrame:
     """``df`` plus ``content`` (binary), ``n_attempts`` and ``error``."""
-    from filingkit.session import ensure_binary_batches, ship_package
+    from filingkit.session import ship_package
     spark = df.sparkSession
     ship_package(spark)
-    ensure_binary_batches(spark)
     opener = opener or default_opener
     fields = df.schema.fields
     out_schema = T.StructType([*fields, T.StructField("content", T.BinaryType()),
                                T.StructField("n_attempts", T.IntegerType()), T.StructField("error", T.StringType())])
 
     def run(batches):
+        from filingkit.session import OUTPUT_BATCH_BYTES, OUTPUT_BATCH_ROWS
+        names = [f.name for f in out_schema.fields]
         for batch in batches:
+            urls = batch.column(url_col).to_pylist()
+            start, budget = 0, 0
             contents, tries, errors = [], [], []
-            for url in batch.column(url_col).to_pylist():
+            for idx, url in enumerate(urls):
                 c, n, e = fetch_one(url, attempts, timeout_s, opener, pause_s)
                 contents.append(c)
                 tries.append(n)
                 errors.append(e)
-            yield pa.RecordBatch.from_arrays(
-                list(batch.columns) + [pa.array(contents, pa.binary()), pa.array(tries, pa.int32()),
-                                       pa.array(errors, pa.string())],
-                names=[f.name for f in out_schema.fields])
+                budget += len(c) if c is not None else 0
+                if budget >= OUTPUT_BATCH_BYTES or len(contents) >= OUTPUT_BATCH_ROWS or idx == len(urls) - 1:
+                    part = batch.slice(start, idx + 1 - start)
+                    yield pa.RecordBatch.from_arrays(
+                        list(part.columns) + [pa.array(contents, pa.binary()), pa.array(tries, pa.int32()),
+                                              pa.array(errors, pa.string())], names=names)
+                    start, budget = idx + 1, 0
+                    contents, tries, errors = [], [], []
 
     source = df.repartition(partitions) if partitions else df
     return source.mapInArrow(run, out_schema)

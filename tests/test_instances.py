@@ -173,3 +173,23 @@ def test_corrupt_member_data_is_unreadable_everywhere(spark):
     assert [(r.member_name, r.error) for r in mb.select_instance(df).collect()] == [(None, "not a zip")]
     assert [r.error for r in ar.unpack_archives(df).collect()] == ["not a zip"]
     assert [r.error for r in fx.extract_custom_facts(df).collect()] == ["not a zip"]
+
+
+def test_output_batches_are_bounded_and_aligned(monkeypatch):
+    import pyarrow as pa
+
+    import filingkit.session as session
+    monkeypatch.setattr(session, "OUTPUT_BATCH_ROWS", 2)
+    ids = [f"{i}-f.zip" for i in range(5)]
+    contents = [make_zip([("a.xml", INSTANCE)]) if i != 3 else b"not a zip" for i in range(5)]
+    ts = pa.array([dt.datetime(2020, 1, 1)] * 5, pa.timestamp("us", tz="UTC"))
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(ids), ts, pa.array([2018] * 5, pa.int32()), pa.array([1] * 5, pa.int32()),
+         pa.array(["x"] * 5), pa.array(contents, pa.binary())],
+        names=["filing_id", "stored_at", "year", "month", "cik", "content"])
+    out = list(ar._instances(iter([batch]), False))
+    assert [b.num_rows for b in out] == [2, 2, 1]
+    rows = [r for b in out for r in b.to_pylist()]
+    assert [r["filing_id"] for r in rows] == ids
+    assert [r["error"] for r in rows] == [None, None, None, "not a zip", None]
+    assert all(len(r["elements"]) == 24 for r in rows if r["error"] is None)
