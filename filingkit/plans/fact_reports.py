@@ -95,10 +95,18 @@ def fact_errors_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts, filings, companies and numeric facts per custom tag.
+
+    Two levels: per (tag, filing) first, which collapses a filing's facts
+    map-side (a filing's company is a function of its id), then per tag with
+    a single distinct count, instead of expanding every fact row for three
+    distinct counts."""
     f = good_facts(spark, data_dir)
-    return f.groupBy("xbrl").agg(
-        F.count(F.lit(1)).alias("n_facts"), F.countDistinct("filing_id").alias("n_filings"),
-        F.countDistinct("fcik").alias("n_companies"), F.count("value_num").alias("n_numeric"))
+    per_filing = f.groupBy("xbrl", "filing_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count("value_num").alias("n_num"), F.first("fcik").alias("fcik"))
+    return per_filing.groupBy("xbrl").agg(
+        F.sum("n").cast("bigint").alias("n_facts"), F.count(F.lit(1)).alias("n_filings"),
+        F.countDistinct("fcik").alias("n_companies"), F.sum("n_num").cast("bigint").alias("n_numeric"))
 
 
 def top_custom_tags_by_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
