@@ -3,7 +3,7 @@ which name the mirror stores it, and which archives are still missing."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filingkit.functions.columns import drop_extension, last_path_segment
@@ -13,21 +13,29 @@ LEGACY = "legacy"
 PLAN_KEY = ["year", "month", "filing_id"]
 
 
-def plan_archives(items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Route every item with a CIK: with an enclosure, its first URL, stored
-    as ``{cik}-{URL file name}``; without, the index link, stored as
-    ``{cik}-{link file name without extension}-xbrl.zip``.  The CIK is used as
-    listed.  One row per item occurrence."""
+def archive_route() -> tuple[Column, Column, Column]:
+    """(route, source_url, filing_id) of a feed item, as column expressions.
+
+    With an enclosure: its first URL, stored as ``{cik}-{URL file name}``;
+    without: the index link, stored as ``{cik}-{link file name without
+    extension}-xbrl.zip``.  The CIK is used as listed; a NULL CIK gives a NULL
+    filing_id."""
     has_enclosure = F.size("enclosures") > 0
     first = F.get(F.col("enclosures"), 0)
     source = F.when(has_enclosure, first).otherwise(F.col("link"))
     name = F.when(has_enclosure, last_path_segment(first)) \
         .otherwise(F.concat(drop_extension(last_path_segment(F.col("link"))), F.lit("-xbrl.zip")))
+    route = F.when(has_enclosure, F.lit(ENCLOSURE)).otherwise(F.lit(LEGACY))
+    return route, source, F.concat(F.col("cik"), F.lit("-"), name)
+
+
+def plan_archives(items: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Route every item with a CIK (see ``archive_route``).  One row per item
+    occurrence."""
+    route, source, filing_id = archive_route()
     return items.where(F.col("cik").isNotNull()).select(
         "feed_id", "year", "month", "cik",
-        F.when(has_enclosure, F.lit(ENCLOSURE)).otherwise(F.lit(LEGACY)).alias("route"),
-        source.alias("source_url"),
-        F.concat(F.col("cik"), F.lit("-"), name).alias("filing_id"),
+        route.alias("route"), source.alias("source_url"), filing_id.alias("filing_id"),
         *extra,
     )
 

@@ -100,10 +100,10 @@ def facts_for_index(feed_docs: DataFrame, archives: DataFrame, from_year: int |
     months = calendar(spark, from_year, to_year).select("year", "month")
     docs = feed_docs.join(F.broadcast(months), ["year", "month"], "left_semi")
     items = feeds.feed_items(docs, ["feed_id", "year", "month"])
-    index = ix.filing_index(items, ("feed_id", "item_pos", "guid", "enclosures"))
-    routed = pl.plan_archives(index, ("item_pos",))
-    keyed = index.join(routed.select("feed_id", "item_pos", "filing_id"), ["feed_id", "item_pos"], "left")
-    keyed.select(*ix.INDEX_COLUMNS, "feed_id", "filing_id").write.mode("errorifexists").parquet(f"{out_dir}/index")
+    _route, _source, filing_id = pl.archive_route()
+    keyed = items.withColumn("filing_id", filing_id)
+    index = ix.filing_index(keyed, ("feed_id", "filing_id"))
+    index.write.mode("errorifexists").parquet(f"{out_dir}/index")
     indexed = spark.read.parquet(f"{out_dir}/index")
     wanted = indexed.select("filing_id").where(F.col("filing_id").isNotNull()).distinct()
     held = archives.join(wanted, "filing_id", "left_semi")
