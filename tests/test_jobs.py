@@ -279,3 +279,20 @@ def test_stream_pending_keys_restart_match_batch(spark, tmp_path):
     want = pl.planned_keys(pl.plan_archives(feeds.feed_items(_docs_df(spark, {1, 2, 3, 4, 4, 5}))))
     got = streams.read_planned_keys(spark, root)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_facts_for_index_job(spark, tmp_path):
+    from builders import make_zip
+    from filingkit.plans import jobs
+    from test_instances import INSTANCE
+    docs = _docs_df(spark, {1, 2, 3, 4, 5})
+    archives = _archives_df(spark, [("0000000042-a1-xbrl.zip", 0, make_zip([("a.xml", INSTANCE)]))])
+    out = jobs.facts_for_index(docs, archives, 2018, None, str(tmp_path / "run"))
+    rows = out.collect()
+    held = [r for r in rows if r.filing_id == "0000000042-a1-xbrl.zip"]
+    assert len(held) == 4 * 3  # four facts, item listed three times
+    missing = sorted((r.filing_id, r.error) for r in rows if r.error == "not mirrored")
+    assert missing == [("0000000043-b2-index-xbrl.zip", "not mirrored"), ("44-x-xbrl.zip", "not mirrored")]
+    assert {r.cik for r in held} == {"0000000042"}
+    none = jobs.facts_for_index(docs, archives, 2019, 2019, str(tmp_path / "empty"))
+    assert none.count() == 0
