@@ -150,3 +150,43 @@ def test_company_document_lookup(spark, odd):
                 expected[(r["request_id"], rank)] = (f.link, parse_page(pages[f.link]["html"])["title"])
     got = {(r.request_id, r.rank): (r.link, r.title) for r in lr.company_document_lookup(spark, odd).collect()}
     assert got == expected
+
+
+def test_catalog_upsert_matches_brute_force(spark, odd):
+    import datetime as dt
+
+    from filingkit.plans import jobs
+    from filingkit.sources import feeds
+
+    def instant(pub):
+        if pub is None:
+            return None
+        try:
+            body = pub.split(",", 1)[1].strip() if "," in pub else pub.strip()
+            stamp, zone = body.rsplit(" ", 1)
+            offsets = {"EST": -5, "EDT": -4, "UTC": 0, "GMT": 0}
+            t = dt.datetime.strptime(stamp, "%d %b %Y %H:%M:%S")
+            return t - dt.timedelta(hours=offsets[zone])
+        except (ValueError, KeyError):
+            return None
+
+    def date(s):
+        try:
+            return dt.datetime.strptime(s, "%m/%d/%Y").date() if s and len(s) == 10 else None
+        except ValueError:
+            return None
+
+    items = feeds.read_feed_items(tables.feed_docs(spark, odd)).collect()
+    best = {}
+    for it in items:
+        key = (it.companyname, date(it.filingdate))
+        if key[0] is None or key[1] is None:
+            continue
+        rank = (instant(it.pub_date) is not None, instant(it.pub_date) or dt.datetime.min, it.link or "")
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, it.link)
+    expected = {k: v[1] for k, v in best.items()}
+    for r in _rows(odd, tables.CATALOG_SNAPSHOT):
+        expected.setdefault((r["company"], r["published"]), r["rss_link"])
+    got = {(r.company, r.published): r.rss_link for r in jobs.catalog_upsert(spark, odd).collect()}
+    assert got == expected
