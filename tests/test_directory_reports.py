@@ -190,3 +190,41 @@ def test_catalog_upsert_matches_brute_force(spark, odd):
         expected.setdefault((r["company"], r["published"]), r["rss_link"])
     got = {(r.company, r.published): r.rss_link for r in jobs.catalog_upsert(spark, odd).collect()}
     assert got == expected
+
+
+def test_entity_groups_match_union_find(spark, odd):
+    from filingkit.sources import feeds
+    regs = _rows(odd, tables.REGISTRANTS)
+    names = collections.defaultdict(set)
+    for r in regs:
+        for n in [r["conformed_name"], *(r["former_names"] or [])]:
+            if n is not None and _key(n):
+                names[r["cik"]].add(_key(n))
+    known = {r["cik"] for r in regs}
+    for it in feeds.read_feed_items(tables.feed_docs(spark, odd)).collect():
+        c = _norm(it.cik)
+        if c in known and it.companyname is not None and _key(it.companyname):
+            names[c].add(_key(it.companyname))
+    parent = {c: c for c in known}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    owner = {}
+    for c, keys in names.items():
+        for k in keys:
+            if k in owner:
+                a, b = find(c), find(owner[k])
+                if a != b:
+                    parent[max(a, b)] = min(a, b)
+            else:
+                owner[k] = c
+    groups = collections.defaultdict(list)
+    for c in known:
+        groups[find(c)].append(c)
+    expected = {c: (min(g), len(g)) for g in groups.values() for c in g}
+    got = {r.cik: (r.group_id, r.n_members) for r in lr.company_entity_groups(spark, odd).collect()}
+    assert got == expected
