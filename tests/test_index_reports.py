@@ -92,3 +92,36 @@ def test_approximate_reports_within_bounds(spark, odd, filings):
         for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_duplicates_and_legacy_members(spark, odd):
+    import pyarrow.parquet as pq
+
+    from filingkit.plans import mirror_reports as mr
+    from filingkit.sources import tables
+    fetched = {r["feed_id"]: r["fetched_at"] for r in pq.read_table(
+        tables.table_path(odd, tables.FEED_DOCS), columns=["feed_id", "fetched_at"]).to_pylist()}
+    items = ir.read_feed_items(spark, odd).collect()
+    by_link = collections.defaultdict(list)
+    for it in items:
+        if it.link is not None:
+            by_link[it.link].append(it)
+    expected = {}
+    for link, its in by_link.items():
+        if len(its) >= 2:
+            times = [fetched[i.feed_id] for i in its]
+            expected[link] = (len(its), len({i.feed_id for i in its}), len({(i.year, i.month) for i in its}),
+                              min(times).replace(tzinfo=None), max(times).replace(tzinfo=None))
+    got = {r.link: (r.n_listings, r.n_documents, r.n_months, r.first_fetched.replace(tzinfo=None),
+                    r.last_fetched.replace(tzinfo=None)) for r in ir.duplicate_feed_items(spark, odd).collect()}
+    assert got == expected
+    want = set()
+    for it in items:
+        if it.cik is None or it.enclosures:
+            continue
+        fid = f"{it.cik}-{it.link.rsplit('/', 1)[-1].rsplit('.', 1)[0]}-xbrl.zip"
+        for pos, url in enumerate(it.files, 1):
+            if url.endswith(".xml") or url.endswith(".xsd"):
+                want.add((fid, pos, url.rsplit("/", 1)[-1], url))
+    got = {(r.filing_id, r.member_pos, r.member_name, r.url) for r in mr.legacy_members(spark, odd).collect()}
+    assert got == want
