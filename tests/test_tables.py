@@ -244,3 +244,90 @@ def test_mirror_folder_round_trip(spark, data_root, tmp_path):
     open(os.path.join(root, "2015", "readme.txt"), "w").write("made up for the test")
     back = {(r.year, r.month, r.filing_id): r.content for r in mirror_files.read_mirror_files(spark, root).collect()}
     assert back == {(r.year, r.month, r.filing_id): r.content for r in chosen.collect()}
+
+
+def test_archive_reports_match_brute_force(spark, data_root, odd_instances):
+    import collections
+
+    from filingkit.plans import fact_reports as fr
+    data_dir = os.path.join(data_root, "odd")
+    rows = pq.read_table(tables.table_path(data_dir, tables.FILING_ARCHIVES),
+                         columns=["filing_id", "cik", "year", "month", "stored_at"]).to_pylist()
+    latest = {}
+    for r in rows:
+        if r["filing_id"] not in latest or r["stored_at"] > latest[r["filing_id"]]["stored_at"]:
+            latest[r["filing_id"]] = r
+    # rejected filings and filings without facts
+    rejected = {fid: doc for fid, (_m, doc) in odd_instances.items() if isinstance(doc, str)}
+    got = {r.filing_id: (r.reason, r.cik, r.year, r.month) for r in fr.rejected_filings(spark, data_dir).collect()}
+    assert got == {fid: (why, latest[fid]["cik"], latest[fid]["year"], latest[fid]["month"]) for fid, why in rejected.items()}
+    facts = brute_facts(tables.table_path(data_dir, tables.FILING_ARCHIVES))
+    with_facts = {f[0] for f in facts}
+    no_facts = {fid for fid, (_m, doc) in odd_instances.items() if not isinstance(doc, str) and fid not in with_facts}
+    assert {r.filing_id for r in fr.filings_without_facts(spark, data_dir).collect()} == no_facts
+    # member inventory and selection audit
+    kinds = collections.defaultdict(lambda: [0, set(), 0])
+
+    def kind(n):
+        for suffix, k in (("xsd", "schema"), ("_cal.xml", "calculation"), ("_def.xml", "definition"),
+                          ("_lab.xml", "label"), ("_pre.xml", "presentation"), (".xml", "instance")):
+            if n.endswith(suffix):
+                return k
+        return "inline" if n.endswith((".htm", ".html")) else "other"
+
+    audit = {}
+    for fid, (members, _doc) in odd_instances.items():
+        if not members:
+            continue
+        for n, size in members:
+            k = kinds[kind(n)]
+            k[0] += 1
+            k[1].add(fid)
+            k[2] += size
+        picks = [n for n, _ in members if not n.endswith(EXCLUDED)]
+        if picks and not picks[0].endswith(".xml"):
+            audit[fid] = (picks[0], next((n for n in picks if n.endswith(".xml")), None))
+    got = {r.kind: (r.n_members, r.n_archives, r.total_size) for r in fr.archive_member_inventory(spark, data_dir).collect()}
+    assert got == {k: (v[0], len(v[1]), v[2]) for k, v in kinds.items()}
+    got = {r.filing_id: (r.selected_member, r.xml_member) for r in fr.instance_selection_audit(spark, data_dir).collect()}
+    assert got == audit
+    # value statistics and error counts
+    stats = collections.defaultdict(list)
+    errors = collections.Counter()
+    for f in facts:
+        if f[8] is None:
+            stats[f[2]].append(f)
+        key = (latest[f[0]]["year"], latest[f[0]]["month"], f[8])
+        if f[8] is not None:
+            errors[key] += 1
+    got = {r.xbrl: (r.n_facts, r.n_numeric, r.n_text, r.n_empty) for r in fr.fact_value_stats_by_tag(spark, data_dir).collect()}
+    assert got == {k: (len(v), sum(f[6] is not None for f in v), sum(f[7] is not None for f in v),
+                       sum(f[5] == "" for f in v)) for k, v in stats.items()}
+    got = {(r.year, r.month, r.error): r.n_rows for r in fr.fact_errors_by_kind(spark, data_dir).collect()}
+    assert got == dict(errors)
+
+
+def test_cover_based_reports(spark, data_root):
+    from filingkit.plans import fact_reports as fr
+    data_dir = os.path.join(data_root, "odd")
+    covers = fr.cover_pages(spark, data_dir).collect()
+
+    def cik(fid):
+        head = fid.split("-", 1)[0]
+        return head.zfill(10) if head.isdigit() and len(head) <= 10 else head
+
+    best = {}
+    for c in covers:
+        key = cik(c.filing_id)
+        rank = (c.period_end is not None, c.period_end or "", c.filing_id)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, c.filing_id)
+    got = {r.cik: r.filing_id for r in fr.latest_cover_page(spark, data_dir).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
+    tick = {}
+    for c in covers:
+        sym = c.symbol.strip().upper() if c.symbol is not None else ""
+        if sym:
+            tick.setdefault((sym, cik(c.filing_id)), []).append(c.period_end)
+    got = {(r.symbol, r.cik): r.n_filings for r in fr.ticker_to_cik(spark, data_dir).collect()}
+    assert got == {k: len(v) for k, v in tick.items()}
