@@ -125,3 +125,54 @@ def test_duplicates_and_legacy_members(spark, odd):
                 want.add((fid, pos, url.rsplit("/", 1)[-1], url))
     got = {(r.filing_id, r.member_pos, r.member_name, r.url) for r in mr.legacy_members(spark, odd).collect()}
     assert got == want
+
+
+def test_orphans_mismatches_and_listing(spark, odd):
+    import pyarrow.parquet as pq
+    import unicodedata
+
+    from filingkit.plans import fact_reports as fr
+    from filingkit.plans import mirror_reports as mr
+    from filingkit.sources import tables
+    plan = mr.plan_archives(spark, odd).collect()
+    planned_here = {(p.year, p.month, p.filing_id) for p in plan}
+    planned_ids = {p.filing_id for p in plan}
+    arch = pq.read_table(tables.table_path(odd, tables.FILING_ARCHIVES),
+                         columns=["filing_id", "cik", "year", "month", "stored_at"]).to_pylist()
+    latest = {}
+    for a in arch:
+        k = (a["year"], a["month"], a["filing_id"])
+        if k not in latest or a["stored_at"] > latest[k]["stored_at"]:
+            latest[k] = a
+    want = {k: (v["cik"], k[2] in planned_ids) for k, v in latest.items() if k not in planned_here}
+    got = {(r.year, r.month, r.filing_id): (r.cik, r.planned_elsewhere) for r in mr.orphan_archives(spark, odd).collect()}
+    assert got == want
+
+    def key(s):
+        return None if s is None else " ".join(unicodedata.normalize("NFC", unicodedata.normalize("NFC", s).casefold()).split())
+
+    covers = {c.filing_id: c for c in fr.cover_pages(spark, odd).collect()}
+    items = ir.read_feed_items(spark, odd).collect()
+    listed = set()
+    for it in items:
+        if it.cik is None:
+            continue
+        if it.enclosures:
+            fid = f"{it.cik}-{it.enclosures[0].rsplit('/', 1)[-1]}"
+        else:
+            fid = f"{it.cik}-{it.link.rsplit('/', 1)[-1].rsplit('.', 1)[0]}-xbrl.zip"
+        listed.add((fid, it.formtype, it.companyname))
+    want = set()
+    for fid, form, name in listed:
+        c = covers.get(fid)
+        if c is None:
+            continue
+        if form is None or c.doc_type is None or form.strip() != c.doc_type.strip():
+            want.add((fid, "form", form, c.doc_type))
+        if name is None or c.company_name is None or key(name) != key(c.company_name):
+            want.add((fid, "name", name, c.company_name))
+    got = {(r.filing_id, r.field, r.index_value, r.header_value) for r in fr.header_index_mismatch(spark, odd).collect()}
+    assert got == want
+    titles = {r.feed_id: r.channel_title for r in ir.feed_listing(spark, odd).collect()}
+    assert len(titles) == len({it.feed_id for it in items})
+    assert all(t is not None and t.startswith("Filings") for t in titles.values())
