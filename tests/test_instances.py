@@ -193,3 +193,22 @@ def test_output_batches_are_bounded_and_aligned(monkeypatch):
     assert [r["filing_id"] for r in rows] == ids
     assert [r["error"] for r in rows] == [None, None, None, "not a zip", None]
     assert all(len(r["elements"]) == 24 for r in rows if r["error"] is None)
+
+
+def test_scan_details():
+    doc = b"""<?xml version="1.0"?>
+<?some-processing instruction?>
+<x:xbrl xmlns:x="urn:x" xmlns:co="urn:co" xmlns:xsi="urn:xsi" xmlns:xbrldi="urn:d">
+  <!-- a comment between elements -->
+  <x:Context id="S"><x:entity><x:segment><xbrldi:explicitMember dimension="co:Axis">co:Member</xbrldi:explicitMember></x:segment></x:entity>
+    <x:period><x:startDate> 2019-01-01 </x:startDate><x:endDate>2019-06-30</x:endDate></x:period></x:Context>
+  <co:Text CONTEXTREF="S" Decimals="INF"><![CDATA[<b>bold</b> & more]]> and &lt;tail&gt;</co:Text>
+  <co:Nil contextRef="S" xsi:nil="true"/>
+</x:xbrl>"""
+    elements, contexts = ar.scan_xml(doc)
+    by = {e["name"]: e for e in elements}
+    assert by["co:text"]["context_ref"] == "S" and by["co:text"]["decimals"] == "INF"
+    assert by["co:text"]["text"] == "<b>bold</b> & more and <tail>"
+    assert by["co:nil"]["text"] == ""
+    assert by["xbrldi:explicitmember"]["in_context"] == "S"
+    assert contexts == [{"id": "S", "pos": 2, "start_date": "2019-01-01", "end_date": "2019-06-30", "instant": None}]
