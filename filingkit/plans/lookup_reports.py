@@ -31,11 +31,14 @@ def parse_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_document_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CIK request's newest filings (up to 100 by default) with their
+    stored primary page parsed.  Every needed page is parsed once, however
+    many requests return its filing."""
     hits = lk.lookup_filings(tables.lookup_requests(spark, data_dir), filings(spark, data_dir), 100)
-    pages = latest_ok_pages(tables.primary_docs(spark, data_dir))
-    joined = hits.join(pages, hits["link"] == pages["doc_url"], "inner")
-    return joined.select("request_id", "rank", "link", html_pages.parsed_page(F.col("html")).alias("p")) \
-        .select("request_id", "rank", "link", "p.root_tag", "p.title", "p.text")
+    needed = hits.select(F.col("link").alias("doc_url")).distinct()
+    pages = latest_ok_pages(tables.primary_docs(spark, data_dir)).join(needed, "doc_url", "left_semi")
+    parsed = pages.select(F.col("doc_url").alias("link"), html_pages.parsed_page(F.col("html")).alias("p"))
+    return hits.join(parsed, "link").select("request_id", "rank", "link", "p.root_tag", "p.title", "p.text")
 
 
 def company_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
