@@ -59,3 +59,9 @@ def utc_wall_clock(ts: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of an instant, whatever the session time zone."""
     return F.to_date(utc_wall_clock(ts))
+
+
+def month_end(year: Column, month: Column) -> Column:
+    """Last day of a (year, month); NULL when the month is out of range."""
+    ok = month.between(1, 12) & year.between(1, 9999)
+    return F.when(ok, F.last_day(F.make_date(year, month, F.lit(1))))

@@ -138,7 +138,8 @@ def fact_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     order = F.struct("year", "month", "filing_id", (-F.col("pos")).alias("npos"))
     points = f.groupBy(F.col("fcik").alias("cik"), "xbrl", "context_end").agg(
         F.max_by(F.struct("value_num", "filing_id"), order).alias("p"))
-    w = Window.partitionBy("cik", "xbrl").orderBy(F.to_date("context_end").asc_nulls_first(), F.col("context_end"))
+    as_date = F.call_function("try_to_date", F.col("context_end"))
+    w = Window.partitionBy("cik", "xbrl").orderBy(as_date.asc_nulls_first(), F.col("context_end"))
     out = points.select("cik", "xbrl", "context_end", F.col("p.value_num").alias("value_num"),
                         F.col("p.filing_id").alias("filing_id"))
     return out.withColumn("prev_context_end", F.lag("context_end").over(w)) \

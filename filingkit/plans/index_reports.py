@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingkit.functions.columns import normalize_cik, strip_blanks, utc_date
+from filingkit.functions.columns import month_end, normalize_cik, strip_blanks, utc_date
 from filingkit.operators import index as ix
 from filingkit.sources import feeds, tables
 
@@ -258,7 +258,7 @@ def feed_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     end they were first and last fetched.  Reads only keys and timestamps;
     the document bytes are never scanned."""
     d = tables.feed_docs(spark, data_dir).select("year", "month", "fetched_at")
-    lag = F.datediff(utc_date(F.col("fetched_at")), F.last_day(F.make_date("year", "month", F.lit(1)))).cast("int")
+    lag = F.datediff(utc_date(F.col("fetched_at")), month_end(F.col("year"), F.col("month"))).cast("int")
     return d.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("n_documents"), F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"), F.min(lag).alias("first_lag_days"),

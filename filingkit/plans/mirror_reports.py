@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingkit.functions.columns import utc_date
+from filingkit.functions.columns import month_end, utc_date
 from filingkit.operators import plan as pl
 from filingkit.operators.latest import latest_by
 from filingkit.sources import feeds, mirror_files, tables
@@ -103,7 +103,7 @@ def archive_store_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     end they were stored, with the rows back-filled more than a year late.
     Reads keys and timestamps only, never archive bytes."""
     a = tables.filing_archives(spark, data_dir).select("year", "month", "stored_at")
-    lag = F.datediff(utc_date(F.col("stored_at")), F.last_day(F.make_date("year", "month", F.lit(1)))).cast("int")
+    lag = F.datediff(utc_date(F.col("stored_at")), month_end(F.col("year"), F.col("month"))).cast("int")
     return a.groupBy("year", "month").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(lag).alias("min_lag_days"), F.max(lag).alias("max_lag_days"),
         F.count(F.when(lag > 365, 1)).alias("n_backfilled"))

@@ -110,3 +110,23 @@ def test_heavy_hitters(spark, odd, facts):
     got = {r.xbrl: r.n_facts_est for r in fr.approx_top_tags(spark, odd).collect()}
     assert {t for t, c in counts.items() if c >= 0.01 * n} <= set(got)
     assert all(counts[t] >= 0.009 * n and abs(counts[t] - c) <= 0.001 * n for t, c in got.items())
+
+
+def test_period_changes_tolerate_odd_period_text(spark, tmp_path):
+    import datetime as dt
+
+    from builders import make_zip
+    from filingkit.plans import fact_reports
+    # a made-up instance whose contexts carry unusual period text
+    doc = (b'<x xmlns:c="urn:c"><context id="A"><period><instant>2019-12-31</instant></period></context>'
+           b'<context id="B"><period><instant>not a date</instant></period></context>'
+           b'<context id="C"><period><instant>2018-13-45</instant></period></context>'
+           b'<c:V contextRef="A">1</c:V><c:V contextRef="B">2</c:V><c:V contextRef="C">3</c:V></x>')
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    spark.createDataFrame([("0000000001-a.zip", "0000000001", 2020, 1, dt.datetime(2020, 1, 1), "u", make_zip([("a.xml", doc)]))],
+                          "filing_id string, cik string, year int, month int, stored_at timestamp, source_url string, content binary") \
+        .write.parquet(str(folder / "filing_archives.parquet"))
+    rows = fact_reports.fact_period_changes(spark, str(folder)).orderBy("value_num").collect()
+    assert [(r.context_end, r.value_num) for r in rows] == [("2019-12-31", 1.0), ("not a date", 2.0), ("2018-13-45", 3.0)]
+    assert rows[0].prev_context_end in ("not a date", "2018-13-45")
