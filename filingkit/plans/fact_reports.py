@@ -27,43 +27,53 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_facts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every row of the custom-fact extraction over the stored mirror, error rows included."""
     return fx.extract_custom_facts(_archives(spark, data_dir), extra)
 
 
 def good_facts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Facts without error, with the filer (``fcik``) taken from the filing id."""
     f = all_facts(spark, data_dir, extra).where(F.col("error").isNull())
     return f.withColumn("fcik", cik_of_filing_id(F.col("filing_id")))
 
 
 def extract_custom_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mirrored filing's custom facts with cover fields, period and typed value."""
     return all_facts(spark, data_dir)
 
 
 def unpack_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of every filing's latest archive with their bytes."""
     return ar.unpack_archives(_archives(spark, data_dir))
 
 
 def select_instance(spark: SparkSession, data_dir: str, require_xml: bool = False) -> DataFrame:
+    """Each filing's instance member (first candidate, or first .xml with ``require_xml``)."""
     return mb.select_instance(_archives(spark, data_dir), require_xml)
 
 
 def instance_selection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives whose first candidate is not an .xml member, with the .xml choice."""
     return mb.instance_selection_audit(_archives(spark, data_dir))
 
 
 def archive_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members, archives and uncompressed bytes per member kind."""
     return mb.archive_member_inventory(_archives(spark, data_dir))
 
 
 def scan_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of every well-formed instance in document order."""
     return fx.scan_elements(_archives(spark, data_dir))
 
 
 def cover_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cover-page fields of every filing with a well-formed instance."""
     return fx.cover_pages(_archives(spark, data_dir))
 
 
 def filing_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every context of every instance with its period and end dates."""
     return fx.filing_contexts(_archives(spark, data_dir))
 
 
@@ -75,6 +85,7 @@ def rejected_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filings_without_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings with a readable cover page but no custom facts, with their element count."""
     rec = fx.cover_records(_archives(spark, data_dir))
     return rec.where(F.col("error").isNull() & (F.col("n_custom_facts") == 0)).select(
         "filing_id", "doc_type", "company_name", F.col("n_elements").cast("bigint").alias("n_elements"))
@@ -89,6 +100,7 @@ def fact_value_typing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_errors_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extraction error rows and filings per feed month and kind of error."""
     f = all_facts(spark, data_dir, ("year", "month")).where(F.col("error").isNotNull())
     return f.groupBy("year", "month", "error").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("filing_id").alias("n_filings"))
@@ -110,6 +122,7 @@ def custom_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_custom_tags_by_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` custom tags used by the most filings in each fiscal year."""
     f = good_facts(spark, data_dir).withColumn("fy", strip_blanks(F.col("fiscal_year"))) \
         .where(F.col("fy").isNotNull() & (F.col("fy") != ""))
     counts = f.groupBy(F.col("fy").alias("fiscal_year"), "xbrl").agg(F.countDistinct("filing_id").alias("n_filings"))
@@ -119,6 +132,7 @@ def top_custom_tags_by_year(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 
 def tag_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last fiscal year each filer used each custom tag, with its filings."""
     f = good_facts(spark, data_dir).withColumn("fy", strip_blanks(F.col("fiscal_year"))) \
         .where(F.col("fy").rlike(r"^[0-9]{4}$")).withColumn("fy", F.col("fy").cast("int"))
     return f.groupBy(F.col("fcik").alias("cik"), "xbrl").agg(
@@ -148,6 +162,7 @@ def fact_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filer, tag and period combinations reported with different numeric values."""
     f = good_facts(spark, data_dir).where(F.col("value_num").isNotNull())
     g = f.groupBy(F.col("fcik").alias("cik"), "xbrl", "period_date", "context_end").agg(
         F.countDistinct("filing_id").alias("n_filings"), F.countDistinct("value_num").alias("n_values"),
@@ -174,6 +189,7 @@ def _fold(word: str) -> str:
 
 
 def fact_value_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per custom tag: facts by kind and the range, total and mean of numeric values."""
     f = good_facts(spark, data_dir)
     return f.groupBy("xbrl").agg(
         F.count(F.lit(1)).alias("n_facts"), F.count("value_num").alias("n_numeric"),
@@ -183,6 +199,7 @@ def fact_value_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_cover_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filer's cover page with the latest period end."""
     c = cover_pages(spark, data_dir).withColumn("cik", cik_of_filing_id(F.col("filing_id")))
     best = F.max_by(F.struct("filing_id", "doc_type", "company_name", "symbol", "period_end"),
                     F.struct("period_end", "filing_id"))
@@ -191,6 +208,7 @@ def latest_cover_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_to_cik(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading symbols on cover pages per filer, with filings and the span of period ends."""
     c = cover_pages(spark, data_dir).withColumn("symbol", F.upper(strip_blanks(F.col("symbol")))) \
         .where(F.col("symbol").isNotNull() & (F.col("symbol") != "")) \
         .withColumn("cik", cik_of_filing_id(F.col("filing_id")))
@@ -200,6 +218,7 @@ def ticker_to_cik(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_tags_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Estimated distinct custom tags and exact facts per feed month of the archive."""
     f = good_facts(spark, data_dir, ("year", "month"))
     return f.groupBy("year", "month").agg(
         F.approx_count_distinct("xbrl", rsd).cast("double").alias("n_tags_est"),

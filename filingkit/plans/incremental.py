@@ -28,6 +28,7 @@ def _covered(spark: SparkSession, root: str, key: str, key_type: T.DataType) ->
 
 
 def stored_rows(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of every committed run under ``root``."""
     runs = versioned.committed_runs(spark, root)
     if not runs:
         return spark.createDataFrame([], schema)
@@ -57,6 +58,7 @@ def index_new_feeds(feed_docs: DataFrame, root: str) -> int:
 
 
 def incremental_index_schema(spark: SparkSession) -> T.StructType:
+    """Schema of the incrementally stored filing index."""
     return T.StructType([
         T.StructField("companyname", T.StringType()), T.StructField("formtype", T.StringType()),
         T.StructField("filingdate", T.DateType()), T.StructField("cik", T.StringType()),
@@ -104,6 +106,8 @@ def extract_new_filings(archives: DataFrame, root: str) -> int:
 
 
 def incremental_fact_extraction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Run the incremental fact extraction over the stored mirror (a rerun adds nothing) and return the
+    fact table."""
     root = root or new_run_dir(spark, "incremental-facts")
     archives = tables.filing_archives(spark, data_dir)
     extract_new_filings(archives, root)

@@ -19,23 +19,28 @@ DEFAULT_BASE_URL = "https://filings.example/Archives/monthly/"
 
 
 def index_of(feed_docs: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The typed filing index of the given feed documents, with extra item columns."""
     keep = ["feed_id", "year", "month", *[c for c in extra if c not in ("feed_id", "year", "month")]]
     return ix.filing_index(feeds.feed_items(feed_docs, keep), tuple(c for c in extra))
 
 
 def filing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed filing index of the stored feeds, one row per listed item."""
     return index_of(tables.feed_docs(spark, data_dir))
 
 
 def filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The de-duplicated index: one row per filing link, CIK normalized."""
     return ix.distinct_filings(filing_index(spark, data_dir))
 
 
 def read_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every well-formed item of the stored feeds as raw strings."""
     return feeds.read_feed_items(tables.feed_docs(spark, data_dir))
 
 
 def feed_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel title with each item's summary, title and publication string."""
     return feeds.feed_listing(tables.feed_docs(spark, data_dir))
 
 
@@ -55,10 +60,12 @@ def feed_quality_report(spark: SparkSession, data_dir: str, quarantine: str | No
 
 
 def distinct_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per filing link with its normalized CIK and how often it was listed."""
     return filings(spark, data_dir)
 
 
 def latest_filings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The newest ``n`` filings of every filer, ranked from 1."""
     return ix.latest_filings(filings(spark, data_dir), n)
 
 
@@ -79,6 +86,7 @@ def active_filers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amendment_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings, amendments (form ends in '/A') and their share per filing year."""
     f = filings(spark, data_dir)
     out = f.groupBy(F.year("filingdate").alias("year")).agg(
         F.count(F.lit(1)).alias("n_filings"),
@@ -106,6 +114,7 @@ def _lagged(spark: SparkSession, data_dir: str, drop_bad_cik: bool = True) -> Da
 
 
 def filing_lag_by_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from period end to filing per form type: count, least, greatest, mean, negatives."""
     f = _lagged(spark, data_dir)
     return f.groupBy("formtype").agg(
         F.count(F.lit(1)).alias("n_filings"),
@@ -126,12 +135,14 @@ def approx_filing_lag_quantiles(spark: SparkSession, data_dir: str, accuracy: in
 
 
 def filing_counts_by_month_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings and distinct filers per filing month and form type."""
     f = _filing_month(filings(spark, data_dir))
     return f.groupBy("year", "month", "formtype").agg(
         F.count(F.lit(1)).alias("n_filings"), F.countDistinct("cik").alias("n_filers"))
 
 
 def form_mix_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filer's filings per form type with its share of the filer's filings."""
     counts = filings(spark, data_dir).groupBy("cik", "formtype").agg(F.count(F.lit(1)).alias("n_filings"))
     total = F.sum("n_filings").over(Window.partitionBy("cik"))
     return counts.withColumn("share", F.col("n_filings") / total)
@@ -153,6 +164,7 @@ def top_filers(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 
 def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names each filer was listed under, with filings and first and last filing date."""
     f = filings(spark, data_dir).withColumn("companyname", strip_blanks(F.col("companyname")))
     return f.groupBy("cik", "companyname").agg(
         F.count(F.lit(1)).alias("n_filings"), F.min("filingdate").alias("first_filed"),
@@ -160,6 +172,7 @@ def company_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every registrant's filing count, first and last filing, form types and latest form."""
     f = filings(spark, data_dir)
     stats = f.groupBy("cik").agg(
         F.count(F.lit(1)).alias("n_filings"), F.min("filingdate").alias("first_filed"),
@@ -177,6 +190,7 @@ ANNUAL_FORMS = ["10-K", "10-K/A", "10-KT", "20-F", "40-F"]
 
 
 def fiscal_year_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual filings whose period end (MMdd) differs from the registrant's declared fiscal year end."""
     f = filings(spark, data_dir).where(F.col("formtype").isin(ANNUAL_FORMS) & F.col("period").isNotNull())
     obs = f.select("cik", F.date_format("period", "MMdd").alias("observed"))
     reg = tables.registrants(spark, data_dir).select("cik", F.col("fiscal_year_end").alias("declared"))
@@ -187,6 +201,7 @@ def fiscal_year_end_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_feed_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing links listed more than once, with documents, months and fetch times."""
     items = feeds.feed_items(tables.feed_docs(spark, data_dir), ["feed_id", "year", "month", "fetched_at"])
     listed = items.where(F.col("link").isNotNull())
     out = listed.groupBy("link").agg(
@@ -219,6 +234,7 @@ def calendar(spark: SparkSession, from_year: int | None, to_year: int | None, mo
 def feed_calendar(spark: SparkSession, data_dir: str, from_year: int | None = DEFAULT_FIRST_YEAR,
                   to_year: int | None = DEFAULT_LAST_YEAR, month: int | None = None,
                   base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Monthly feed URLs for a year range (2012-2019 by default), marking months with a stored document."""
     cal = calendar(spark, from_year, to_year, month, base_url)
     stored = tables.feed_docs(spark, data_dir).select("year", "month").distinct().withColumn("stored", F.lit(True))
     return cal.join(stored, ["year", "month"], "left").select(
@@ -233,6 +249,7 @@ def feed_entry_counts(spark: SparkSession, data_dir: str, from_year: int = DEFAU
 
 
 def entry_counts_over(cal: DataFrame, feed_docs: DataFrame) -> DataFrame:
+    """Items and documents per calendar month of ``cal``, zero where none."""
     per_doc = feeds.feed_quality_by_month(feed_docs)
     counts = per_doc.groupBy("year", "month").agg(
         F.sum("n_items").cast("bigint").alias("n_items"), F.count(F.lit(1)).alias("n_documents"))

@@ -45,6 +45,8 @@ def build_index(feed_docs: DataFrame, out_dir: str) -> DataFrame:
 
 
 def build_filing_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The typed filing index of every stored feed document, one row per listed item, written with its
+    CSV and per-document quality counts."""
     out_dir = out_dir or new_run_dir(spark, "filing-index")
     return build_index(tables.feed_docs(spark, data_dir), out_dir).select(*ix.INDEX_COLUMNS)
 
@@ -73,11 +75,14 @@ def extract_facts(archives: DataFrame, out_dir: str) -> DataFrame:
 
 
 def extract_custom_facts_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every mirrored filing's custom facts (error rows kept), written as Parquet, headerless CSV and a
+    rejected list; returns the fact table."""
     out_dir = out_dir or new_run_dir(spark, "facts")
     return extract_facts(tables.filing_archives(spark, data_dir), out_dir).select(*fx.FACT_COLUMNS)
 
 
 def export_facts_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Good custom facts written as headerless nine-column CSV to a new folder and read back as text."""
     path = path or new_run_dir(spark, "facts-csv")
     csv_files.write_facts_csv(fx.extract_custom_facts(tables.filing_archives(spark, data_dir)), path)
     return csv_files.read_facts_csv(spark, path)
@@ -122,6 +127,8 @@ def facts_for_index(feed_docs: DataFrame, archives: DataFrame, from_year: int |
 
 def facts_for_indexed_filings(spark: SparkSession, data_dir: str, from_year: int | None = 2018,
                               to_year: int | None = 2019, out_dir: str | None = None) -> DataFrame:
+    """Index the feeds of a year range (2018-2019 by default), then give each indexed filing's facts or
+    a 'not mirrored' row."""
     out_dir = out_dir or new_run_dir(spark, "indexed-facts")
     return facts_for_index(tables.feed_docs(spark, data_dir), tables.filing_archives(spark, data_dir),
                            from_year, to_year, out_dir)
@@ -139,6 +146,8 @@ def upsert_catalog(feed_docs: DataFrame, existing: DataFrame, root: str) -> Data
 
 
 def catalog_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The catalog after merging every listed filing into the stored catalog (one row per company and
+    filing date)."""
     root = root or new_run_dir(spark, "catalog")
     current = versioned.current_version(spark, root)
     existing = spark.read.parquet(current) if current else tables.catalog_snapshot(spark, data_dir)

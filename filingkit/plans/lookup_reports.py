@@ -15,6 +15,7 @@ from filingkit.sources import tables
 
 
 def company_filing_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CIK look-up's newest filings of a form type before a date, ownership forms excluded."""
     return lk.lookup_filings(tables.lookup_requests(spark, data_dir), filings(spark, data_dir), 10)
 
 
@@ -25,6 +26,7 @@ def latest_ok_pages(primary_docs: DataFrame) -> DataFrame:
 
 
 def parse_filing_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Root element, title and text of the latest successful fetch of every filing page."""
     pages = latest_ok_pages(tables.primary_docs(spark, data_dir))
     return pages.select("doc_url", "fetched_at", html_pages.parsed_page(F.col("html")).alias("p")) \
         .select("doc_url", "fetched_at", "p.root_tag", "p.title", "p.text")
@@ -42,6 +44,7 @@ def company_document_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrants whose current or former name contains every word of each name look-up."""
     return lk.name_search(tables.lookup_requests(spark, data_dir), tables.registrants(spark, data_dir))
 
 

@@ -24,6 +24,7 @@ MIRROR_COLUMNS = ["filing_id", "cik", "year", "month", "source_url", "stored_at"
 
 
 def read_mirror(spark: SparkSession, mirror_path: str) -> DataFrame | None:
+    """The mirror table at ``mirror_path``, or None when it does not exist yet."""
     if not versioned.exists(spark, mirror_path):
         return None
     return mirror_files.read_mirror_table(spark, mirror_path)

@@ -12,25 +12,30 @@ from filingkit.sources import feeds, mirror_files, tables
 
 
 def plan_of(feed_docs: DataFrame, with_listing: bool = False) -> DataFrame:
+    """Archive plan rows for every item of the given feed documents."""
     extra = ("formtype", "companyname", "link", "files") if with_listing else ("link", "files")
     items = feeds.feed_items(feed_docs)
     return pl.plan_archives(items, extra)
 
 
 def plan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route, source URL and mirror file name of every listed filing with a CIK."""
     return plan_of(tables.feed_docs(spark, data_dir)).select(
         "feed_id", "year", "month", "cik", "route", "source_url", "filing_id")
 
 
 def legacy_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loose .xml and .xsd files each legacy item needs fetched."""
     return pl.legacy_members(plan_of(tables.feed_docs(spark, data_dir)))
 
 
 def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned archives the mirror does not hold under their month yet."""
     return pl.pending_downloads(plan_of(tables.feed_docs(spark, data_dir)), tables.filing_archives(spark, data_dir))
 
 
 def index_mirror_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned, held, missing and orphaned archives per feed month."""
     planned = plan_of(tables.feed_docs(spark, data_dir)).select(*pl.PLAN_KEY).distinct().withColumn("p", F.lit(1))
     held = pl.held_keys(tables.filing_archives(spark, data_dir)).withColumn("h", F.lit(1))
     both = planned.join(held, pl.PLAN_KEY, "full_outer")

@@ -10,6 +10,7 @@ _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
 def statement(name: str) -> str:
+    """The DuckDB statement stored beside the reports under ``name``."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
         return fh.read()
 
