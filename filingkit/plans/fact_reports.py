@@ -217,7 +217,7 @@ def ticker_to_cik(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("period_end").alias("last_period_end"))
 
 
-def approx_distinct_tags_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_tags_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.003) -> DataFrame:
     """Estimated distinct custom tags and exact facts per feed month of the archive."""
     f = good_facts(spark, data_dir, ("year", "month"))
     return f.groupBy("year", "month").agg(

@@ -176,3 +176,17 @@ def test_orphans_mismatches_and_listing(spark, odd):
     titles = {r.feed_id: r.channel_title for r in ir.feed_listing(spark, odd).collect()}
     assert len(titles) == len({it.feed_id for it in items})
     assert all(t is not None and t.startswith("Filings") for t in titles.values())
+
+
+def test_sketched_distinct_counts_within_five_percent(spark, odd):
+    from filingkit.plans import fact_reports as fr
+    from pyspark.sql import functions as F
+    idx = ir.filing_index(spark, odd).where("cik is not null and filingdate is not null")
+    exact = {(r.y, r.m): r.n for r in idx.withColumn("c", F.lpad(F.trim("cik"), 10, "0")).where(F.trim("cik").rlike("^[0-9]{1,10}$"))
+             .groupBy(F.year("filingdate").alias("y"), F.month("filingdate").alias("m")).agg(F.countDistinct("c").alias("n")).collect()}
+    for r in ir.approx_distinct_filers_by_month(spark, odd).collect():
+        assert abs(r.n_filers_est - exact[(r.year, r.month)]) <= 0.05 * exact[(r.year, r.month)]
+    facts = fr.good_facts(spark, odd, ("year", "month"))
+    exact = {(r.year, r.month): r.n for r in facts.groupBy("year", "month").agg(F.countDistinct("xbrl").alias("n")).collect()}
+    for r in fr.approx_distinct_tags_by_month(spark, odd).collect():
+        assert abs(r.n_tags_est - exact[(r.year, r.month)]) <= 0.05 * exact[(r.year, r.month)]
