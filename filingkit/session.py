@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Python stages that emit bytes (inflated members, downloads, parsed
 # elements) flush an output batch once it holds about this much, whatever
@@ -35,14 +35,16 @@ def local_session(cores: str = "*", app: str = "filingkit", shuffle_partitions:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it.  Only
-    when the session has none (a local run or a test) is a folder of our own
-    made and registered as the checkpoint folder.
+    On a cluster this is ``spark.checkpoint.dir`` as the cluster sets it; a
+    cluster without one is refused, as its machines would each write to their
+    own disk.  Only a local session gets a folder of its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="filingkit-")
         spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
@@ -54,12 +56,11 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-
-
-
-
-
-
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read from there: its plan starts anew and
+    a lost executor repeats none of the work before."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 _SHIPPED: set[str] = set()
