@@ -1,35 +1,17 @@
-"""Connected components of filers linked by shared names.
-
-Filers and names form a bipartite graph; every filer starts with its own CIK
-as label and repeatedly takes the smallest label among filers sharing one of
-its names.  Each round is two partial aggregations (per name, per filer), so
-a name shared by very many filers is reduced map-side.  Lineage is cut with
-reliable checkpoints in the shared checkpoint folder, so a lost executor
-never forces a recompute from the first round.
-"""
+"""Filers that share a name, directly or through others."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filingkit.operators.components import connected_components
+
 
 def name_components(edges: DataFrame) -> DataFrame:
     """``edges``: (cik, key) pairs.  Returns (cik, group_id) with group_id the
-    smallest CIK of the component.  Rounds run until no label changes; the
-    number of rounds is bounded by the longest chain of linked filers."""
-    from filingkit.session import shared_dir
-    shared_dir(edges.sparkSession)
-    edges = edges.select("cik", "key").where(F.col("key").isNotNull()).distinct().checkpoint()
-    labels = edges.select("cik").distinct().withColumn("label", F.col("cik")).checkpoint()
-    while True:
-        per_name = edges.join(labels, "cik").groupBy("key").agg(F.min("label").alias("nl"))
-        proposed = edges.join(per_name, "key").groupBy("cik").agg(F.min("nl").alias("pl"))
-        new = labels.join(proposed, "cik", "left").select(
-            "cik", F.least(F.col("label"), F.coalesce(F.col("pl"), F.col("label"))).alias("label"),
-            (F.col("pl") < F.col("label")).alias("changed")).checkpoint()
-        changed = new.where(F.col("changed")).limit(1).count()
-        labels = new.select("cik", "label")
-        if changed == 0:
-            break
-    return labels.withColumnRenamed("label", "group_id")
+    smallest CIK of the component.  Filers and names are the nodes of one
+    graph; the prefixes keep them apart and let filers sort first."""
+    links = edges.select(F.concat(F.lit("0"), "cik").alias("src"), F.concat(F.lit("1"), "key").alias("dst"))
+    groups = connected_components(links).where(F.col("node").startswith("0"))
+    return groups.select(F.substring("node", 2, 1 << 30).alias("cik"), F.substring("component", 2, 1 << 30).alias("group_id"))

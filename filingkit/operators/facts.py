@@ -185,23 +185,31 @@ def explode_facts(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
 
 
 def latest_fact_records(archives: DataFrame, exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS,
-                        require_xml: bool = False) -> DataFrame:
-    """Fact records of the latest archive of every filing.
+                        require_xml: bool = False, fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Fact records of the latest archive of every filing.  With ``fields``,
+    all other cover and fact fields but the error are null.
 
     Archives are parsed where they are stored; only the per-filing records
     (cover fields and custom facts, not the whole element list) are shuffled to
     keep the latest copy of each filing_id."""
     records = fact_records(parse_instances(archives, require_xml), exclude)
+    if fields is not None:
+        kinds = records.schema["facts"].dataType.elementType
+        records = records.withColumns({c: F.lit(None).cast("string") for c in COVER_COLUMNS if c not in fields} | {
+            "facts": F.transform("facts", lambda f: F.struct(*[
+                (f[k.name] if k.name in (*fields, "error") else F.lit(None).cast(k.dataType)).alias(k.name) for k in kinds]))})
     return latest_per_filing(records)
 
 
 def extract_custom_facts(archives: DataFrame, extra: tuple[str, ...] = (),
-                         exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS, require_xml: bool = False) -> DataFrame:
+                         exclude: tuple[str, ...] = STANDARD_PREFIX_FRAGMENTS, require_xml: bool = False,
+                         fields: tuple[str, ...] | None = None) -> DataFrame:
     """Every mirrored filing's company-specific facts with cover fields,
     context period and typed value; unreadable filings become error rows.
     ``exclude`` lists the prefix fragments of standard taxonomies;
-    ``require_xml`` makes the instance choice demand an .xml member."""
-    return explode_facts(latest_fact_records(archives, exclude, require_xml), extra).select(*FACT_COLUMNS, *extra)
+    ``require_xml`` makes the instance choice demand an .xml member; ``fields``
+    names the cover and fact columns that are needed, the others come as null."""
+    return explode_facts(latest_fact_records(archives, exclude, require_xml, fields), extra).select(*FACT_COLUMNS, *extra)
 
 
 def cover_records(archives: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _pack_group(table: pa.Table) -> pa.Table:
     failed = [r["member_name"] for r in rows if r["content"] is None]
     if failed:
         return pa.table({"filing_id": [fid], "n_members": [len(rows)], "content": pa.array([None], pa.binary()),
-                         "error": [f"missing members: {', '.join(failed[:5])}"]},
+                         "error": [f"missing members: {', '.join(failed)}"]},
                         schema=pa.schema([("filing_id", pa.string()), ("n_members", pa.int32()),
                                           ("content", pa.binary()), ("error", pa.string())]))
     data = pack_members([(r["member_name"], r["content"]) for r in rows])

@@ -26,14 +26,15 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.filing_archives(spark, data_dir)
 
 
-def all_facts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Every row of the custom-fact extraction over the stored mirror, error rows included."""
-    return fx.extract_custom_facts(_archives(spark, data_dir), extra)
+def all_facts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
+    """Every row of the custom-fact extraction over the stored mirror, error rows
+    included.  A report names the ``fields`` it needs; the rest is never shuffled."""
+    return fx.extract_custom_facts(_archives(spark, data_dir), extra, fields=fields)
 
 
-def good_facts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+def good_facts(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = (), fields: tuple[str, ...] | None = None) -> DataFrame:
     """Facts without error, with the filer (``fcik``) taken from the filing id."""
-    f = all_facts(spark, data_dir, extra).where(F.col("error").isNull())
+    f = all_facts(spark, data_dir, extra, fields).where(F.col("error").isNull())
     return f.withColumn("fcik", cik_of_filing_id(F.col("filing_id")))
 
 
@@ -101,7 +102,7 @@ def fact_value_typing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_errors_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extraction error rows and filings per feed month and kind of error."""
-    f = all_facts(spark, data_dir, ("year", "month")).where(F.col("error").isNotNull())
+    f = all_facts(spark, data_dir, ("year", "month"), fields=()).where(F.col("error").isNotNull())
     return f.groupBy("year", "month", "error").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("filing_id").alias("n_filings"))
 
@@ -113,7 +114,7 @@ def custom_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     map-side (a filing's company is a function of its id), then per tag with
     a single distinct count, instead of expanding every fact row for three
     distinct counts."""
-    f = good_facts(spark, data_dir)
+    f = good_facts(spark, data_dir, fields=("xbrl", "value_num"))
     per_filing = f.groupBy("xbrl", "filing_id").agg(
         F.count(F.lit(1)).alias("n"), F.count("value_num").alias("n_num"), F.first("fcik").alias("fcik"))
     return per_filing.groupBy("xbrl").agg(
@@ -123,7 +124,7 @@ def custom_tag_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_custom_tags_by_year(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` custom tags used by the most filings in each fiscal year."""
-    f = good_facts(spark, data_dir).withColumn("fy", strip_blanks(F.col("fiscal_year"))) \
+    f = good_facts(spark, data_dir, fields=("xbrl", "fiscal_year")).withColumn("fy", strip_blanks(F.col("fiscal_year"))) \
         .where(F.col("fy").isNotNull() & (F.col("fy") != ""))
     counts = f.groupBy(F.col("fy").alias("fiscal_year"), "xbrl").agg(F.countDistinct("filing_id").alias("n_filings"))
     w = Window.partitionBy("fiscal_year").orderBy(F.col("n_filings").desc(), F.col("xbrl").asc())
@@ -133,7 +134,7 @@ def top_custom_tags_by_year(spark: SparkSession, data_dir: str, k: int = 20) ->
 
 def tag_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last fiscal year each filer used each custom tag, with its filings."""
-    f = good_facts(spark, data_dir).withColumn("fy", strip_blanks(F.col("fiscal_year"))) \
+    f = good_facts(spark, data_dir, fields=("xbrl", "fiscal_year")).withColumn("fy", strip_blanks(F.col("fiscal_year"))) \
         .where(F.col("fy").rlike(r"^[0-9]{4}$")).withColumn("fy", F.col("fy").cast("int"))
     return f.groupBy(F.col("fcik").alias("cik"), "xbrl").agg(
         F.min("fy").alias("first_fiscal_year"), F.max("fy").alias("last_fiscal_year"),
@@ -147,7 +148,7 @@ def fact_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     feed year, month, then filing_id), smallest position within it; the
     choice is one partial aggregation, and the change is a lag over each
     series' few points."""
-    f = good_facts(spark, data_dir, ("year", "month")).where(
+    f = good_facts(spark, data_dir, ("year", "month"), fields=("pos", "xbrl", "context_end", "value_num")).where(
         F.col("value_num").isNotNull() & F.col("context_end").isNotNull())
     order = F.struct("year", "month", "filing_id", (-F.col("pos")).alias("npos"))
     points = f.groupBy(F.col("fcik").alias("cik"), "xbrl", "context_end").agg(
@@ -163,7 +164,7 @@ def fact_period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Filer, tag and period combinations reported with different numeric values."""
-    f = good_facts(spark, data_dir).where(F.col("value_num").isNotNull())
+    f = good_facts(spark, data_dir, fields=("xbrl", "period_date", "context_end", "value_num")).where(F.col("value_num").isNotNull())
     g = f.groupBy(F.col("fcik").alias("cik"), "xbrl", "period_date", "context_end").agg(
         F.countDistinct("filing_id").alias("n_filings"), F.countDistinct("value_num").alias("n_values"),
         F.min("value_num").alias("min_value"), F.max("value_num").alias("max_value"))
@@ -172,7 +173,7 @@ def restated_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_fact_search(spark: SparkSession, data_dir: str, words: Sequence[str] = DEFAULT_SEARCH_WORDS) -> DataFrame:
     """Text facts containing every word, compared after NFC and case folding."""
-    f = good_facts(spark, data_dir).where(F.col("value_text").isNotNull())
+    f = good_facts(spark, data_dir, fields=("pos", "xbrl", "value_text")).where(F.col("value_text").isNotNull())
     folded = fold_text(F.col("value_text"))
     cond: Column | None = None
     for w in words:
@@ -190,7 +191,7 @@ def _fold(word: str) -> str:
 
 def fact_value_stats_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per custom tag: facts by kind and the range, total and mean of numeric values."""
-    f = good_facts(spark, data_dir)
+    f = good_facts(spark, data_dir, fields=("xbrl", "value_raw", "value_num", "value_text"))
     return f.groupBy("xbrl").agg(
         F.count(F.lit(1)).alias("n_facts"), F.count("value_num").alias("n_numeric"),
         F.count("value_text").alias("n_text"), F.count(F.when(F.col("value_raw") == "", 1)).alias("n_empty"),
@@ -217,11 +218,11 @@ def ticker_to_cik(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max("period_end").alias("last_period_end"))
 
 
-def approx_distinct_tags_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.003) -> DataFrame:
+def approx_distinct_tags_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct custom tags and exact facts per feed month of the archive."""
-    f = good_facts(spark, data_dir, ("year", "month"))
+    f = good_facts(spark, data_dir, ("year", "month"), fields=("xbrl",))
     return f.groupBy("year", "month").agg(
-        F.approx_count_distinct("xbrl", rsd).cast("double").alias("n_tags_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("xbrl", F.lit(14))).cast("double").alias("n_tags_est"),
         F.count(F.lit(1)).alias("n_facts"))
 
 
@@ -230,7 +231,7 @@ def approx_top_tags(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 
     Counting per tag is a partial aggregation (one small row per tag and task),
     so the counts are exact; the total is a scalar subquery over those counts."""
-    counts = good_facts(spark, data_dir).groupBy("xbrl").agg(F.count(F.lit(1)).alias("n_facts_est"))
+    counts = good_facts(spark, data_dir, fields=("xbrl",)).groupBy("xbrl").agg(F.count(F.lit(1)).alias("n_facts_est"))
     total = counts.select(F.sum("n_facts_est")).scalar()
     return counts.where(F.col("n_facts_est") >= F.lit(share) * total)
 

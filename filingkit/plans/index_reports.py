@@ -94,17 +94,15 @@ def amendment_rate_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("amendment_share", F.col("n_amendments") / F.col("n_filings"))
 
 
-def approx_distinct_filers_by_month(spark: SparkSession, data_dir: str, rsd: float = 0.003) -> DataFrame:
-    """HyperLogLog++ estimate of distinct filers per filing month over the raw
-    index rows (no de-duplication); its sketches merge map-side, so a hot
-    month costs one fixed-size buffer per task.  The default precision (2^18
-    registers) keeps register collisions, which cost a whole filer in a small
-    month, rare enough for estimates within a few percent."""
+def approx_distinct_filers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct filers per filing month over the raw
+    index rows (no de-duplication).  Its sketches merge map-side; they are exact
+    for small months and take at most some kilobytes for large ones."""
     idx = filing_index(spark, data_dir)
     rows = idx.where(F.col("cik").isNotNull() & F.col("filingdate").isNotNull()) \
         .withColumn("ncik", normalize_cik(F.col("cik"))).where(F.col("ncik").isNotNull())
     return rows.groupBy(F.year("filingdate").alias("year"), F.month("filingdate").alias("month")).agg(
-        F.approx_count_distinct("ncik", rsd).cast("double").alias("n_filers_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("ncik", F.lit(14))).cast("double").alias("n_filers_est"),
         F.count(F.lit(1)).alias("n_rows"))
 
 

@@ -17,6 +17,7 @@ from filingkit.operators import pack as pk
 from filingkit.operators import plan as pl
 from filingkit.plans.index_reports import DEFAULT_BASE_URL, calendar
 from filingkit.session import new_run_dir
+from filingkit.session import stored as stored_table
 from filingkit.sources import feeds, mirror_files, versioned
 from filingkit.sources.fetch import fetch_urls, rewrite_prefix
 
@@ -34,7 +35,8 @@ def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | No
                    month: int | None = None, base_url: str = DEFAULT_BASE_URL, resolve: dict[str, str] | None = None,
                    attempts: int = 3, timeout_s: float = 10.0, opener=None, partitions: int | None = None,
                    run_dir: str | None = None) -> DataFrame:
-    """Returns one status row per pending archive: stored or failed (and why)."""
+    """Returns one status row per pending archive: stored or failed (and why).
+    A month whose feed can't be fetched gives a failed row of route ``feed``."""
     run_dir = run_dir or new_run_dir(spark, "mirror-run")
     resolve = resolve or {}
     cal = calendar(spark, from_year, to_year, month, base_url)
@@ -42,9 +44,10 @@ def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | No
                          attempts, timeout_s, opener, partitions)
     fetched.select("year", "month", "feed_url", "content", "n_attempts", "error") \
         .withColumn("fetched_at", F.current_timestamp()).write.parquet(f"{run_dir}/feeds")
-    feed_docs = spark.read.parquet(f"{run_dir}/feeds").where(F.col("content").isNotNull()) \
+    feeds_read = spark.read.parquet(f"{run_dir}/feeds")
+    feed_docs = feeds_read.where(F.col("content").isNotNull()) \
         .withColumn("feed_id", F.xxhash64("feed_url", "fetched_at"))
-    plan = pl.plan_archives(feeds.feed_items(feed_docs), ("link", "files"))
+    plan = stored_table(pl.plan_archives(feeds.feed_items(feed_docs), ("link", "files")), f"{run_dir}/plan")
     mirror = read_mirror(spark, mirror_path)
     held = mirror.select(*pl.PLAN_KEY) if mirror is not None else \
         spark.createDataFrame([], "year int, month int, filing_id string")
@@ -74,6 +77,9 @@ def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | No
     stored = outcome.where(F.col("content").isNotNull()).join(cik_of, pl.PLAN_KEY, "left") \
         .withColumn("stored_at", F.current_timestamp()).select(*MIRROR_COLUMNS)
     mirror_files.write_mirror_table(stored, mirror_path)
-    return outcome.select(*pl.PLAN_KEY, "route", "source_url",
+    missing = feeds_read.where(F.col("content").isNull()).select(
+        "year", "month", F.lit(None).cast("string").alias("filing_id"), F.lit("feed").alias("route"), F.col("feed_url").alias("source_url"),
+        F.lit(None).cast("binary").alias("content"), "error")
+    return outcome.unionByName(missing).select(*pl.PLAN_KEY, "route", "source_url",
                           F.when(F.col("content").isNotNull(), "stored").otherwise("failed").alias("status"),
                           F.octet_length("content").cast("bigint").alias("n_bytes"), "error")

@@ -93,15 +93,3 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(out)
     _SHIPPED.add(key)
-
-
-def spread(df, minimum: int | None = None):
-    """Spread rows over the cluster before a costly per-row stage when the
-    scan yields fewer partitions than there are task slots (one large file, a
-    single row group).  Large tables already have many splits and pass
-    through unchanged, so no shuffle is added at scale."""
-    spark = df.sparkSession
-    target = minimum or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -12,6 +12,7 @@ shuffle.  The pass emits data only; the rules live in ``operators.facts``.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from xml.parsers import expat
 
@@ -187,6 +188,21 @@ def scan_xml_columns(data) -> ScannedXml:
     return out
 
 
+def _scan_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo, member) -> ScannedXml:
+    """Scans a member in chunks.  The parser knows no multi-byte encodings but
+    Unicode ones; a document that declares another is decoded first."""
+    try:
+        return scan_xml_columns(member)
+    except ValueError:
+        raw = zf.read(info)
+        declared = re.match(rb"""\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["'][^>]*\?>""", raw)
+        try:
+            text = raw[declared.end():].decode(declared[1].decode())
+        except (AttributeError, LookupError, UnicodeDecodeError) as error:
+            raise _Rejected("undecodable text") from error
+        return scan_xml_columns(text.encode())
+
+
 def scan_xml(data: bytes):
     """(elements, contexts) of one document as lists of dicts."""
     scanned = scan_xml_columns(data)
@@ -260,7 +276,7 @@ def _instances(batches, require_xml: bool):
                 # the member is inflated and parsed in chunks, never held whole
                 try:
                     with zf.open(info) as member:
-                        doc = scan_xml_columns(member)
+                        doc = _scan_member(zf, info, member)
                 except (expat.ExpatError, _Rejected):
                     error, doc = BAD_XML, None
                 except Exception:
@@ -297,8 +313,11 @@ def _members(batches, with_content: bool):
         for idx, content in enumerate(contents):
             try:
                 zf, infos = _open_zip(content)
-                if not with_content and zf.testzip() is not None:
-                    raise zipfile.BadZipFile("member data does not match its checksum")
+                chosen = next((info for info in infos if is_candidate(info.filename, False)), None)
+                if not with_content and chosen is not None:
+                    with zf.open(chosen) as member:  # a damaged instance fails here
+                        while member.read(1 << 20):
+                            pass
                 rows = []
                 for i, info in enumerate(infos, 1):
                     data = zf.read(info) if with_content else None
@@ -335,10 +354,9 @@ def _out_schema(batch: pa.RecordBatch, fields) -> pa.Schema:
 
 
 def _archive_input(archives: DataFrame) -> DataFrame:
-    from filingkit.session import ship_package, spread
+    from filingkit.session import ship_package
     ship_package(archives.sparkSession)
-    selected = archives.select(*ARCHIVE_KEYS, "content")
-    return selected if archives.isStreaming else spread(selected)
+    return archives.select(*ARCHIVE_KEYS, "content")
 
 
 def parse_instances(archives: DataFrame, require_xml: bool = False) -> DataFrame:
@@ -350,9 +368,9 @@ def parse_instances(archives: DataFrame, require_xml: bool = False) -> DataFrame
 def archive_members(archives: DataFrame, with_content: bool = True) -> DataFrame:
     """One row per archive row with its members in central-directory order.
 
-    Without ``with_content`` only names and sizes are returned, but every
-    member is still checked against its checksum, so an archive counts as
-    readable here exactly when it can be unpacked."""
+    Without ``with_content`` only names and sizes are returned, and only the
+    instance is checked against its checksum: an archive counts as readable
+    here exactly when facts can be extracted from it."""
     return _archive_input(archives).mapInArrow(lambda it: _members(it, with_content), MEMBERS_SCHEMA)
 
 
@@ -385,13 +403,3 @@ def unpack_archives(archives: DataFrame) -> DataFrame:
     return per_archive.select("filing_id", "error", F.explode_outer("members").alias("m")).select(
         "filing_id", m["member_pos"].alias("member_pos"), m["member_name"].alias("member_name"),
         m["size"].alias("size"), m["content"].alias("content"), "error")
-
-
-def member_listing(archives: DataFrame) -> DataFrame:
-    """Like ``unpack_archives`` without inflating the members: names and
-    uncompressed sizes from the central directory only."""
-    per_archive = latest_per_filing(archive_members(archives, with_content=False))
-    m = F.col("m")
-    return per_archive.select(*ARCHIVE_KEYS, "error", F.explode_outer("members").alias("m")).select(
-        *ARCHIVE_KEYS, m["member_pos"].alias("member_pos"), m["member_name"].alias("member_name"),
-        m["size"].alias("size"), "error")

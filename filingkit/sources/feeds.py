@@ -69,7 +69,7 @@ def _decode_one(raw):
     raw = bytes(raw)
     if raw[:2] in (b"\xff\xfe", b"\xfe\xff"):
         return raw.decode("utf-16", errors="replace")
-    match = _PROLOG_ENCODING.match(raw[:400])
+    match = _PROLOG_ENCODING.match(raw[:raw.find(b"?>") + 2])
     encoding = match.group(1).decode("ascii") if match else "utf-8"
     try:
         codecs.lookup(encoding)
@@ -99,7 +99,8 @@ _ASCII = ["us-ascii", "ascii"]
 
 def declared_encoding(content: Column) -> Column:
     """The encoding named in the XML prolog, lower-cased ('' if none)."""
-    head = F.decode(F.substring(content, 1, 400), "ISO-8859-1")
+    end = F.instr(content.cast("string"), "?>")
+    head = F.decode(F.substring(content, F.lit(1), end + 1), "ISO-8859-1")
     return F.lower(F.regexp_extract(head, r"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""", 1))
 
 
@@ -126,6 +127,24 @@ def decode_declared(content: Column) -> Column:
             .otherwise(other))
 
 
+def plain_items(text: Column) -> Column:
+    """The same document with every item tag written ``<item>`` or ``</item>``:
+    comments are left out, and CDATA sections become escaped text, so that tags
+    inside them are no tags."""
+    bare = F.regexp_replace(text, r"(?s)<!--.*?-->|(<!\[CDATA\[.*?\]\]>)", "$1")
+
+    def escaped(part: Column, i: Column) -> Column:
+        inside = F.substring_index(part, "]]>", 1)
+        safe = F.replace(F.replace(F.replace(inside, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+        return F.when(i == 0, part).otherwise(F.concat(safe, F.substring(part, F.length(inside) + 4, F.length(part))))
+
+    sections = F.array_join(F.transform(F.split(bare, r"<!\[CDATA\["), escaped), "")
+    plain = F.when(text.contains("<!--") | text.contains("<![CDATA["), sections).otherwise(text)
+    tags = F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, r"<item(\s[^>]*)?/>", "<item></item>"), r"<item\s[^>]*>", ITEM_OPEN),
+                            r"</item\s+>", ITEM_CLOSE)
+    return F.when(plain.rlike(r"<item[\s/]|</item\s"), tags).otherwise(plain)
+
+
 def _is_rss_channel(text: Column) -> Column:
     return text.rlike(r"(?s)<rss\b[^>]*>.*<channel\b")
 
@@ -141,11 +160,9 @@ def _root_namespaces(text: Column) -> Column:
 def decoded_feed_docs(feed_docs: DataFrame) -> DataFrame:
     """feed_docs with ``text`` (decoded), ``is_feed``, ``pieces`` (the text
     split at ``<item>`` tags, once) and ``n_item_tags``."""
-    from filingkit.session import ship_package, spread
+    from filingkit.session import ship_package
     ship_package(feed_docs.sparkSession)
-    if not feed_docs.isStreaming:
-        feed_docs = spread(feed_docs)
-    text = decode_declared(F.col("content"))
+    text = plain_items(decode_declared(F.col("content")))
     return (
         feed_docs.withColumn("text", text)
         .withColumn("is_feed", F.coalesce(_is_rss_channel(F.col("text")), F.lit(False)))

@@ -35,7 +35,7 @@ def fetch_one(url, attempts: int, timeout_s: float, opener, pause_s: float = 0.0
         try:
             return opener(url, timeout_s), n, None
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"[:500]
+            error = f"{type(exc).__name__}: {exc}"
             if pause_s and n < attempts:
                 time.sleep(pause_s * n)
     return None, attempts, error
@@ -73,7 +73,7 @@ def fetch_urls(df: DataFrame, url_col: str, attempts: int = 3, timeout_s: float
                     start, budget = idx + 1, 0
                     contents, tries, errors = [], [], []
 
-    source = df.repartition(partitions) if partitions else df
+    source = df.repartition(partitions or spark.sparkContext.defaultParallelism)
     return source.mapInArrow(run, out_schema)
 
 

@@ -28,6 +28,8 @@ def _plain(path: str) -> str:
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             return path[len(prefix):]
+    if "://" in path:
+        raise ValueError(f"the files layout needs a mounted folder, not {path}; use the table layout there")
     return path
 
 
