@@ -77,16 +77,22 @@ def word_log_p(words: list[bytes], pieces: Pieces, counts: np.ndarray | None = N
     """The log probability of every word over all its segmentations and, with
     ``counts``, how often each piece is expected in that many of each word."""
     out, expected = np.zeros(len(words)), np.zeros(len(pieces.keys))
+    slots = np.zeros(1 << 20, bool)  # few spans are pieces: this rules out nearly all others before the search
+    slots[_slot(pieces.keys)] = True
     lengths = np.array([len(w) for w in words])
     for n in np.unique(lengths):
         same = np.flatnonzero(lengths == n)
         for at in np.array_split(same, -(-len(same) // _ROWS)):
             text = np.frombuffer(b"".join(b" " + words[i] for i in at), np.uint8).reshape(len(at), n + 1)
-            out[at] = _lattice(text, pieces, expected, None if counts is None else counts[at])
+            out[at] = _lattice(text, pieces, slots, expected, None if counts is None else counts[at])
     return out, expected
 
 
-def _lattice(text: np.ndarray, pieces: Pieces, expected: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
+def _slot(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(44)).astype(np.int64)
+
+
+def _lattice(text: np.ndarray, pieces: Pieces, slots: np.ndarray, expected: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
     rows, size = text.shape
     forward = np.full((size + 1, rows), -np.inf)
     forward[0] = 0
@@ -95,10 +101,11 @@ def _lattice(text: np.ndarray, pieces: Pieces, expected: np.ndarray, counts: np.
         key = np.zeros(rows, np.uint64)
         for j in range(i + 1, min(size, i + pieces.longest) + 1):
             key = key * _STEP + text[:, j - 1] + np.uint64(1)
-            at = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
-            found = np.flatnonzero(pieces.keys[at] == key)
+            found = np.flatnonzero(slots[_slot(key)])
+            at = np.minimum(np.searchsorted(pieces.keys, key[found]), len(pieces.keys) - 1)
+            same = pieces.keys[at] == key[found]
+            found, at = found[same], at[same]
             if len(found):
-                at = at[found]
                 forward[j, found] = np.logaddexp(forward[j, found], forward[i, found] + pieces.log_p[at])
                 if counts is not None:
                     arcs.append((i, j, found, at))
@@ -123,7 +130,7 @@ def count_words(docs: DataFrame, text: str, training: Column) -> DataFrame:
             keys, at, which, times = np.unique(words.hashes(), return_index=True, return_inverse=True, return_counts=True)
             learn = np.array(batch.column("training").to_pylist(), bool)
             seen = np.bincount(which, learn[words.row], len(keys)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array([words.text(i) for i in at], pa.binary()),
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), words.texts(at),
                                               pa.array(seen), pa.array(times.astype(np.int64))], ["key", "word", "seen", "times"])
 
     given = docs.select(F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
@@ -138,9 +145,8 @@ def fit_pieces(vocabulary: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> P
         shared = vocabulary.sparkSession.sparkContext.broadcast(pieces)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(shared.value.keys))
-            for batch in batches:
-                total += word_log_p(batch.column("word").to_pylist(), shared.value, np.ones(batch.num_rows))[1]
+            words = [word for batch in batches for word in batch.column("word").to_pylist()]  # about TASK_WORDS
+            total = word_log_p(words, shared.value, np.ones(len(words)))[1]
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["piece", "expected"])
 

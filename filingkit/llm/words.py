@@ -80,6 +80,14 @@ class Words:
     def text(self, i: int) -> bytes:
         return self.data[self.start[i]:self.end[i]].tobytes()
 
+    def texts(self, chosen: np.ndarray) -> pa.Array:
+        """The bytes of the chosen words as a binary column."""
+        sizes = self.end[chosen] - self.start[chosen]
+        ends = np.cumsum(sizes)
+        at = np.arange(sizes.sum()) + np.repeat(self.start[chosen] - ends + sizes, sizes)
+        offsets = np.concatenate(([0], ends)).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(chosen), [None, pa.py_buffer(offsets), pa.py_buffer(self.data[at])])
+
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and where each row begins; null is empty."""
