@@ -280,3 +280,61 @@ def feed_fetch_lag(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_documents"), F.min("fetched_at").alias("first_fetched"),
         F.max("fetched_at").alias("last_fetched"), F.min(lag).alias("first_lag_days"),
         F.max(lag).alias("last_lag_days"))
+
+
+def filing_counts_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filings per filing year and state of incorporation; filers that are not in the directory, or
+    have no state there, count under NULL."""
+    per_filer = (filings(spark, data_dir).groupBy("cik", F.year("filingdate").alias("year"))
+                 .agg(F.count(F.lit(1)).alias("n")))
+    states = (tables.registrants(spark, data_dir).groupBy("cik")
+              .agg(F.max(F.struct("updated_at", "state_of_incorporation"))["state_of_incorporation"].alias("state")))
+    return per_filer.join(states, "cik", "left").groupBy("state", "year").agg(F.sum("n").alias("n_filings"))
+
+
+def legacy_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each feed year's filings that are listed without an archive.  A filing, known by its
+    link, counts once a year; items without a link count one each."""
+    items = feeds.feed_items(tables.feed_docs(spark, data_dir), ["year"])
+    per_link = items.groupBy("year", "link").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.size("enclosures") == 0).alias("n_bare"))
+    named = F.coalesce(F.col("link") != "", F.lit(False))
+    return (per_link.groupBy("year")
+            .agg(F.sum(F.when(named, 1).otherwise(F.col("n"))).alias("n_filings"),
+                 F.sum(F.when(named, (F.col("n") == F.col("n_bare")).cast("long")).otherwise(F.col("n_bare"))).alias("n_legacy"))
+            .withColumn("legacy_share", F.col("n_legacy") / F.col("n_filings")))
+
+
+def amendment_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amendment with the filing it amends: the filer's latest one of the amended form for the
+    same period, filed no later than the amendment.
+
+    Both sides pass one window per filer, period and form, so no amendment is paired with every
+    candidate."""
+    f = filings(spark, data_dir).select("link", "cik", "formtype", "filingdate", "period")
+    amendments = f.where(F.col("formtype").endswith("/A")).select(
+        "*", F.expr("left(formtype, length(formtype) - 2)").alias("form"), F.lit(True).alias("amends"))
+    both = amendments.where("period IS NOT NULL").unionByName(
+        f.where("period IS NOT NULL").select("*", F.col("formtype").alias("form"), F.lit(False).alias("amends")))
+    until = (Window.partitionBy("cik", "period", "form").orderBy("filingdate")
+             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    original = F.max(F.when(~F.col("amends"), F.struct("filingdate", "link"))).over(until)
+    found = both.withColumn("original", original).where("amends")
+    undated = amendments.where("period IS NULL").withColumn("original", F.lit(None).cast(found.schema["original"].dataType))
+    return found.unionByName(undated).select(
+        "link", "cik", "formtype", "filingdate", "period", F.col("original.link").alias("original_link"),
+        F.col("original.filingdate").alias("original_filingdate"),
+        F.datediff("filingdate", "original.filingdate").alias("days_after"))
+
+
+def periodic_report_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters without an annual or quarterly report between a filer's first and last one, with the
+    periods reported before and after."""
+    reports = filings(spark, data_dir).where("period IS NOT NULL AND (startswith(formtype, '10-K') OR startswith(formtype, '10-Q'))")
+    covered = (reports.groupBy("cik", (F.year("period") * 4 + F.quarter("period") - 1).alias("q"))
+               .agg(F.min("period").alias("least"), F.max("period").alias("previous_period")))
+    after = Window.partitionBy("cik").orderBy("q")
+    return (covered.withColumns({"next_q": F.lead("q").over(after), "next_period": F.lead("least").over(after)})
+            .where("next_q > q + 1").withColumn("missing", F.explode(F.expr("sequence(q + 1, next_q - 1)")))
+            .select("cik", F.expr("int(missing div 4)").alias("year"), (F.col("missing") % 4 + 1).alias("quarter"),
+                    "previous_period", "next_period"))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from filingkit.plans import index_reports as ir
+from filingkit.sources import feeds, tables
 
 
 @pytest.fixture(scope="module")
@@ -190,3 +191,52 @@ def test_sketched_distinct_counts_within_five_percent(spark, odd):
     exact = {(r.year, r.month): r.n for r in facts.groupBy("year", "month").agg(F.countDistinct("xbrl").alias("n")).collect()}
     for r in fr.approx_distinct_tags_by_month(spark, odd).collect():
         assert abs(r.n_tags_est - exact[(r.year, r.month)]) <= 0.05 * exact[(r.year, r.month)]
+
+
+def test_counts_by_state(spark, odd, filings):
+    directory = {}
+    for r in tables.registrants(spark, odd).collect():
+        directory.setdefault(r.cik, set()).add(r.state_of_incorporation)
+    rows = ir.filing_counts_by_state(spark, odd).collect()
+    assert sum(r.n_filings for r in rows) == len(filings)
+    if all(len(states) == 1 for states in directory.values()):
+        expected = collections.Counter((min(directory.get(f.cik, {None})), f.filingdate.year) for f in filings)
+        assert {(r.state, r.year): r.n_filings for r in rows} == expected
+
+
+def test_legacy_share(spark, odd):
+    bare = collections.defaultdict(list)
+    for n, i in enumerate(feeds.feed_items(tables.feed_docs(spark, odd)).collect()):
+        bare[i.year, i.link or n].append(not i.enclosures)
+    expected = collections.defaultdict(lambda: [0, 0])
+    for (year, _), listed in bare.items():
+        expected[year][0] += 1
+        expected[year][1] += all(listed)
+    got = {r.year: [r.n_filings, r.n_legacy] for r in ir.legacy_share_by_year(spark, odd).collect()}
+    assert got == expected
+
+
+def test_amendments_find_their_originals(spark, odd, filings):
+    expected = {}
+    for a in filings:
+        if (a.formtype or "").endswith("/A"):
+            fits = [(f.filingdate, f.link) for f in filings if a.period and (f.cik, f.period, f.formtype) == (a.cik, a.period, a.formtype[:-2])
+                    and f.filingdate <= a.filingdate]
+            best = max(fits, default=(None, None))
+            expected[a.link] = (best[1], best[0], (a.filingdate - best[0]).days if fits else None)
+    got = {r.link: (r.original_link, r.original_filingdate, r.days_after) for r in ir.amendment_originals(spark, odd).collect()}
+    assert got == expected
+
+
+def test_report_gaps(spark, odd, filings):
+    periods = collections.defaultdict(set)
+    for f in filings:
+        if f.period and (f.formtype or "").startswith(("10-K", "10-Q")):
+            periods[f.cik].add(f.period)
+    expected = set()
+    for cik, dates in periods.items():
+        quarters = {d.year * 4 + (d.month - 1) // 3 for d in dates}
+        for q in set(range(min(quarters), max(quarters))) - quarters:
+            before = max(d for d in dates if d.year * 4 + (d.month - 1) // 3 < q)
+            expected.add((cik, q // 4, q % 4 + 1, before, min(d for d in dates if d > before)))
+    assert {tuple(r) for r in ir.periodic_report_gaps(spark, odd).collect()} == expected
