@@ -124,30 +124,33 @@ def _train(labels: np.ndarray, ids: list, shares: list, statistics: np.ndarray,
     rng = np.random.default_rng(7)
     ones = min(max(labels.mean(), 1e-3), 1 - 1e-3)
     weights = np.where(labels > 0.5, 0.5 / ones, 0.5 / (1 - ones))
-    table = np.concatenate([np.zeros((FEATURES, 1)), rng.normal(0, 0.02, (FEATURES, RANK))], axis=1)
+    table = np.concatenate([np.zeros((FEATURES, 1)), rng.normal(0, 0.02, (FEATURES, RANK))], axis=1).T.copy()
+    place = np.zeros(FEATURES, np.int64)
     bias, first, second, step = 0.0, np.zeros_like(table), np.zeros_like(table), 0
-    base = WORD_FEATURES + META_FEATURES
+    own_ids = [np.append(row, np.arange(WORD_FEATURES + META_FEATURES, FEATURES)) for row in ids]
+    own_values = [np.append(row, extra) for row, extra in zip(shares, statistics)]
     for _ in range(epochs):
         for some in np.array_split(rng.permutation(len(labels)), -(-len(labels) // batch)):
-            rows = np.repeat(np.arange(len(some)), [len(ids[i]) + STATISTICS for i in some])
-            cols = np.concatenate([np.append(ids[i], np.arange(base, FEATURES)) for i in some])
-            x = np.concatenate([np.append(shares[i], statistics[i]) for i in some])
-            used, cols = np.unique(cols, return_inverse=True)
-            dense = np.zeros((len(some), len(used)))
-            dense[rows, cols] = x
-            own = table[used]
-            sums = dense @ own[:, 1:]
-            raw = bias + dense @ own[:, 0] + 0.5 * (sums**2 - (dense**2) @ own[:, 1:] ** 2).sum(1)
+            sizes = np.array([len(own_ids[i]) for i in some])
+            rows, starts = np.repeat(np.arange(len(some)), sizes), np.cumsum(sizes) - sizes
+            ids_here, x = np.concatenate([own_ids[i] for i in some]), np.concatenate([own_values[i] for i in some])
+            used = np.flatnonzero(np.bincount(ids_here, minlength=FEATURES))
+            place[used] = np.arange(len(used))
+            cols, own = place[ids_here], table[:, used]
+            terms = x * own[:, cols]
+            sums = np.add.reduceat(terms, starts, axis=1)
+            raw = bias + sums[0] + 0.5 * (sums[1:]**2 - np.add.reduceat(terms[1:]**2, starts, axis=1)).sum(0)
             error = (1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[some]) * weights[some] / len(some)
-            slope = np.concatenate([(dense.T @ error)[:, None],
-                                    dense.T @ (error[:, None] * sums) - ((dense**2).T @ error)[:, None] * own[:, 1:]], axis=1)
+            pull = error[rows] * x
+            slope = np.stack([np.bincount(cols, pull, len(used)),
+                              *(np.bincount(cols, pull * (sums[f, rows] - terms[f]), len(used)) for f in range(1, RANK + 1))])
             slope += decay * own
             step += 1
-            first[used] = 0.9 * first[used] + 0.1 * slope
-            second[used] = 0.99 * second[used] + 0.01 * slope**2
-            table[used] -= rate * (first[used] / (1 - 0.9**step)) / (np.sqrt(second[used] / (1 - 0.99**step)) + 1e-8)
+            first[:, used] = 0.9 * first[:, used] + 0.1 * slope
+            second[:, used] = 0.99 * second[:, used] + 0.01 * slope**2
+            table[:, used] -= rate * (first[:, used] / (1 - 0.9**step)) / (np.sqrt(second[:, used] / (1 - 0.99**step)) + 1e-8)
             bias -= rate * error.sum()
-    return Machine(mean, scale, float(bias), table[:, 0].astype(np.float32), table[:, 1:].astype(np.float32))
+    return Machine(mean, scale, float(bias), table[0].astype(np.float32), table[1:].T.astype(np.float32))
 
 
 def score(docs: DataFrame, machine: Machine, text: str = "text", metadata: tuple[str, ...] = (),
