@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filingkit.functions.columns import cik_of_filing_id, strip_blanks
 from filingkit.functions.text import fold_text, name_key
 from filingkit.operators import facts as fx
+from filingkit.operators import financials
 from filingkit.operators import members as mb
 from filingkit.sources import archives as ar
 from filingkit.sources import tables
@@ -73,6 +74,11 @@ def cover_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fx.cover_pages(_archives(spark, data_dir))
 
 
+def company_financials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue, profit, assets, liabilities, equity and cash of every filing for its own period."""
+    return financials.company_financials(_archives(spark, data_dir))
+
+
 def filing_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every context of every instance with its period and end dates."""
     return fx.filing_contexts(_archives(spark, data_dir))

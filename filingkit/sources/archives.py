@@ -48,6 +48,7 @@ CONTEXT_TYPE = T.StructType([
     T.StructField("start_date", T.StringType()),
     T.StructField("end_date", T.StringType()),
     T.StructField("instant", T.StringType()),
+    T.StructField("segmented", T.BooleanType()),  # for a part of the company or a scenario
 ])
 
 MEMBER_TYPE = T.StructType([
@@ -144,9 +145,12 @@ def scan_xml_columns(data) -> ScannedXml:
         if stack:
             stack[-1][2] = True
         stack.append([idx, len(chunks), False, local])
+        if local in ("segment", "scenario"):
+            for ctx in open_contexts:
+                ctx["segmented"] = True
         if local == "context":
             ctx = {"id": ident, "pos": idx + 1, "start_date": None, "end_date": None, "instant": None,
-                   "_seen": [False, False, False]}
+                   "segmented": False, "_seen": [False, False, False]}
             open_contexts.append(ctx)
             if ident is not None:
                 contexts.append(ctx)
@@ -341,7 +345,7 @@ _ELEMENT_PA = pa.struct([("pos", pa.int32()), ("name", pa.string()), ("text", pa
                          ("context_ref", pa.string()), ("decimals", pa.string()), ("id", pa.string()),
                          ("in_context", pa.string())])
 _CONTEXT_PA = pa.struct([("id", pa.string()), ("pos", pa.int32()), ("start_date", pa.string()),
-                         ("end_date", pa.string()), ("instant", pa.string())])
+                         ("end_date", pa.string()), ("instant", pa.string()), ("segmented", pa.bool_())])
 _MEMBER_PA = pa.struct([("member_pos", pa.int32()), ("member_name", pa.string()), ("size", pa.int64()),
                         ("content", pa.binary())])
 _INSTANCE_FIELDS = [("error", pa.string()), ("member_pos", pa.int32()), ("member_name", pa.string()),
