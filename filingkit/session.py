@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 # spark.sql.execution.arrow.maxBytesPerBatch (64 MiB by default).
 OUTPUT_BATCH_BYTES = 32 * 1024 * 1024
 OUTPUT_BATCH_ROWS = 4096
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(cores: str = "*", app: str = "filingkit", shuffle_partitions: int = 8) -> SparkSession:
@@ -58,8 +59,15 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 
 def stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` and read from there: its plan starts anew and
-    a lost executor repeats none of the work before."""
-    df.write.parquet(path)
+    a lost executor repeats none of the work before.  Nobody reads the write's
+    shuffle files after it, so Spark removes them at its end."""
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
