@@ -109,7 +109,10 @@ def _candidates(classes: DataFrame) -> DataFrame:
     tokens = classes.select("key", "n", F.explode("sketch").alias("token"))
     shared = tokens.groupBy("token").agg(F.count("*").alias("classes")).where("classes > 1")
     held = F.least("n", F.lit(SKETCH))
-    needed = F.when(F.col("n") <= SKETCH, F.ceil(F.col("n") * SIMILARITY / 100)).otherwise(SKETCH_SHARED)
+    # A partner has at most this many shingles that the set lacks; a partner with
+    # more than a sketch may show all of them in its sketch.
+    foreign = F.floor(F.col("n") * (100 - SIMILARITY) / SIMILARITY)
+    needed = F.when(F.col("n") <= SKETCH, F.least(F.ceil(F.col("n") * SIMILARITY / 100), SKETCH - foreign)).otherwise(SKETCH_SHARED)
     first = (tokens.join(shared, "token").groupBy("key", "n")
              .agg(F.sort_array(F.collect_list(F.struct("classes", "token"))).alias("shared"))
              .withColumn("spare", (F.size("shared") - needed + 1).cast("int")).where("spare > 0")

@@ -52,6 +52,12 @@ def test_near_duplicates_match_all_pairs(docs, monkeypatch):
     assert kept.columns == ["doc_id", "text", "score"]
 
 
+def test_near_duplicates_around_the_sketch_size(docs):
+    texts = [words(200 + s, 164)[:n] for s in range(12) for n in (132 - s % 3, 164 - s % 3 - s % 4)]
+    found = trie_join.near_duplicates(docs([(i, " ".join(t)) for i, t in enumerate(texts)])).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(components(texts)))
+
+
 def test_trie_finds_every_link():
     rng = np.random.default_rng(3)
     shingles = [np.unique(rng.integers(0, 14, 10)).astype(np.uint64) for _ in range(60)]
