@@ -90,6 +90,16 @@ def test_repeated_lines_go_once(docs):
     assert line_dedup.drop_repeated_lines(docs([])).count() == 0
 
 
+def test_near_copies_that_share_a_long_passage(docs):
+    passage = words(1, 30)
+    texts = [passage + words(300 + s, 10) for s in range(60)]
+    texts += [edited(t, 7, 1) for t in texts]
+    starts = [{" ".join(t[i:])[:16] for i in range(40)} for t in texts]
+    copies = [i for i, x in enumerate(starts) if any(len(x & y) >= 0.8 * len(x | y) for y in starts[:i])]
+    got = line_dedup.repeated_lines(docs([(i, " ".join(t)) for i, t in enumerate(texts)])).select("doc").distinct()
+    assert copies == list(range(60, 120)) and got.count() == 60
+
+
 def test_line_rules(docs):
     good = "A sentence that ends as it should."
     rows = [(1, f"{good}\nHome | News | Sport | More\n{good}"), (2, f"{good}\nno end of the sentence that goes on and on and on"), (3, None), (4, "\n \n")]
