@@ -100,6 +100,13 @@ def test_near_copies_that_share_a_long_passage(docs):
     assert copies == list(range(60, 120)) and got.count() == 60
 
 
+def test_lines_without_blanks_count_as_a_whole(docs):
+    site, text = "https://www.example.com/", words(5, 60)
+    rows = [(i, site + "".join(words(400 + i, 8))) for i in range(4)] + [(8, "".join(text)), (9, "".join(text[:20] + ["new"] + text[20:]))]
+    got = line_dedup.drop_repeated_lines(docs(rows)).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 8: 0, 9: 1}
+
+
 def test_line_rules(docs):
     good = "A sentence that ends as it should."
     rows = [(1, f"{good}\nHome | News | Sport | More\n{good}"), (2, f"{good}\nno end of the sentence that goes on and on and on"), (3, None), (4, "\n \n")]
