@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingkit.llm import decontamination, line_dedup, quality_model, queries, trie_join
-from filingkit.llm.columns import BLANKS, lines, words
+from filingkit.llm.columns import BLANKS, words
 from filingkit.session import new_run_dir, stored
 from filingkit.sources.tables import read_table
 
@@ -22,10 +22,10 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts lines that an earlier document has; a document left without any
-    line of some length is a copy and goes."""
+    """Cuts lines that an earlier document has; a document of which nothing but
+    blank lines is left is a copy and goes."""
     cut = line_dedup.drop_repeated_lines(docs)
-    says = F.exists(lines(F.col("text")), lambda line: F.length(F.trim(line, F.lit(BLANKS))) >= line_dedup.LINE_CHARS)
+    says = F.trim("text", F.lit(BLANKS)) != ""
     return (cut.where((F.col("n_removed") == 0) | says)
             .withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")).cast("long")).select(docs.columns))
 

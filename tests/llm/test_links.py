@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from filingkit.llm import line_dedup, line_rules, mixing, trie_join, url_filter
 from filingkit.operators.components import connected_components
 
@@ -107,6 +108,13 @@ def test_lines_without_blanks_count_as_a_whole(docs):
     assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 8: 0, 9: 1}
 
 
+def test_documents_keep_their_new_short_lines(spark, docs):
+    line = " ".join(words(1, 40))
+    given = docs([(1, line), (2, f"{line}\nNew and short."), (3, f"{line}\n \n"), (4, "")]).withColumn("n_chars", F.length("text").cast("long"))
+    got = corpus_pipeline.new_lines(spark, given, "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in got} == {1: (line, len(line)), 2: ("New and short.", 14), 4: ("", 0)}
+
+
 def test_line_rules(docs):
     good = "A sentence that ends as it should."
     rows = [(1, f"{good}\nHome | News | Sport | More\n{good}"), (2, f"{good}\nno end of the sentence that goes on and on and on"), (3, None), (4, "\n \n")]
