@@ -86,8 +86,8 @@ def test_repeated_lines_go_once(docs):
     near = " ".join(edited(words(1, 40), 3, 1)) + "."
     rows = [(1, f"{line}\nShort."), (2, f"{other}\n{line}\nShort."), (3, near), (4, None), (5, ""), (6, f"{other}\n{other}")]
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs(rows)).collect()}
-    assert [got[i].text for i in range(1, 7)] == [f"{line}\nShort.", f"{other}\nShort.", "", None, "", ""]
-    assert [got[i].n_removed for i in range(1, 7)] == [0, 1, 1, 0, 0, 2]
+    assert [got[i].text for i in range(1, 7)] == [f"{line}\nShort.", other, "", None, "", ""]
+    assert [got[i].n_removed for i in range(1, 7)] == [0, 2, 1, 0, 0, 2]
     assert line_dedup.drop_repeated_lines(docs([])).count() == 0
 
 
