@@ -3,12 +3,16 @@ session and the folder of tables."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingkit.llm import decontamination, language, line_dedup, line_rules, mixing, quality_model, site_style, subword_model, trie_join, url_filter
+from filingkit.llm import (decontamination, fill_in_middle, language, line_dedup, line_rules, mixing, quality_model, site_style, subword_model, token_files,
+                           trie_join, url_filter)
 from filingkit.llm.columns import lines, words
 from filingkit.llm.sampling import hash_sample
+from filingkit.session import new_run_dir
 from filingkit.sources.tables import read_table
 
 
@@ -121,3 +125,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return site_style.main_text(pages, keep=["page_id", "url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the corpus's token files, and
+    their checksum, read back from the files."""
+    path = new_run_dir(spark, "tokens")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, by_word=True)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("length(ids) div 4").cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut into a fill-in-the-middle example, with digests
+    of the example and of the text put together from it again."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"), seed=7, keep=["doc_id"])
+    digests = {"output_sha256": F.col("example"), "restored_sha256": fill_in_middle.restored(F.col("example"), F.col("form"))}
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                       *(F.sha2(text.cast("binary"), 256).alias(name) for name, text in digests.items()))
