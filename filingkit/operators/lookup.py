@@ -19,28 +19,38 @@ def cik_requests(requests: DataFrame) -> DataFrame:
         .where(F.col("ncik").isNotNull())
 
 
+# Parts that the filings of one filer are dealt over; each keeps its newest ones.
+FILER_PARTS = 32
+QUESTION = ["ncik", "want_form", "before_date"]
+
+
 def lookup_filings(requests: DataFrame, filings: DataFrame, default_rows: int = 10) -> DataFrame:
     """Each CIK request's newest filings: form type by prefix (trimmed,
     upper-cased), filing date on or before ``before_date``, ownership forms
     excluded, newest first, at most ``max_rows`` (default ``default_rows``).
 
-    Requests are few; filings many and skewed (one filer may hold a large
-    share).  The equi-join on CIK lets AQE broadcast the request side when it
-    is small and split a hot filer's partition otherwise, and the ranking
-    first keeps a fixed top-L per request (L = the largest row limit asked
-    for, one scalar) so Catalyst limits each group before the shuffle."""
+    Requests that ask the same are answered once.  One filer may hold a large
+    share of all filings, so these are dealt over ``FILER_PARTS`` parts, each
+    part keeps the newest that match, and only those are ranked together; L, the
+    largest row limit asked for, is one scalar, so Catalyst limits each part
+    before its shuffle too."""
     req = cik_requests(requests).select(
         "request_id", "ncik", F.upper(strip_blanks(F.col("form_type"))).alias("want_form"),
         "before_date", F.coalesce(F.col("max_rows"), F.lit(default_rows)).alias("limit_rows"))
+    largest = int(req.agg(F.max("limit_rows")).first()[0] or default_rows)
+    questions = req.select(*QUESTION).distinct().withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(FILER_PARTS - 1))))
     f = filings.where(~F.col("formtype").isin(OWNERSHIP_FORMS) | F.col("formtype").isNull()) \
-        .select(F.col("cik").alias("ncik"), "companyname", "formtype", "filingdate", "id", "link")
-    joined = req.join(f, "ncik").where(
+        .select(F.col("cik").alias("ncik"), F.pmod(F.xxhash64("link"), F.lit(FILER_PARTS)).cast("int").alias("part"),
+                "companyname", "formtype", "filingdate", "id", "link")
+    matching = questions.join(f, ["ncik", "part"]).where(
         (F.col("want_form").isNull() | F.col("formtype").startswith(F.col("want_form")))
         & (F.col("before_date").isNull() | (F.col("filingdate") <= F.col("before_date"))))
-    largest = req.agg(F.max("limit_rows")).first()[0] or default_rows
-    w = Window.partitionBy("request_id").orderBy(*newest_first())
-    ranked = joined.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= int(largest))
-    return ranked.where(F.col("rank") <= F.col("limit_rows")).select(
+    for group in ([*QUESTION, "part"], QUESTION):
+        newest = Window.partitionBy(*group).orderBy(*newest_first())
+        matching = matching.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") <= largest)
+    answers = matching.select(*(F.col(c).alias(f"asked_{c}") for c in QUESTION), "rank", "companyname", "formtype", "filingdate", "id", "link")
+    same = [F.col(c).eqNullSafe(F.col(f"asked_{c}")) for c in QUESTION]
+    return req.join(answers, same).where(F.col("rank") <= F.col("limit_rows")).select(
         "request_id", F.col("rank").cast("int").alias("rank"), F.col("ncik").alias("cik"),
         "companyname", "formtype", "filingdate", "id", "link")
 

@@ -15,7 +15,7 @@ from filingkit.operators import catalog as cat
 from filingkit.operators import facts as fx
 from filingkit.operators import index as ix
 from filingkit.operators import plan as pl
-from filingkit.plans.index_reports import calendar
+from filingkit.operators.likely import with_likely_keys
 from filingkit.session import new_run_dir
 from filingkit.sources import csv_files, feeds, tables, versioned
 
@@ -97,26 +97,23 @@ def facts_for_index(feed_docs: DataFrame, archives: DataFrame, from_year: int |
     give every indexed filing's facts (error rows included) with its CIK, form
     and date; index rows whose archive is not held give a 'not mirrored' row.
 
-    The feed months are a filter on the stored table (pushed to the scan).
-    Archives are looked up by filing_id in any month; the semi-join on the
-    planned ids lets Spark prune archives before they are parsed (broadcast or
-    runtime filter, chosen from measured sizes)."""
+    Only feeds of those years are read.  Archives are looked up by filing_id in
+    any month, and stay where they are read: a bitmap of the indexed ids picks
+    those to parse, and only the facts they yield are joined with the index."""
     spark = feed_docs.sparkSession
-    months = calendar(spark, from_year, to_year).select("year", "month")
-    docs = feed_docs.join(F.broadcast(months), ["year", "month"], "left_semi")
+    if from_year is None and to_year is None:
+        raise ValueError("give from_year, to_year or both")
+    years = [y for y in (from_year, to_year) if y is not None]
+    docs = feed_docs.where(F.col("year").between(years[0], years[-1]) & F.col("month").between(1, 12))
     items = feeds.feed_items(docs, ["feed_id", "year", "month"])
     _route, _source, filing_id = pl.archive_route()
     keyed = items.withColumn("filing_id", filing_id)
     index = ix.filing_index(keyed, ("feed_id", "filing_id"))
     index.write.mode("errorifexists").parquet(f"{out_dir}/index")
-    indexed = spark.read.parquet(f"{out_dir}/index")
-    wanted = indexed.select("filing_id").where(F.col("filing_id").isNotNull()).distinct()
-    held = archives.join(wanted, "filing_id", "left_semi")
-    facts = fx.extract_custom_facts(held)
-    held_ids = held.select("filing_id").distinct()
-    listing = indexed.select("filing_id", "cik", "formtype", "filingdate")
+    listing = spark.read.parquet(f"{out_dir}/index").select("filing_id", "cik", "formtype", "filingdate")
+    facts = fx.extract_custom_facts(with_likely_keys(archives, listing, "filing_id"))
     found = facts.join(listing, "filing_id")
-    missing = listing.join(held_ids, "filing_id", "left_anti")
+    missing = listing.join(archives.select("filing_id"), "filing_id", "left_anti")
     null_cols = [F.lit(None).cast(f.dataType).alias(f.name) for f in facts.schema.fields
                  if f.name not in ("filing_id", "error")]
     missing = missing.select("filing_id", *null_cols, F.lit(NOT_MIRRORED).alias("error"), "cik", "formtype", "filingdate")

@@ -157,3 +157,19 @@ def test_company_filings_and_directory_search(spark, index):
     terms = spark.createDataFrame([(1, "hortonworks"), (2, "works horton")], "term_id long, term string")
     found = sorted((r.term_id, r.cik) for r in lk.search_companies(directory, terms).collect())
     assert found == [(1, "1"), (2, "1"), (2, "2")]
+
+
+def test_equal_requests_and_a_hot_filer_get_the_newest_filings(spark):
+    # made-up filings, nearly all of one filer
+    rows = [("0000000007" if i % 50 else "0000000008", "A", "10-K" if i % 3 else None, dt.date(2015, 1, 1) + dt.timedelta(days=i * 37 % 900), f"id{i}" if i % 4 else None, f"l{i}")
+            for i in range(1500)]
+    filings = spark.createDataFrame(rows, "cik string, companyname string, formtype string, filingdate date, id string, link string")
+    asked = [(k, "cik", "7", form, before, n) for k, (form, before, n) in enumerate(
+        [(None, None, 40), (None, None, 3), ("10-K", None, None), ("10-k ", None, 5), (None, dt.date(2016, 1, 1), 5), (None, None, None)])] + [(9, "cik", "8", None, None, 100)]
+    requests = spark.createDataFrame(asked, "request_id long, kind string, cik string, form_type string, before_date date, max_rows int")
+    got = {(r.request_id, r.rank): r.link for r in lk.lookup_filings(requests, filings).collect()}
+    want = {}
+    for k, _, cik, form, before, n in asked:
+        found = [(r[0], r[1], r[2], r[3], r[4], None, r[5]) for r in rows if r[0].endswith(cik) and (form is None or r[2] == "10-K") and (before is None or r[3] <= before)]
+        want |= {(k, i): f[6] for i, f in enumerate(sorted(found, key=lambda f: (-f[3].toordinal(), f[4] is None, [-ord(c) for c in f[4] or ""] + [0], f[2] or "", f[6]))[:n or 10], 1)}
+    assert got == want
