@@ -95,7 +95,7 @@ def mix(docs: DataFrame, weights: DataFrame, total_share: float, size: str = "si
     to ``most``.  ``weights`` has every source, null too, with its ``weight``;
     together the targets are ``total_share`` of all sizes.
 
-    Rounding goes by the hash of the columns ``by`` and ``size``, so reruns
+    Rounding goes by the hash of the columns ``by``, source and size, so reruns
     agree and rows that repeat them are treated alike.  Documents of size 0 add
     nothing and stay once."""
     path = new_run_dir(docs.sparkSession, "mix")
@@ -107,7 +107,7 @@ def mix(docs: DataFrame, weights: DataFrame, total_share: float, size: str = "si
     everything = totals.agg(F.sum("source_size")).first()[0] or 0
     tilts = stored(balance(sizes, capped_targets(weighed, total_share * everything, most), most), path + "/tilts")
 
-    ticket = F.xxhash64(*by, size)
+    ticket = F.xxhash64(*by, source, size)
     rate = _rate(F.col("size"), F.col("tilt"), most)
     rates = stored(
         docs.select(F.col(source).alias("source"), F.col(size).cast("long").alias("size"), ticket.alias("ticket"))

@@ -13,8 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from filingkit.session import ship_package
 
-# Text bytes that one numpy pass takes; a longer text is a pass of its own.
-PASS_BYTES = 4 * 1024 * 1024
+# Text bytes that one numpy pass takes, with some 60 times as much memory; a
+# longer text is a pass of its own.
+PASS_BYTES = 1024 * 1024
 
 
 # Stands for every byte between words; it occurs in no UTF-8 text.
