@@ -2,10 +2,17 @@
 
 Each stage takes the documents that the one before kept and is stored before
 the next reads it, so a run can be followed, and resumed, stage by stage.
+
+Stages take any columns besides those of ``READ`` and hand them on unchanged,
+whatever their names.  Documents without text count as empty ones.  An empty
+table stays empty.
 """
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +22,35 @@ from filingkit.session import new_run_dir, stored
 from filingkit.sources.tables import read_table
 
 
+READ = ["doc_id", "text", "source", "n_chars"]
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _with_other_columns(stage: Stage) -> Stage:
+    """``stage`` for tables with more columns than it reads.  Those travel in
+    one struct, so none clashes with what the operators add."""
+
+    @functools.wraps(stage)
+    def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in READ]
+        if not others:
+            return stage(spark, docs, sf_dir)
+        out = stage(spark, docs.select(*READ, F.struct(*(f"`{c}`" for c in others)).alias("others")), sf_dir)
+        added = [c for c in out.columns if c not in (*READ, "others")]
+        return out.select(*(F.col(c) if c in READ else F.col("others").getField(c).alias(c) for c in docs.columns if c not in added), *added)
+
+    return run
+
+
+@_with_other_columns
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that the quality model rejects."""
+    """Drops documents that the quality model rejects.  Repeated rows are
+    judged alike."""
     scored = queries.score_quality(docs, read_table(spark, sf_dir, "labels"), keep=docs.columns)
     return scored.where(F.col("score") >= quality_model.GOOD_SCORE).select(docs.columns)
 
 
+@_with_other_columns
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts lines that an earlier document has; a document of which nothing but
     blank lines is left is a copy and goes."""
@@ -30,20 +60,26 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
             .withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")).cast("long")).select(docs.columns))
 
 
+@_with_other_columns
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
+    """Keeps one document of each group of near-duplicates, and one of rows that
+    repeat id and text.  Empty texts are near nothing: each stays."""
     return trie_join.one_of_each(docs)
 
 
+@_with_other_columns
 def unseen_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark; an empty benchmark
+    drops none."""
     found = decontamination.find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
     return found.where(F.size("leaks") == 0).select(docs.columns)
 
 
+@_with_other_columns
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats and drops documents until each source has its share of words;
-    ``copy`` counts a document's copies from 1."""
+    ``copy`` counts a document's copies from 1 and replaces a column of that name.
+    Documents without words stay once; no source is a source too."""
     mixed = queries.mix_sources(docs.withColumn("size", F.size(words(F.col("text"))).cast("long")))
     return (mixed.where(F.col("copies") > 0).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select(*docs.columns, "copy"))
