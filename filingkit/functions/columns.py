@@ -6,6 +6,8 @@ code generation.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -65,3 +67,9 @@ def month_end(year: Column, month: Column) -> Column:
     """Last day of a (year, month); NULL when the month is out of range."""
     ok = month.between(1, 12) & year.between(1, 9999)
     return F.when(ok, F.last_day(F.make_date(year, month, F.lit(1))))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often
+    ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -11,7 +11,7 @@ from filingkit.sources.archives import latest_per_filing, parse_instances
 
 # Output column and the standard tag that reports it, in lower case.
 AMOUNTS = [
-    ("revenue", "us-gaap:revenues"),
+    ("revenues", "us-gaap:revenues"),
     ("operating_income", "us-gaap:operatingincomeloss"),
     ("net_income", "us-gaap:netincomeloss"),
     ("assets", "us-gaap:assets"),

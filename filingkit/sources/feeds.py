@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from filingkit.functions.columns import once
+
 _PROLOG_ENCODING = re.compile(rb"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._:-]+)["']""")
 
 # The declared shape of one feed <item>.  Reading with a declared schema keeps
@@ -130,19 +132,24 @@ def decode_declared(content: Column) -> Column:
 def plain_items(text: Column) -> Column:
     """The same document with every item tag written ``<item>`` or ``</item>``:
     comments are left out, and CDATA sections become escaped text, so that tags
-    inside them are no tags."""
-    bare = F.regexp_replace(text, r"(?s)<!--.*?-->|(<!\[CDATA\[.*?\]\]>)", "$1")
+    inside them are no tags.  Documents without either are only searched."""
 
     def escaped(part: Column, i: Column) -> Column:
         inside = F.substring_index(part, "]]>", 1)
         safe = F.replace(F.replace(F.replace(inside, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
         return F.when(i == 0, part).otherwise(F.concat(safe, F.substring(part, F.length(inside) + 4, F.length(part))))
 
-    sections = F.array_join(F.transform(F.split(bare, r"<!\[CDATA\["), escaped), "")
-    plain = F.when(text.contains("<!--") | text.contains("<![CDATA["), sections).otherwise(text)
-    tags = F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, r"<item(\s[^>]*)?/>", "<item></item>"), r"<item\s[^>]*>", ITEM_OPEN),
-                            r"</item\s+>", ITEM_CLOSE)
-    return F.when(plain.rlike(r"<item[\s/]|</item\s"), tags).otherwise(plain)
+    def unwrapped(t: Column) -> Column:
+        bare = F.regexp_replace(t, r"(?s)<!--.*?-->|(<!\[CDATA\[.*?\]\]>)", "$1")
+        sections = F.array_join(F.transform(F.split(bare, r"<!\[CDATA\["), escaped), "")
+        return F.when(t.contains("<!--") | t.contains("<![CDATA["), sections).otherwise(t)
+
+    def respelled(t: Column) -> Column:
+        tags = F.regexp_replace(F.regexp_replace(F.regexp_replace(t, r"<item(\s[^>]*)?/>", "<item></item>"), r"<item\s[^>]*>", ITEM_OPEN),
+                                r"</item\s+>", ITEM_CLOSE)
+        return F.when(t.rlike(r"<item[\s/]|</item\s"), tags).otherwise(t)
+
+    return once(text, lambda t: once(unwrapped(t), respelled))
 
 
 def _is_rss_channel(text: Column) -> Column:
