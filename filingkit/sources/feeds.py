@@ -139,17 +139,13 @@ def plain_items(text: Column) -> Column:
         safe = F.replace(F.replace(F.replace(inside, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
         return F.when(i == 0, part).otherwise(F.concat(safe, F.substring(part, F.length(inside) + 4, F.length(part))))
 
-    def unwrapped(t: Column) -> Column:
+    def rewritten(t: Column) -> Column:
         bare = F.regexp_replace(t, r"(?s)<!--.*?-->|(<!\[CDATA\[.*?\]\]>)", "$1")
-        sections = F.array_join(F.transform(F.split(bare, r"<!\[CDATA\["), escaped), "")
-        return F.when(t.contains("<!--") | t.contains("<![CDATA["), sections).otherwise(t)
-
-    def respelled(t: Column) -> Column:
-        tags = F.regexp_replace(F.regexp_replace(F.regexp_replace(t, r"<item(\s[^>]*)?/>", "<item></item>"), r"<item\s[^>]*>", ITEM_OPEN),
+        plain = F.array_join(F.transform(F.split(bare, r"<!\[CDATA\["), escaped), "")
+        return F.regexp_replace(F.regexp_replace(F.regexp_replace(plain, r"<item(\s[^>]*)?/>", "<item></item>"), r"<item\s[^>]*>", ITEM_OPEN),
                                 r"</item\s+>", ITEM_CLOSE)
-        return F.when(t.rlike(r"<item[\s/]|</item\s"), tags).otherwise(t)
 
-    return once(text, lambda t: once(unwrapped(t), respelled))
+    return once(text, lambda t: F.when(t.rlike(r"<(?:item[\s/]|/item\s|!--|!\[CDATA\[)"), rewritten(t)).otherwise(t))
 
 
 def _is_rss_channel(text: Column) -> Column:
