@@ -17,12 +17,12 @@ BITS = 1 << 28
 def with_likely_keys(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
     """The ``rows`` whose ``column`` is among ``keys``, and a few others: with n
     distinct keys, one in ``BITS`` / n of those that are not.  Join what is made
-    of them with the keys to drop the rest.  Null is never among the keys."""
+    of them with the keys to drop the rest.  Null is a key like any other."""
     slot = F.pmod(F.xxhash64(column), F.lit(BITS))
-    bitmap = (keys.where(F.col(column).isNotNull()).select(slot.alias("_slot"))
+    bitmap = (keys.select(slot.alias("_slot"))
               .groupBy(F.bitmap_bucket_number("_slot").alias("_segment")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_slot")).alias("_bits")))
     at = F.bitmap_bit_position(slot)
     byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     held = F.expr("shiftright(_byte, _bit) & 1 = 1")
-    return (rows.where(F.col(column).isNotNull()).withColumn("_segment", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_segment")
+    return (rows.withColumn("_segment", F.bitmap_bucket_number(slot)).join(F.broadcast(bitmap), "_segment")
             .withColumns({"_byte": byte, "_bit": (at % 8).cast("int")}).where(held).select(*rows.columns))

@@ -10,11 +10,13 @@ run sees the same keys as uncovered and does them again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingkit.operators import facts as fx
 from filingkit.operators import index as ix
-from filingkit.session import new_run_dir
+from filingkit.operators.likely import with_likely_keys
+from filingkit.session import new_run_dir, stored
 from filingkit.sources import feeds, tables, versioned
 
 INCREMENTAL_INDEX_COLUMNS = [*ix.INDEX_COLUMNS, "feed_id"]
@@ -87,22 +89,47 @@ FACT_SCHEMA = T.StructType(
 )
 
 
+COPY_SCHEMA = "filing_id string, stored_at timestamp, run string"
+
+
+def write_facts(archives: DataFrame, copies: DataFrame, run: str) -> None:
+    """The facts of ``archives`` as the part ``run`` of a fact table, with the
+    ``copies`` (``filing_id``, ``stored_at``) that they come from."""
+    spark, name = archives.sparkSession, run.rsplit("/", 1)[-1]
+    copies.select("filing_id", "stored_at", F.lit(name).alias("run")).write.mode("overwrite").parquet(f"{run}/covered")
+    ids = spark.read.schema(COPY_SCHEMA).parquet(f"{run}/covered").select(F.col("filing_id").alias("covered_id"))
+    facts = fx.extract_custom_facts(archives).join(ids, F.col("filing_id").eqNullSafe(F.col("covered_id")), "left_semi")
+    facts.select(*fx.FACT_COLUMNS, F.lit(name).alias("run")).write.mode("overwrite").parquet(f"{run}/rows")
+    _commit(spark, run)
+
+
+def current_facts(spark: SparkSession, runs: list[str]) -> DataFrame:
+    """The fact table made of ``runs``: of every filing, the rows of the part
+    that extracted its latest copy, even if that has none."""
+    if not runs:
+        return spark.createDataFrame([], FACT_SCHEMA)
+    copies = spark.read.schema(COPY_SCHEMA).parquet(*(f"{r}/covered" for r in runs))
+    latest = copies.groupBy("filing_id").agg(F.max_by("run", F.struct("stored_at", "run")).alias("run"))
+    rows = spark.read.schema(T.StructType([*FACT_SCHEMA, T.StructField("run", T.StringType())])).parquet(*(f"{r}/rows" for r in runs))
+    same = rows["filing_id"].eqNullSafe(latest["filing_id"]) & (rows["run"] == latest["run"])
+    return rows.join(latest, same, "left_semi").select(*fx.FACT_COLUMNS)
+
+
 def extract_new_filings(archives: DataFrame, root: str) -> int:
-    """Extract facts for filing_ids not extracted by a committed run; the
-    latest stored copy of each new filing_id is used.  Returns the number of
-    filings this run extracted."""
+    """Extract the filings whose latest stored copy no committed run has
+    extracted; their new facts take the place of older ones.  Returns the number
+    of filings this run extracted."""
     spark = archives.sparkSession
-    covered = _covered(spark, root, "filing_id", T.StringType())
-    new = archives.join(covered, "filing_id", "left_anti")
-    run = f"{root.rstrip('/')}/{versioned.new_run_name()}"
-    new.select("filing_id").distinct().write.parquet(f"{run}/covered")
-    ids = spark.read.parquet(f"{run}/covered")
-    if ids.limit(1).count() == 0:
-        return 0
-    todo = archives.join(ids, "filing_id", "left_semi")
-    fx.extract_custom_facts(todo).select(*fx.FACT_COLUMNS).write.parquet(f"{run}/rows")
-    _commit(spark, run)
-    return ids.count()
+    runs = versioned.committed_runs(spark, root)
+    held = (spark.read.schema(COPY_SCHEMA).parquet(*(f"{r}/covered" for r in runs)) if runs else spark.createDataFrame([], COPY_SCHEMA))
+    held = held.groupBy(F.col("filing_id").alias("held_id")).agg(F.max("stored_at").alias("held_at"))
+    newest = archives.groupBy("filing_id").agg(F.max("stored_at").alias("stored_at"))
+    is_new = F.col("held_at").isNull() & (F.col("stored_at").isNotNull() | F.col("held").isNull()) | (F.col("stored_at") > F.col("held_at"))
+    new = newest.join(held.withColumn("held", F.lit(True)), F.col("filing_id").eqNullSafe(F.col("held_id")), "left").where(is_new)
+    new = stored(new.select("filing_id", "stored_at"), new_run_dir(spark, "new-filings"))
+    if n := new.count():
+        write_facts(with_likely_keys(archives, new, "filing_id"), new, f"{root.rstrip('/')}/{versioned.new_run_name()}")
+    return n
 
 
 def incremental_fact_extraction(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -112,4 +139,4 @@ def incremental_fact_extraction(spark: SparkSession, data_dir: str, root: str |
     archives = tables.filing_archives(spark, data_dir)
     extract_new_filings(archives, root)
     extract_new_filings(archives, root)
-    return stored_rows(spark, root, FACT_SCHEMA)
+    return current_facts(spark, versioned.committed_runs(spark, root))

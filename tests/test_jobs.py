@@ -154,10 +154,17 @@ def test_incremental_facts_extract_each_filing_once(spark, tmp_path):
     stopped = f"{root}/{versioned.new_run_name()}"
     _archives_df(spark, [b]).select("filing_id").write.parquet(f"{stopped}/covered")
     grown = _archives_df(spark, [a, b, bad, again])
-    assert incremental.extract_new_filings(grown, root) == 2
+    assert incremental.extract_new_filings(grown, root) == 3
     assert incremental.extract_new_filings(grown, root) == 0
-    stored = incremental.stored_rows(spark, root, incremental.FACT_SCHEMA)
-    assert _fact_bag(stored) == _fact_bag(fx.extract_custom_facts(grown))
+
+    def stored():
+        return _fact_bag(incremental.current_facts(spark, versioned.committed_runs(spark, root)))
+
+    assert stored() == _fact_bag(fx.extract_custom_facts(grown))
+    # a later copy replaces all facts of its filing, an older one that turns up late none
+    grown = grown.unionByName(_archives_df(spark, [("0000000042-a-xbrl.zip", 9, b"broken"), ("0000000007-b-xbrl.zip", 0, b"older")]))
+    assert incremental.extract_new_filings(grown, root) == 1
+    assert stored() == _fact_bag(fx.extract_custom_facts(grown))
 
 
 def test_stream_facts_restart_adds_nothing_twice(spark, tmp_path):
@@ -179,6 +186,10 @@ def test_stream_facts_restart_adds_nothing_twice(spark, tmp_path):
                                  ("0000000042-a-xbrl.zip", 5, make_zip([("a.xml", INSTANCE)]))])
     later.coalesce(1).write.mode("append").parquet(str(src))
     run()
+    # made-up late copies: one newer than what was extracted, one older, one repeated
+    for rows in ([("0000000007-b-xbrl.zip", 7, b"broken")], [("0000000042-a-xbrl.zip", 2, b"older")],
+                 [("0000000042-a-xbrl.zip", 5, make_zip([("a.xml", INSTANCE)]))]):
+        _archives_df(spark, rows).coalesce(1).write.mode("append").parquet(str(src))
     run()
     whole = spark.read.parquet(str(src))
     assert _fact_bag(streams.read_stream_facts(spark, out)) == _fact_bag(fx.extract_custom_facts(whole))
