@@ -52,32 +52,60 @@ _CLOSED_BY = {"li": frozenset(["ul", "ol"]), "dt": frozenset(["dl"]), "dd": froz
 
 @lru_cache(maxsize=20_000)
 def _style(tag: str, attributes: str) -> tuple[str, str]:
-    """The style of an element and its part: ``other`` (no article), ``head``
+    """The style of an element and its part: ``other`` (no article), ``named``
+    (none by its names, which may also tell what else a wrapper holds), ``head``
     (no article unless inside one), ``main`` or none."""
     given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)} if attributes.strip(" /") else {}
     names = [x.lower() for x in _NAME_PART.findall(f"{given.get('class', '')} {given.get('id', '')}")]
     style = ".".join([tag, *sorted(set(names))])
     hidden = "hidden" in given or given.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", given.get("style", ""), re.I)
-    if tag in _OTHER_TAGS or hidden or given.get("role", "").lower() in _OTHER_ROLES or (tag not in ("body", "html") and _OTHER_NAMES.intersection(names)):
+    if tag in _OTHER_TAGS or hidden or given.get("role", "").lower() in _OTHER_ROLES:
         return style, "other"
+    if tag not in ("body", "html") and _OTHER_NAMES.intersection(names):
+        return style, "named"
     if tag == "header" or (tag == "div" and "header" in names):
         return style, "head"
     return style, "main" if tag in ("article", "main") or given.get("role") == "main" else ""
 
 
+# What happens to text: it stays, its element's names speak against it, it is an
+# article inside such an element and stays if the page has no other, or it goes.
+_STAYS, _NAMED, _HELD, _GOES = range(4)
+
+
+def _fate(part: str, outside: int, inside: bool) -> int:
+    """The fate of the text of an element in one whose text fares ``outside``."""
+    if part == "other" or (part == "head" and not inside):
+        return _GOES
+    if part == "named":
+        return max(outside, _GOES if inside else _NAMED)
+    return _HELD if part == "main" and outside == _NAMED else outside
+
+
 def blocks(html: str) -> list[tuple[str, str]]:
     """The text blocks that may belong to the article, in page order, each with
     its branch.  If the page marks an article, only what is inside counts."""
     found: list[tuple[str, str, bool]] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, branch, other, inside an article
+    held: list[tuple[str, str]] = []
+    stack: list[tuple[str, str, int, bool]] = [("", "", _STAYS, False)]  # tag, branch, fate, inside an article
     text: list[str] = []
+    dropped: list[int] = []  # the open inline element that is no article: its place in the stack, where its text begins
     at = 0
 
+    def end_dropped() -> None:
+        if dropped:
+            del text[dropped[1]:]
+            dropped.clear()
+
     def end_block() -> None:
+        end_dropped()
         if text:
-            words = "".join(text).split()
-            if words and not stack[-1][2]:
-                found.append((stack[-1][1], " ".join(words), stack[-1][3]))
+            words = " ".join("".join(text).split())
+            _, branch, fate, inside = stack[-1]
+            if words and fate == _STAYS:
+                found.append((branch, words, inside))
+            elif words and fate == _HELD:
+                held.append((branch, words))
             text.clear()
 
     while at < len(html):
@@ -102,8 +130,8 @@ def blocks(html: str) -> list[tuple[str, str]]:
                 end_block()
             for k in range(len(stack) - 1, 0, -1):
                 if stack[k][0] == tag:
-                    if tag in _INLINE and stack[k][2] != stack[k - 1][2]:
-                        end_block()
+                    if dropped and k <= dropped[0]:
+                        end_dropped()
                     del stack[k:]
                     break
                 if tag == "p" and stack[k][0] not in _INLINE:
@@ -115,13 +143,9 @@ def blocks(html: str) -> list[tuple[str, str]]:
             continue
         style, part = _style(tag, m[3])
         if tag in _INLINE:
-            if part == "other" and not stack[-1][2]:
-                _, branch, _, inside = stack[-1]
-                kept = text[:]
-                text.clear()
-                stack.append((tag, f"{branch}>{style}", True, inside))
-                if kept:
-                    found.append((branch, " ".join("".join(kept).split()), inside))
+            if part in ("other", "named") and not dropped:
+                dropped[:] = len(stack), len(text)
+                stack.append((tag, *stack[-1][1:]))
             continue
         end_block()
         while len(stack) > 1 and (stack[-1][0] == "p" or stack[-1][0] in _INLINE):  # a block ends an open paragraph
@@ -133,10 +157,12 @@ def blocks(html: str) -> list[tuple[str, str]]:
                     break
                 if stack[k][0] in _CLOSED_BY[tag]:
                     break
-        _, branch, other, inside = stack[-1]
-        stack.append((tag, f"{branch}>{style}", other or part == "other" or (part == "head" and not inside), inside or part == "main"))
+        _, branch, fate, inside = stack[-1]
+        stack.append((tag, f"{branch}>{style}", _fate(part, fate, inside), inside or part == "main"))
     end_block()
     marked = any(inside for _, _, inside in found)
+    if held and not marked:
+        return held
     return [(branch, words) for branch, words, inside in found if words and (inside or not marked)]
 
 
