@@ -31,6 +31,8 @@ from filingkit.llm.words import passes
 from filingkit.session import ship_package, stored
 
 DOCUMENT = np.dtype([("doc", "<i8"), ("start", "<i8")])
+# Text bytes encoded at once: the more, the fewer words are looked up twice.
+PASS_BYTES = 4 * 1024 * 1024
 # Words whose ids a task remembers, and bytes of ids in one batch read back.
 KNOWN_WORDS = 1_000_000
 READ_BYTES = 16 * 1024 * 1024
@@ -110,7 +112,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, name, files, n_docs, n_ids, n_null = TaskContext.get().partitionId(), "", (), 0, 0, 0
-        for batch in passes(batches, "text"):
+        for batch in passes(batches, "text", PASS_BYTES):
             if not files:
                 name = f"{part:07d}-{TaskContext.get().taskAttemptId()}"
                 system, folder = FileSystem.from_uri(path)

@@ -123,15 +123,15 @@ def windows(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray,
     return mix(total[at]), at
 
 
-def passes(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Arrow batches cut so that each holds about ``PASS_BYTES`` of text."""
+def passes(batches: Iterator[pa.RecordBatch], text: str, size: int = PASS_BYTES) -> Iterator[pa.RecordBatch]:
+    """Arrow batches cut so that each holds about ``size`` bytes of text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = utf8(batch.column(text))
         begin = 0
         while begin < batch.num_rows:
-            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + PASS_BYTES, "right")) - 1)
+            end = max(begin + 1, int(np.searchsorted(offsets, offsets[begin] + size, "right")) - 1)
             yield batch.slice(begin, end - begin)
             begin = end
 
