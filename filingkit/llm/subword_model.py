@@ -1,13 +1,12 @@
 """A language model over all subword segmentations of a text.
 
-A fixed piece vocabulary spans a lattice over every word.  The forward
-recursion, in log space, adds up the probability of all paths through it, so a
-word never seen still has a probability.  The vocabulary's own scores weigh
-the paths first; expectation-maximisation over the distinct words of the
-training texts then fits the pieces' probabilities to the corpus, while the
-vocabulary stays as it is.  Words that the corpus does have add their counts,
-each less a discount, whose sum is what the lattice shares out (Pitman-Yor
-smoothing).
+A fixed piece vocabulary spans a lattice over the text; pieces never cross the
+start of a word.  The forward recursion, in log space, adds up the probability
+of all paths through it, so a word never seen still has a probability, and the
+words' sums add up to that of the text.  The vocabulary's own scores weigh the
+paths first; expectation-maximisation over the words of the training texts
+then fits the pieces' probabilities to the corpus, while the vocabulary stays
+as it is.
 """
 
 from __future__ import annotations
@@ -31,7 +30,10 @@ TASK_WORDS = 100_000
 # are at most 1 / SHARED_SHARE such words, whatever the corpus.
 SHARED_SHARE = 1 / 50_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_ROWS = 20_000
+# Spans of words that are looked up at once, of 8 bytes each.
+_SPANS = 2_000_000
+# The piece that ends a text; no word holds this byte.
+END = b"\n"
 
 
 @dataclass
@@ -82,9 +84,11 @@ def word_log_p(words: list[bytes], pieces: Pieces, counts: np.ndarray | None = N
     lengths = np.array([len(w) for w in words])
     for n in np.unique(lengths):
         same = np.flatnonzero(lengths == n)
-        for at in np.array_split(same, -(-len(same) // _ROWS)):
-            text = np.frombuffer(b"".join(b" " + words[i] for i in at), np.uint8).reshape(len(at), n + 1)
-            out[at] = _lattice(text, pieces, slots, expected, None if counts is None else counts[at])
+        spans = int(n + 1) * min(int(n + 1), pieces.longest)
+        for at in np.array_split(same, -(-len(same) * spans // _SPANS)):
+            if len(at):
+                text = np.frombuffer(b"".join(b" " + words[i] for i in at), np.uint8).reshape(len(at), n + 1).T
+                out[at] = _lattice(text, pieces, slots, expected, None if counts is None else counts[at])
     return out, expected
 
 
@@ -93,32 +97,45 @@ def _slot(keys: np.ndarray) -> np.ndarray:
 
 
 def _lattice(text: np.ndarray, pieces: Pieces, slots: np.ndarray, expected: np.ndarray, counts: np.ndarray | None) -> np.ndarray:
-    rows, size = text.shape
-    forward = np.full((size + 1, rows), -np.inf)
-    forward[0] = 0
+    """The log probability of each column of ``text``, words of one length."""
+    size, n = text.shape
+    longest = min(size, pieces.longest)
+    ending = np.full((size + 1, longest, n), -np.inf)  # log p of the piece that ends at a place, by longest - length
     arcs = []
-    for i in range(size):
-        key = np.zeros(rows, np.uint64)
-        for j in range(i + 1, min(size, i + pieces.longest) + 1):
-            key = key * _STEP + text[:, j - 1] + np.uint64(1)
-            found = np.flatnonzero(slots[_slot(key)])
-            at = np.minimum(np.searchsorted(pieces.keys, key[found]), len(pieces.keys) - 1)
-            same = pieces.keys[at] == key[found]
-            found, at = found[same], at[same]
-            if len(found):
-                forward[j, found] = np.logaddexp(forward[j, found], forward[i, found] + pieces.log_p[at])
-                if counts is not None:
-                    arcs.append((i, j, found, at))
+    key = np.zeros((size, n), np.uint64)
+    for length in range(1, longest + 1):
+        key = key[:size - length + 1] * _STEP + text[length - 1:] + np.uint64(1)
+        start, word = np.nonzero(slots[_slot(key)])
+        at = np.minimum(np.searchsorted(pieces.keys, key[start, word]), len(pieces.keys) - 1)
+        same = pieces.keys[at] == key[start, word]
+        start, word, at = start[same], word[same], at[same]
+        ending[start + length, longest - length, word] = pieces.log_p[at]
+        if counts is not None:
+            arcs.append((length, start, word, at))
+    forward = np.full((longest + size + 1, n), -np.inf)  # begins with places before the text, which no path reaches
+    forward[longest] = 0
+    for j in range(1, size + 1):
+        forward[longest + j] = _log_sum(forward[j:longest + j] + ending[j])
+    forward = forward[longest:]
     if counts is not None:
-        backward = np.full((size + 1, rows), -np.inf)
+        backward = np.full((size + longest + 1, n), -np.inf)
         backward[size] = 0
-        for i, j, found, at in reversed(arcs):
-            after = backward[j, found] + pieces.log_p[at]
-            backward[i, found] = np.logaddexp(backward[i, found], after)
-            expected += np.bincount(at, counts[found] * np.exp(forward[i, found] + after - forward[size, found]), len(expected))
+        steps = np.arange(longest)
+        for i in range(size - 1, -1, -1):
+            reach = min(longest, size - i)
+            backward[i] = _log_sum(backward[i + 1:i + reach + 1] + ending[i + 1 + steps[:reach], longest - 1 - steps[:reach]])
+        for length, start, word, at in arcs:
+            path = forward[start, word] + pieces.log_p[at] + backward[start + length, word] - forward[size, word]
+            expected += np.bincount(at, counts[word] * np.exp(path), len(expected))
     return forward[size]
 
 
+def _log_sum(x: np.ndarray) -> np.ndarray:
+    top = np.maximum(x.max(0), -1e300)
+    with np.errstate(divide="ignore"):
+        return top + np.log(np.exp(x - top).sum(0))
+
+
 def count_words(docs: DataFrame, text: str, training: Column) -> DataFrame:
     """Every word of the corpus (``key``, ``word``) with its count in the
     training texts, ``seen``, and in all texts, ``times``."""
@@ -138,22 +155,25 @@ def count_words(docs: DataFrame, text: str, training: Column) -> DataFrame:
         F.min("word").alias("word"), F.sum("seen").alias("seen"), F.sum("times").alias("times"))
 
 
-def fit_pieces(vocabulary: DataFrame, pieces: Pieces, rounds: int = ROUNDS) -> Pieces:
-    """The pieces with probabilities fitted to the training words, each counted
-    once: new words are like the rare ones, which these mostly are."""
+def fit_pieces(vocabulary: DataFrame, pieces: Pieces, ends: int, rounds: int = ROUNDS) -> Pieces:
+    """The pieces with probabilities fitted to the training texts: ``seen``
+    times each word of ``vocabulary``, and ``ends`` ends of a text."""
     for _ in range(rounds):
         shared = vocabulary.sparkSession.sparkContext.broadcast(pieces)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words = [word for batch in batches for word in batch.column("word").to_pylist()]  # about TASK_WORDS
-            total = word_log_p(words, shared.value, np.ones(len(words)))[1]
+            total = np.zeros(len(shared.value.keys))
+            for batch in batches:
+                total += word_log_p(batch.column("word").to_pylist(), shared.value, batch.column("seen").to_numpy().astype(float))[1]
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["piece", "expected"])
 
-        found = (vocabulary.where("seen > 0").select("word").mapInArrow(run, "piece long, expected double")
+        found = (vocabulary.where("seen > 0").select("word", "seen").mapInArrow(run, "piece long, expected double")
                  .groupBy("piece").agg(F.sum("expected").alias("expected")).toArrow())
+        shared.unpersist()
         p = np.full(len(pieces.keys), 1e-3)
         p[found.column("piece").to_numpy()] += found.column("expected").to_numpy()
+        p[np.searchsorted(pieces.keys, np.uint64(_key(END)))] += ends
         pieces = Pieces(pieces.keys, np.log(p / p.sum()), pieces.longest)
     return pieces
 
@@ -162,7 +182,7 @@ def score_texts(docs: DataFrame, training: Column, pieces: Pieces, text: str = "
     """One row per row of ``docs``: ``doc_id``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens that the training texts have), ``train_tokens``,
     ``base_score`` (log10 of the add-half unigram probability) and ``score``
-    (log10 of this model's).  ``training`` marks the texts to learn from; a
+    (log10 of the sum over all segmentations).  ``training`` marks the texts to learn from; a
     null text is an empty one and has its end only.
 
     Counts of frequent words go to every task.  The other words of each text
@@ -172,30 +192,28 @@ def score_texts(docs: DataFrame, training: Column, pieces: Pieces, text: str = "
     spark = docs.sparkSession
     path = new_run_dir(spark, "words")
     counted = stored(count_words(docs, text, training), path + "/counted")
-    words = counted.agg(F.sum("seen"), F.expr("count_if(seen > 0)"), F.expr("count_if(seen = 1)"), F.expr("count_if(seen = 2)"), F.sum("times")).first()
+    words = counted.agg(F.sum("seen"), F.expr("count_if(seen > 0)"), F.sum("times")).first()
     ends = docs.where(F.coalesce(training, F.lit(False))).count()
-    n, kinds, all_words = (words[0] or 0) + ends, words[1] + (ends > 0), words[4] or 0
-    discount = max(0.1, words[2] / (words[2] + 2 * words[3] + 1))
-    unseen = discount * kinds + 1
+    n, kinds, all_words = (words[0] or 0) + ends, words[1] + (ends > 0), words[2] or 0
     counted = counted.repartition(max(1, counted.count() // TASK_WORDS))
-    fitted = spark.sparkContext.broadcast(fit_pieces(counted, pieces))
+    pieces = fit_pieces(counted, pieces, ends)
+    fitted = spark.sparkContext.broadcast(pieces)
 
-    def logs(seen: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (np.log10((seen + 0.5) / (n + 0.5 * (kinds + 1))),
-                np.logaddexp(np.log(np.maximum(seen - discount, 1e-300)), np.log(unseen) + prior) / np.log(10) - np.log10(n + 1))
+    def plain(seen: np.ndarray) -> np.ndarray:
+        return np.log10((seen + 0.5) / (n + 0.5 * (kinds + 1)))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = batch.column("seen").to_numpy()
-            base, own = logs(seen, word_log_p(batch.column("word").to_pylist(), fitted.value)[0])
+            own = word_log_p(batch.column("word").to_pylist(), fitted.value)[0] / np.log(10)
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("times"), pa.array((seen > 0).astype(np.int32)),
-                                              pa.array(base), pa.array(own)], ["key", "times", "known", "base", "own"])
+                                              pa.array(plain(seen)), pa.array(own)], ["key", "times", "known", "base", "own"])
 
     weighed = stored(counted.mapInArrow(weigh, "key long, times long, known int, base double, own double"), path + "/weighed")
     frequent = weighed.where(F.col("times") >= max(all_words * SHARED_SHARE, 1)).orderBy("key").toArrow()
     table = np.stack([frequent.column(c).to_numpy().astype(float) for c in ("known", "base", "own")], axis=1)
     common = spark.sparkContext.broadcast((frequent.column("key").to_numpy(), table))
-    end_base, end_own = (float(x) for x in logs(np.array(float(ends)), np.array(np.log(0.5 / unseen))))
+    end_base, end_own = float(plain(np.array(ends))), float(pieces.log_p[np.searchsorted(pieces.keys, np.uint64(_key(END)))] / np.log(10))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each text a row with the sums over its frequent words, and a row
