@@ -9,6 +9,7 @@ marked as rejected.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filingkit.llm.sampling import hash_sample
-from filingkit.llm.words import GAP, SPACED, utf8, with_columns
+from filingkit.llm.words import GAP, SPACED, passes, utf8, with_columns
+from filingkit.session import ship_package
 
 GRAMS = 4096
 CENTROIDS = 3
-# Texts that a model is fitted on, chosen by the hash of their content.
+# Different texts that centroids are fitted on, in equal parts for each
+# language, chosen by the hash of their content.
 FIT_TEXTS = 6000
 # Share of training texts of a language that lie beyond its rejection distance.
 REJECTED_SHARE = 0.005
@@ -58,10 +60,19 @@ def _vectors(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def fit(labelled: DataFrame, text: str = "text", language: str = "lang", max_texts: int = FIT_TEXTS,
         per_language: int = CENTROIDS) -> Centroids:
-    """Centroids of the texts with a language.  At most about ``max_texts``
-    texts are used, picked by hash, so the model costs the same at any size."""
-    chosen = hash_sample(labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-                         .select(F.col(text).alias("text"), F.col(language).alias("lang")), ["text"], max_texts)
+    """Centroids of the texts with a language.  Each language gives its share
+    of about ``max_texts`` different texts, picked by hash, so the centroids
+    cost the same at any size and a rare language is learnt like a frequent
+    one.  How many texts have a gram is counted over all of them."""
+    known = (labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
+             .select(F.col(text).alias("text"), F.col(language).alias("lang"), F.xxhash64(text).alias("hash")))
+    sizes = {r["lang"]: r["texts"] for r in known.groupBy("lang").agg(F.approx_count_distinct("hash").alias("texts")).collect()}
+    if not sizes:
+        return Centroids(np.ones(GRAMS, np.float32), np.zeros((0, GRAMS), np.float32), [], np.zeros(0))
+    share = max(max_texts // len(sizes), per_language)
+    limits = known.sparkSession.createDataFrame([(k, int((1 << 40) * min(1.0, share / n))) for k, n in sizes.items()], "lang string, below long")
+    chosen = (known.join(F.broadcast(limits), "lang").where(F.pmod("hash", F.lit(1 << 40)) < F.col("below"))
+              .groupBy("lang", "hash").agg(F.min("text").alias("text")))
 
     def compute(batch: pa.RecordBatch) -> list:
         return [[np.minimum(gram_counts(batch.column("text").slice(i, 1))[0], 65535).astype(np.uint16).tobytes()
@@ -69,12 +80,9 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", max_tex
 
     rows = with_columns(chosen, "text", "grams binary", compute).select("lang", "grams").toArrow()
     names = np.array(rows.column("lang").to_pylist(), object)
-    if not len(names):
-        return Centroids(np.ones(GRAMS, np.float32), np.zeros((0, GRAMS), np.float32), [], np.zeros(0))
     counts = np.stack([np.frombuffer(x, np.uint16) for x in rows.column("grams").to_pylist()]).astype(np.float32)
     order = np.lexsort((counts @ np.arange(1, GRAMS + 1), names))
-    names, counts = names[order], counts[order]
-    idf = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
+    names, counts, idf = names[order], counts[order], gram_weights(known)
     vectors, centres, languages, least = _vectors(counts, idf), [], [], []
     for name in sorted(set(names)):
         own = vectors[names == name]
@@ -86,6 +94,24 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", max_tex
     return Centroids(idf, np.concatenate(centres), languages, np.array(least))
 
 
+def gram_weights(texts: DataFrame) -> np.ndarray:
+    """The inverse document frequency of each gram over all ``texts``."""
+    ship_package(texts.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having = np.zeros(GRAMS + 1, np.int64)  # the last one counts texts
+        for batch in passes(batches, "text"):
+            for i in range(0, batch.num_rows, _ROWS):
+                having[:GRAMS] += (gram_counts(batch.column("text").slice(i, _ROWS)) > 0).sum(0)
+            having[GRAMS] += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(GRAMS + 1)), pa.array(having)], ["gram", "texts"])
+
+    found = texts.select("text").mapInArrow(run, "gram long, texts long").groupBy("gram").agg(F.sum("texts").alias("texts")).toArrow()
+    having = np.zeros(GRAMS + 1)
+    having[found.column("gram").to_numpy()] = found.column("texts").to_numpy()
+    return (np.log((1 + having[GRAMS]) / (1 + having[:GRAMS])) + 1).astype(np.float32)
+
+
 def _cluster(own: np.ndarray, k: int, steps: int = 15) -> np.ndarray:
     """Spherical k-means; each start is the text farthest from those before."""
     means = own.mean(0, keepdims=True)

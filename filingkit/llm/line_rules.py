@@ -10,12 +10,24 @@ from filingkit.llm.columns import bind, lines, words
 SYMBOLS = "[#*$%&|<>]"
 # A text is rejected when the lines that fail hold more than this share of it.
 LOST_SHARE = 0.5
-# Boilerplate phrases count in lines of at most so many characters; prose may mention them.
+# Boilerplate phrases count in lines of at most so many characters.
 PHRASE_LINE_CHARS = 200
+# What sites say about themselves, in English, German, French and Spanish, in
+# lower case.  No entry is a single word, as prose has those too.
 PHRASES = (
-    r"(?i)\b(cookies?|privacy policy|terms of (use|service)|all rights reserved|javascript|sign (in|up)|log ?in|subscribe|newsletter"
-    r"|copyright|read more|click here|share this)\b|©|lorem ipsum"
+    r"all rights reserved", r"(we|site|website) uses? cookies", r"accept (all )?cookies", r"cookie (policy|settings|preferences)",
+    r"(enable|activate) javascript", r"javascript is (disabled|required)", r"subscribe to our", r"(our|free|weekly|daily) newsletter",
+    r"sign (in|up) (to|for|with|now)", r"log ?in to (your|continue)", r"click here (to|for)", r"share this (article|page|post|story)",
+    r"(copyright|©|\(c\)) ?(©|\(c\))? ?(19|20)[0-9][0-9]", r"lorem ipsum",
+    r"alle rechte vorbehalten", r"(verwendet|verwenden|nutzt|nutzen) (wir )?cookies", r"cookies (akzeptieren|zulassen)", r"javascript aktivieren",
+    r"newsletter (abonnieren|bestellen)", r"(unseren|zum) newsletter", r"jetzt (anmelden|registrieren)", r"(klicken sie hier|hier klicken)",
+    r"(artikel|seite) teilen",
+    r"tous droits réservés", r"(utilise|utilisons) des cookies", r"accepter (les|tous les) cookies", r"activer javascript",
+    r"(abonnez|inscrivez)-vous à", r"notre (newsletter|lettre d['’]information)", r"cliquez ici", r"partager cet article",
+    r"todos los derechos reservados", r"(utiliza|utilizamos|usa|usamos) cookies", r"aceptar (las |todas las )?cookies", r"(active|activar) javascript",
+    r"suscr[ií]b(ete|ase) a", r"nuestro bolet[ií]n", r"(haz|haga) clic aqu[ií]", r"compartir este art[ií]culo",
 )
+_SITE_PHRASE = rf"(?<!\p{{L}})({'|'.join(PHRASES)})(?!\p{{L}})"
 
 
 def failed_rule(line: Column) -> Column:
@@ -25,7 +37,7 @@ def failed_rule(line: Column) -> Column:
     does not end like a sentence)."""
     return (F.when(F.regexp_count(line, F.lit(r"[|»›•·]|\s>\s")) >= 3, "navigation")
             .when(F.regexp_count(line, F.lit(SYMBOLS)) * 10 > F.length(line), "symbols")
-            .when((F.length(line) <= PHRASE_LINE_CHARS) & line.rlike(PHRASES), "boilerplate")
+            .when((F.length(line) <= PHRASE_LINE_CHARS) & F.lower(line).rlike(_SITE_PHRASE), "boilerplate")
             .when(~line.rlike(r"""[.!?…:;。！？।]["'”’»)\]]*\s*$"""), "punctuation"))
 
 

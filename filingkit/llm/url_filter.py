@@ -49,20 +49,45 @@ def matching_rule(site: Column, page: Column, rules: list[tuple[str, str, str]])
 
 def page_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
     """Links from each page to the address it redirects to or calls canonical
-    (``src``, ``dst``).  Addresses relative to the page's host are completed."""
-    tags = F.regexp_extract_all(F.coalesce(html, F.lit("")), F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0))
-    attribute = r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)"""
-    refresh = r"""(?is)\bcontent\s*=\s*["']?[^"'>]*?url\s*=\s*['"]?([^"'\s>]+)"""
+    (``src``, ``dst``).  Relative addresses are completed from the page's own;
+    those of other schemes, such as ``mailto:``, are none.  What stands in
+    comments and scripts is no link."""
+    markup = F.regexp_replace(F.coalesce(html, F.lit("")), r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)", " ")
+    tags = F.regexp_extract_all(markup, F.lit(r"(?is)<(?:link|meta)\b[^>]*>"), F.lit(0))
+    canonical = r"""(?is)^<link\b.*\srel\s*=\s*(?:"(?:[^"]*\s)?canonical[\s"]|'(?:[^']*\s)?canonical[\s']|canonical[\s/>])"""
+    attribute = r"""(?is)\shref\s*=\s*["']?\s*([^"'\s>]+)"""
+    refresh = r"""(?is)\scontent\s*=\s*["']?[^"'>]*?url\s*=\s*['"]?([^"'\s>]+)"""
 
     def target(tag: Column) -> Column:
-        return (F.when(tag.rlike(r"""(?is)^<link\b.*\brel\s*=\s*["']?canonical\b"""), F.regexp_extract(tag, attribute, 1))
-                .when(tag.rlike(r"""(?is)^<meta\b.*\bhttp-equiv\s*=\s*["']?refresh\b"""), F.regexp_extract(tag, refresh, 1)).otherwise(""))
+        return (F.when(tag.rlike(canonical), F.regexp_extract(tag, attribute, 1))
+                .when(tag.rlike(r"""(?is)^<meta\b.*\shttp-equiv\s*=\s*["']?refresh\b"""), F.regexp_extract(tag, refresh, 1)).otherwise(""))
 
     found = pages.select(F.col(url).alias("url"), F.explode(F.transform(tags, target)).alias("to")).where("to != ''")
-    to = F.regexp_replace("to", "&amp;", "&")
-    whole = (F.when(to.contains("://"), to).when(to.startswith("//"), F.concat(F.lit("http:"), to))
-             .when(to.startswith("/"), F.concat(F.lit("http://"), host(F.col("url")), to)))
-    return found.select(address(F.col("url")).alias("src"), address(whole).alias("dst")).where("src != dst")
+    return (found.select(address(F.col("url")).alias("src"), address(completed(F.regexp_replace("to", "&amp;", "&"), F.col("url"))).alias("dst"))
+            .where("src != dst"))
+
+
+def completed(to: Column, base: Column) -> Column:
+    """The whole url that a reference ``to`` means on the page ``base``; null
+    for schemes without a host."""
+    own = F.regexp_extract(to, r"(?s)^[^?#]*", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path(base), r"(?s)^/?(.*/)?", 1))
+    full = (F.when(own == "", path(base)).when(own.startswith("/"), own).otherwise(F.concat(folder, own)))
+    return (F.when(to.rlike(r"(?i)^[a-z][a-z0-9+.-]*://"), to)
+            .when(to.startswith("//"), F.concat(F.lit("http:"), to))
+            .when(to.rlike(r"(?i)^[a-z][a-z0-9+.-]*:"), F.lit(None).cast("string"))
+            .when(to.startswith("#"), base)
+            .otherwise(F.concat(F.lit("http://"), host(base), _without_dots(full), F.regexp_extract(to, r"(?s)^[^?#]*(.*)$", 1))))
+
+
+def _without_dots(page: Column) -> Column:
+    """A path with its ``.`` and ``..`` steps taken."""
+    def step(taken: Column, name: Column) -> Column:
+        return (F.when(name == "..", F.slice(taken, F.lit(1), F.greatest(F.size(taken) - 1, F.lit(1))))
+                .when(name == ".", taken).otherwise(F.concat(taken, F.array(name))))
+
+    walked = F.aggregate(F.split(F.regexp_replace(page, r"/(\.\.?)$", "/$1/"), "/"), F.array().cast("array<string>"), step)
+    return F.when(page.contains("/."), F.array_join(walked, "/")).otherwise(page)
 
 
 def judge_pages(pages: DataFrame, rules: list[tuple[str, str, str]], aliases: DataFrame | None = None, url: str = "url") -> DataFrame:

@@ -123,6 +123,13 @@ def test_line_rules(docs):
     assert [r.kept for r in got] == [True, False, True, True]
 
 
+def test_site_phrases_and_prose(docs):
+    bad = ["We use cookies on this site.", "Copyright 2019 Some Shop.", "Alle Rechte vorbehalten.", "TOUS DROITS RÉSERVÉS.", "Haga clic aquí.", "Subscribe to our paper!"]
+    good = ["JavaScript is a programming language.", "He read the newsletter of 1890.", "She baked cookies.", "Copyright is an old idea.", "Er las die Rechte vor."]
+    rows = docs(list(enumerate(bad + good))).select("doc_id", line_rules.failed_rule(F.col("text")).alias("rule")).orderBy("doc_id").collect()
+    assert [r.rule for r in rows] == ["boilerplate"] * len(bad) + [None] * len(good)
+
+
 def test_repeated_windows(docs):
     texts = [words(1, 30) + words(1, 12), ["a"] * 20, words(2, 8), [], words(3, 9) + words(4, 3) + words(3, 9)]
     got = docs([(i, " ".join(t)) for i, t in enumerate(texts)]).select("doc_id", line_rules.text_statistics(F.col("text"))["n_repeat_words"].alias("n"))
@@ -143,6 +150,20 @@ def test_block_reaches_aliases(spark):
     assert {r.page_id: r.verdict for r in found} == {1: "block", 2: "block", 3: "allow", 4: "allow", 5: "block", 6: "allow", 7: "allow", 8: "allow"}
 
 
+@pytest.mark.parametrize("html, alias", [
+    ('<link rel="canonical" href="story.html">', "a.org/x/story.html"),
+    ('<link href="?id=3" rel="nofollow canonical">', "a.org/x/page?id=3"),
+    ("<LINK REL=canonical HREF='../y/./z?a=1&amp;b=2#top'>", "a.org/y/z?a=1&b=2"),
+    ('<meta http-equiv="refresh" content="0; URL=\'/go?to=http://b.org/\'">', "a.org/go?to=http://b.org/"),
+    ('<link rel="canonical" href="../../..">', "a.org/"),
+    ('<!-- <link rel="canonical" href="/old"> --><script>"<link rel=canonical href=/js>"</script>', None),
+    ('<link rel="non-canonical" href="/other"><link rel="canonical" href="mailto:me"><link rel="canonical" href="#part">', None),
+])
+def test_links_are_completed(spark, html, alias):
+    pages = spark.createDataFrame([("http://A.org/x/page?id=2", html), (None, html)], "url string, html string")
+    assert [tuple(r) for r in url_filter.page_aliases(pages).collect()] == ([("a.org/x/page?id=2", alias)] if alias else [])
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(4)
     rows = [(i, "s%d" % (i % 4) if i % 5 else None, int(rng.lognormvariate(4, 1))) for i in range(1500)] + [(9999, "none", 0)]
