@@ -61,7 +61,7 @@ def let(value: Column, body) -> Column:
 
 
 def context_map(contexts: Column) -> Column:
-    """id -> (period_date, context_end, segmented); the first context of an id wins.
+    """id -> (period_date, context_end, segmented, dimensions); the first context of an id wins.
 
     Contexts are sorted by (id, pos) so the first of each id is the one whose
     predecessor has another id; the map then has unique keys."""
@@ -72,7 +72,8 @@ def context_map(contexts: Column) -> Column:
     return F.map_from_entries(F.transform(unique, lambda c: F.struct(
         c["id"],
         F.struct(F.coalesce(c["start_date"], c["instant"]).alias("period_date"),
-                 F.coalesce(c["end_date"], c["instant"]).alias("context_end"), c["segmented"].alias("segmented")),
+                 F.coalesce(c["end_date"], c["instant"]).alias("context_end"), c["segmented"].alias("segmented"),
+                 c["dimensions"].alias("dimensions")),
     )))
 
 

@@ -25,7 +25,7 @@ def _amount(found: Column, tag: str) -> Column:
     return F.array_min(F.filter(found, lambda x: x["name"] == tag))["amount"]
 
 
-def company_financials(archives: DataFrame) -> DataFrame:
+def company_financials(archives: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per filing with a well-formed instance: document type, company,
     period end and the amounts as written (``decimals`` says how precise they
     are and never scales them).
@@ -34,8 +34,9 @@ def company_financials(archives: DataFrame) -> DataFrame:
     for the whole company (no segment or scenario).  Of several, the one that
     began first counts, which is the year to date, then the first in the
     document.  All of it happens inside the filing's own row; what is shuffled
-    to keep the latest copy is one short row per archive."""
-    covers = parse_instances(archives).select("filing_id", "stored_at", "error", "elements", "contexts", *cover_fields(F.col("elements")))
+    to keep the latest copy is one short row per archive.  ``extra`` archive
+    columns (year, month) can be carried along."""
+    covers = parse_instances(archives).select("filing_id", "stored_at", *extra, "error", "elements", "contexts", *cover_fields(F.col("elements")))
     period = strip_blanks(F.col("period_end"))
     tagged = F.filter("elements", lambda e: e["name"].isin([tag for _, tag in AMOUNTS]) & e["text"].rlike(NUMBER_PATTERN))
 
@@ -47,6 +48,6 @@ def company_financials(archives: DataFrame) -> DataFrame:
             x["e"]["name"].alias("name"), strip_blanks(x["e"]["text"]).try_cast("double").alias("amount")))
 
     found = covers.withColumn("found", let(context_map(F.col("contexts")), of_the_period))
-    rows = found.select("filing_id", "stored_at", "error", "doc_type", "company_name", "period_end", *(_amount(F.col("found"), tag).alias(name) for name, tag in AMOUNTS))
+    rows = found.select("filing_id", "stored_at", *extra, "error", "doc_type", "company_name", "period_end", *(_amount(F.col("found"), tag).alias(name) for name, tag in AMOUNTS))
     return latest_per_filing(rows).where(F.col("error").isNull()).select(
-        "filing_id", cik_of_filing_id(F.col("filing_id")).alias("cik"), "doc_type", "company_name", "period_end", *(name for name, _ in AMOUNTS))
+        "filing_id", cik_of_filing_id(F.col("filing_id")).alias("cik"), "doc_type", "company_name", "period_end", *(name for name, _ in AMOUNTS), *extra)

@@ -55,6 +55,19 @@ def lookup_filings(requests: DataFrame, filings: DataFrame, default_rows: int =
         "companyname", "formtype", "filingdate", "id", "link")
 
 
+def matching_requests(index: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each index row with each CIK request that it fits, by the rules of
+    ``lookup_filings`` but without a limit.  Works on a stream of index rows."""
+    asked = cik_requests(requests).select("request_id", F.col("ncik").alias("cik"), F.upper(strip_blanks(F.col("form_type"))).alias("want_form"), "before_date")
+    listed = index.where(F.col("link").isNotNull() & F.col("filingdate").isNotNull()
+                         & (~F.col("formtype").isin(OWNERSHIP_FORMS) | F.col("formtype").isNull())) \
+        .select("link", normalize_cik(F.col("cik")).alias("cik"), "companyname", "formtype", "filingdate")
+    return listed.join(asked, "cik").where(
+        (F.col("want_form").isNull() | F.col("formtype").startswith(F.col("want_form")))
+        & (F.col("before_date").isNull() | (F.col("filingdate") <= F.col("before_date")))) \
+        .select("request_id", "link", "cik", "companyname", "formtype", "filingdate")
+
+
 def company_filings(filings: DataFrame, companies: DataFrame, form_type: str | None = None,
                     before=None, exclude_ownership: bool = True) -> DataFrame:
     """Filings of the given companies (a DataFrame with a ``cik`` column,

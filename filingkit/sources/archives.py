@@ -31,6 +31,8 @@ BAD_XML = "bad xml"
 
 # Local names of the period parts inside a context.
 _DATE_PARTS = {"startdate": 0, "enddate": 1, "instant": 2}
+# Local names of the dimension members inside a context.
+_DIMENSION_PARTS = ("explicitmember", "typedmember")
 
 ELEMENT_TYPE = T.StructType([
     T.StructField("pos", T.IntegerType()),
@@ -40,6 +42,7 @@ ELEMENT_TYPE = T.StructType([
     T.StructField("decimals", T.StringType()),
     T.StructField("id", T.StringType()),
     T.StructField("in_context", T.StringType()),
+    T.StructField("unit", T.StringType()),
 ])
 
 CONTEXT_TYPE = T.StructType([
@@ -49,6 +52,7 @@ CONTEXT_TYPE = T.StructType([
     T.StructField("end_date", T.StringType()),
     T.StructField("instant", T.StringType()),
     T.StructField("segmented", T.BooleanType()),  # for a part of the company or a scenario
+    T.StructField("dimensions", T.ArrayType(T.StringType())),  # "axis=member", in document order
 ])
 
 MEMBER_TYPE = T.StructType([
@@ -95,7 +99,7 @@ def is_candidate(name: str, require_xml: bool = False) -> bool:
 class ScannedXml:
     """Element and context records of one document, as parallel columns."""
 
-    __slots__ = ("names", "texts", "refs", "decimals", "ids", "in_context", "contexts")
+    __slots__ = ("names", "texts", "refs", "decimals", "ids", "in_context", "units", "contexts")
 
     def __init__(self):
         self.names: list[str] = []
@@ -104,12 +108,13 @@ class ScannedXml:
         self.decimals: list = []
         self.ids: list = []
         self.in_context: list = []
+        self.units: list = []
         self.contexts: list[dict] = []
 
     def element_dicts(self) -> list[dict]:
-        return [{"pos": i + 1, "name": n, "text": t, "context_ref": r, "decimals": d, "id": k, "in_context": c}
-                for i, (n, t, r, d, k, c) in enumerate(zip(self.names, self.texts, self.refs, self.decimals,
-                                                            self.ids, self.in_context))]
+        return [{"pos": i + 1, "name": n, "text": t, "context_ref": r, "decimals": d, "id": k, "in_context": c, "unit": u}
+                for i, (n, t, r, d, k, c, u) in enumerate(zip(self.names, self.texts, self.refs, self.decimals,
+                                                            self.ids, self.in_context, self.units))]
 
 
 def scan_xml_columns(data) -> ScannedXml:
@@ -119,13 +124,14 @@ def scan_xml_columns(data) -> ScannedXml:
     contextRef.  Raises on malformed documents and on entity declarations."""
     out = ScannedXml()
     names, texts, refs, decs, ids, in_ctx = out.names, out.texts, out.refs, out.decimals, out.ids, out.in_context
-    contexts = out.contexts
+    units, contexts = out.units, out.contexts
     chunks: list[str] = []
     stack: list[list] = []      # [element index, first chunk, has child, local name]
     open_contexts: list[dict] = []
+    open_members: list[tuple] = []  # (dimensions of the context, place, axis)
 
     def start(name, attrs):
-        ref = dec = ident = None
+        ref = dec = ident = unit = None
         for j in range(0, len(attrs), 2):
             low = attrs[j].lower()
             if low == "contextref":
@@ -134,6 +140,8 @@ def scan_xml_columns(data) -> ScannedXml:
                 dec = attrs[j + 1]
             elif low == "id":
                 ident = attrs[j + 1]
+            elif low == "unitref":
+                unit = attrs[j + 1]
         local = name.rpartition(":")[2].lower()
         idx = len(names)
         names.append(name.lower())
@@ -141,6 +149,7 @@ def scan_xml_columns(data) -> ScannedXml:
         refs.append(ref)
         decs.append(dec)
         ids.append(ident)
+        units.append(unit)
         in_ctx.append(open_contexts[-1]["id"] if open_contexts else None)
         if stack:
             stack[-1][2] = True
@@ -148,9 +157,14 @@ def scan_xml_columns(data) -> ScannedXml:
         if local in ("segment", "scenario"):
             for ctx in open_contexts:
                 ctx["segmented"] = True
+        if local in _DIMENSION_PARTS and open_contexts:
+            axis = next((attrs[j + 1] for j in range(0, len(attrs), 2) if attrs[j].lower() == "dimension"), "")
+            members = open_contexts[-1]["dimensions"]
+            open_members.append((members, len(members), axis))
+            members.append(None)
         if local == "context":
             ctx = {"id": ident, "pos": idx + 1, "start_date": None, "end_date": None, "instant": None,
-                   "segmented": False, "_seen": [False, False, False]}
+                   "segmented": False, "dimensions": [], "_seen": [False, False, False]}
             open_contexts.append(ctx)
             if ident is not None:
                 contexts.append(ctx)
@@ -168,6 +182,9 @@ def scan_xml_columns(data) -> ScannedXml:
                 if not ctx["_seen"][slot]:
                     ctx["_seen"][slot] = True
                     ctx[("start_date", "end_date", "instant")[slot]] = text.strip()
+        if local in _DIMENSION_PARTS and open_contexts:
+            members, place, axis = open_members.pop()
+            members[place] = f"{axis}={''.join(chunks[first:]).strip()}"
         if local == "context" and open_contexts:
             open_contexts.pop()
         if not stack:
@@ -226,7 +243,7 @@ def _element_lists(docs: list) -> pa.Array:
     """One list<struct> Arrow array for a batch of scanned documents (None
     for archives without a readable instance), built column by column."""
     offsets, valid = [0], []
-    cols = {"pos": [], "name": [], "text": [], "context_ref": [], "decimals": [], "id": [], "in_context": []}
+    cols = {"pos": [], "name": [], "text": [], "context_ref": [], "decimals": [], "id": [], "in_context": [], "unit": []}
     for doc in docs:
         if doc is None:
             offsets.append(offsets[-1])
@@ -240,10 +257,11 @@ def _element_lists(docs: list) -> pa.Array:
         cols["decimals"].extend(doc.decimals)
         cols["id"].extend(doc.ids)
         cols["in_context"].extend(doc.in_context)
+        cols["unit"].extend(doc.units)
         offsets.append(offsets[-1] + n)
         valid.append(True)
     fields = [pa.array(cols["pos"], pa.int32())] + [
-        pa.array(cols[k], pa.string()) for k in ("name", "text", "context_ref", "decimals", "id", "in_context")]
+        pa.array(cols[k], pa.string()) for k in ("name", "text", "context_ref", "decimals", "id", "in_context", "unit")]
     values = pa.StructArray.from_arrays(fields, fields=list(_ELEMENT_PA))
     mask = pa.array([not v for v in valid], pa.bool_())
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, type=pa.list_(_ELEMENT_PA), mask=mask)
@@ -343,9 +361,10 @@ def _members(batches, with_content: bool):
 
 _ELEMENT_PA = pa.struct([("pos", pa.int32()), ("name", pa.string()), ("text", pa.string()),
                          ("context_ref", pa.string()), ("decimals", pa.string()), ("id", pa.string()),
-                         ("in_context", pa.string())])
+                         ("in_context", pa.string()), ("unit", pa.string())])
 _CONTEXT_PA = pa.struct([("id", pa.string()), ("pos", pa.int32()), ("start_date", pa.string()),
-                         ("end_date", pa.string()), ("instant", pa.string()), ("segmented", pa.bool_())])
+                         ("end_date", pa.string()), ("instant", pa.string()), ("segmented", pa.bool_()),
+                         ("dimensions", pa.list_(pa.string()))])
 _MEMBER_PA = pa.struct([("member_pos", pa.int32()), ("member_name", pa.string()), ("size", pa.int64()),
                         ("content", pa.binary())])
 _INSTANCE_FIELDS = [("error", pa.string()), ("member_pos", pa.int32()), ("member_name", pa.string()),

@@ -212,4 +212,4 @@ def test_scan_details():
     assert by["co:nil"]["text"] == ""
     assert by["xbrldi:explicitmember"]["in_context"] == "S"
     assert contexts == [{"id": "S", "pos": 2, "start_date": "2019-01-01", "end_date": "2019-06-30", "instant": None,
-                         "segmented": True}]
+                         "segmented": True, "dimensions": ["co:Axis=co:Member"]}]

@@ -228,7 +228,7 @@ def test_stream_counts_and_catalog_restart_match_batch(spark, tmp_path):
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
         streams.start_entry_counts(stream, counts_root, str(tmp_path / "ck1")).awaitTermination()
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(src))
-        streams.start_catalog_upsert(stream, snapshot, catalog_root, str(tmp_path / "ck2")).awaitTermination()
+        streams.start_catalog_upsert(stream, snapshot, catalog_root, str(tmp_path / "ck2"), merge_every=2).awaitTermination()
 
     # later documents arrive first; the pubDate rule, not arrival, decides
     _docs_df(spark, {4, 5}).coalesce(1).write.mode("append").parquet(str(src))
@@ -245,10 +245,32 @@ def test_stream_counts_and_catalog_restart_match_batch(spark, tmp_path):
     assert got == want
     items = feeds.feed_items(all_docs, ["feed_id", "year", "month"], keep_xml=True)
     batch = {(r.company, r.published): r.rss_link for r in catalog_ops.upsert(snapshot, items).collect()}
-    stored = spark.read.parquet(versioned.current_version(spark, catalog_root))
+    stored = streams.read_catalog(spark, catalog_root, snapshot)
     assert {(r.company, r.published): r.rss_link for r in stored.collect()} == batch
 
 
+def test_alerts_come_once_over_restarts(spark, tmp_path):
+    from filingkit.operators import index as index_ops
+    from filingkit.operators.lookup import matching_requests
+    from filingkit.sources import feeds
+    src = tmp_path / "feeds"
+    src.mkdir()
+    all_docs = _docs_df(spark, {1, 2, 3, 4, 5})
+    ciks = {r.cik for r in feeds.feed_items(all_docs).collect() if r.cik}
+    # made-up standing requests for the test
+    requests = spark.createDataFrame(
+        [(i, "cik", c, form, None) for i, (c, form) in enumerate([(c, f) for c in sorted(ciks) for f in (None, " 10-k", "485")] + [("none", None)])],
+        "request_id long, kind string, cik string, form_type string, before_date date")
+    for ids in ({4, 5}, {1, 2}, {1, 3, 4}, set()):
+        if ids:
+            _docs_df(spark, ids).coalesce(1).write.mode("append").parquet(str(src))
+        stream = spark.readStream.schema(all_docs.schema).option("maxFilesPerTrigger", 1).parquet(str(src))
+        streams.start_filing_alerts(stream, requests, str(tmp_path / "out"), str(tmp_path / "ck"), state_partitions=2).awaitTermination()
+    got = [(r.request_id, r.link) for r in streams.read_filing_alerts(spark, str(tmp_path / "out")).collect()]
+    want = matching_requests(index_ops.filing_index(feeds.feed_items(all_docs)), requests)
+    assert sorted(got) == sorted({(r.request_id, r.link) for r in want.collect()}) and got
+
+
 def test_csv_round_trip_property(spark, tmp_path):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
