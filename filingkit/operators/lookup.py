@@ -107,16 +107,19 @@ def search_companies(directory: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def registrant_names(registrants: DataFrame) -> DataFrame:
-    """(cik, conformed_name, key) for the current and every former name."""
+    """(cik, conformed_name, keys): the name keys of the current and every former name."""
     names = registrants.select(
         "cik", "conformed_name",
         F.array_union(F.array("conformed_name"), F.coalesce("former_names", F.array().cast("array<string>"))).alias("names"))
     return names.select("cik", "conformed_name", F.explode("names").alias("name")) \
-        .where(F.col("name").isNotNull()).withColumn("key", name_key(F.col("name")))
+        .where(F.col("name").isNotNull()).withColumn("key", name_key(F.col("name"))) \
+        .groupBy("cik", "conformed_name").agg(F.collect_set("key").alias("keys"))
 
 
 # Longest gram indexed for name search; shorter words are indexed whole.
 GRAM = 3
+# Parts that the names with one gram are dealt over.
+NAME_PARTS = 32
 
 
 def _grams(key):
@@ -137,26 +140,42 @@ def _probe_grams(word):
         F.array_distinct(F.transform(F.sequence(F.lit(1), n - GRAM + 1), lambda i: F.substring(word, i, GRAM))))
 
 
+def _has_words(keys, words):
+    """Whether one of the name keys contains every word."""
+    return F.exists(keys, lambda key: F.forall(words, lambda word: F.instr(key, word) > 0))
+
+
 def name_search(requests: DataFrame, registrants: DataFrame) -> DataFrame:
     """Registrants whose current or former name contains every word of a
     name request (after NFC, case folding and blank collapsing).
 
-    Exact and join-based: name keys are indexed by their short grams; each
-    request is joined only to the names containing the rarest gram of its
+    Exact and join-based: registrants are indexed by the short grams of their
+    names; each request is joined only to those with the rarest gram of its
     words (a name containing every word contains that gram), and the
     candidates are then verified word by word.  No request is paired with
-    names that cannot match, and nothing is broadcast."""
+    names that cannot match.  The index is many times larger than the table it
+    is made from, by whose size Spark would judge it, so the joins ask for a
+    merge and nothing is broadcast; a frequent gram is dealt over ``NAME_PARTS``
+    parts."""
     terms = requests.where(F.col("kind") == "name").select(
         "request_id", name_key(F.col("name_term")).alias("term")) \
         .where(F.col("term").isNotNull() & (F.col("term") != "")) \
         .select("request_id", F.array_distinct(F.split("term", " ")).alias("words"))
-    names = registrant_names(registrants).select("cik", "conformed_name", "key")
-    index = names.select("cik", "conformed_name", "key", F.explode(_grams(F.col("key"))).alias("gram"))
-    freq = index.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    names = registrant_names(registrants)
+    grams = F.explode(F.array_distinct(F.flatten(F.transform("keys", _grams)))).alias("gram")
+    part = F.pmod(F.xxhash64("cik", "conformed_name"), F.lit(NAME_PARTS)).cast("int").alias("part")
+    index = names.select("cik", "conformed_name", "keys", part, grams)
+    freq = names.select(grams).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
     probes = terms.select("request_id", "words", F.explode("words").alias("word")) \
         .select("request_id", "words", F.explode(_probe_grams(F.col("word"))).alias("gram"))
-    rated = probes.join(freq, "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
+    rated = probes.join(freq.hint("merge"), "gram", "left").withColumn("df", F.coalesce("df", F.lit(0)))
     chosen = rated.groupBy("request_id", "words").agg(F.min_by("gram", F.struct("df", "gram")).alias("gram"))
-    candidates = chosen.join(index, "gram")
-    cond = F.forall(F.col("words"), lambda w: F.instr(F.col("key"), w) > 0)
-    return candidates.where(cond).select("request_id", "cik", "conformed_name").distinct()
+    # a request id with several terms gets each registrant once, for the first term that fits
+    asked = chosen.groupBy("request_id").agg(F.array_sort(F.collect_list(F.struct("words", "gram"))).alias("asked")) \
+        .select("request_id", "asked", F.posexplode("asked").alias("i", "ask")) \
+        .select("request_id", "ask.*", F.slice("asked", F.lit(1), F.col("i"))["words"].alias("before"),
+                F.explode(F.sequence(F.lit(0), F.lit(NAME_PARTS - 1))).alias("part"))
+    candidates = asked.join(index.hint("merge"), ["gram", "part"])
+    keys = F.col("keys")
+    first = _has_words(keys, F.col("words")) & ~F.exists("before", lambda words: _has_words(keys, words))
+    return candidates.where(first).select("request_id", "cik", "conformed_name")

@@ -145,6 +145,15 @@ def test_name_search_matches_brute_force(spark):
     assert got == expected
 
 
+def test_name_search_broadcasts_no_index_and_repeats_no_answer(spark):
+    # made-up names; the second request id stands for two terms that both fit
+    reg = spark.createDataFrame([("1", "ALPHA STEEL", ["BETA STEEL", "ALPHA"]), ("2", "BETA", None)], "cik string, conformed_name string, former_names array<string>")
+    req = spark.createDataFrame([(1, "name", "steel"), (2, "name", "alpha"), (2, "name", "beta")], "request_id long, kind string, name_term string")
+    found = lk.name_search(req, reg)
+    assert sorted((r.request_id, r.cik) for r in found.collect()) == [(1, "1"), (2, "1"), (2, "2")]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_company_filings_and_directory_search(spark, index):
     filings = ix.distinct_filings(index)
     comps = spark.createDataFrame([(" 42 ",), ("0000000042",), ("zzz",)], "cik string")
