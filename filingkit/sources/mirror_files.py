@@ -3,13 +3,15 @@
 Files are written by the executors, each under a hidden temporary name in its
 target folder and then renamed, so a reader never sees a partial file and a
 rerun (or a retried task) skips every file that already exists.  The root must
-be a folder every executor can reach (a shared mount); it is read back with
-Spark's ``binaryFile`` source, which ignores the hidden temporary names.
+be a folder every executor can reach (a shared mount).  The executors also list
+it, month by month, and read it back: a mirror has millions of small files,
+too many to go through the driver or to be planned one by one.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 import pyarrow as pa
@@ -75,35 +77,68 @@ def write_mirror_files(archives: DataFrame, root: str) -> int:
     return int(out.agg(F.count(F.when(F.col("written"), 1))).first()[0])
 
 
-def _mirror_scan(spark: SparkSession, root: str, with_content: bool) -> DataFrame:
-    plain_root = os.path.abspath(_plain(root))
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(plain_root)
-    rel = F.regexp_replace(F.regexp_replace(F.col("path"), r"^file:(//)?", ""), "^" + _quote(plain_root) + "/", "")
-    parts = F.split(rel, "/")
-    cols = [
-        rel.alias("path"),
-        parts[0].alias("y"), parts[1].alias("m"), F.get(parts, 2).alias("filing_id"),
-        F.size(parts).alias("depth"), F.col("length").alias("n_bytes"),
-    ]
-    if with_content:
-        cols.append("content")
-    scanned = files.select(*cols)
-    ok = (F.col("depth") == 3) & F.col("y").rlike(r"^[0-9]+$") & F.col("m").rlike(r"^[0-9]+$")
-    return scanned.where(ok).withColumn("year", F.col("y").cast("int")).withColumn("month", F.col("m").cast("int"))
-
-
-def _quote(text: str) -> str:
-    import re
-    return re.escape(text)
+def _month_folders(root: str) -> list[str]:
+    """The folders ``YYYY/MM`` under the root, those with other names left out."""
+    def numbered(folder: str) -> list[str]:
+        return [e.name for e in os.scandir(folder) if re.fullmatch("[0-9]+", e.name) and e.is_dir()]
+
+    return [f"{year}/{month}" for year in numbered(root) for month in numbered(os.path.join(root, year))]
+
+
+def _list_batches(batches, root: str):
+    from filingkit.session import OUTPUT_BATCH_ROWS
+
+    def listed(rows: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+            ("path", pa.string()), ("year", pa.int32()), ("month", pa.int32()), ("filing_id", pa.string()), ("n_bytes", pa.int64())]))
+
+    for batch in batches:
+        for folder in batch.column("folder").to_pylist():
+            year, month = map(int, folder.split("/"))
+            rows = []
+            with os.scandir(os.path.join(root, folder)) as entries:
+                for entry in entries:
+                    if entry.name.startswith((".", "_")) or not entry.is_file():
+                        continue
+                    rows.append({"path": f"{folder}/{entry.name}", "year": year, "month": month,
+                                 "filing_id": entry.name, "n_bytes": entry.stat().st_size})
+                    if len(rows) == OUTPUT_BATCH_ROWS:
+                        yield listed(rows)
+                        rows = []
+            yield listed(rows)
+
+
+def _read_batches(batches, root: str):
+    from filingkit.session import OUTPUT_BATCH_BYTES
+    for batch in batches:
+        contents, start, held = [], 0, 0
+        for end, path in enumerate(batch.column("path").to_pylist(), 1):
+            with open(os.path.join(root, path), "rb") as fh:
+                contents.append(fh.read())
+            held += len(contents[-1])
+            if held >= OUTPUT_BATCH_BYTES or end == batch.num_rows:
+                part = batch.slice(start, end - start)
+                sizes = pa.array([len(c) for c in contents], pa.int64())
+                yield pa.RecordBatch.from_arrays([*(part.column(k) for k in ("year", "month", "filing_id")), pa.array(contents, pa.binary()), sizes],
+                                                 names=["year", "month", "filing_id", "content", "n_bytes"])
+                contents, start, held = [], end, 0
 
 
 def list_mirror_files(spark: SparkSession, root: str) -> DataFrame:
-    return _mirror_scan(spark, root, with_content=False).select("path", "year", "month", "filing_id", "n_bytes")
+    """One row per file at depth YYYY/MM/name with numeric folders; hidden files are left out."""
+    from filingkit.session import ship_package
+    ship_package(spark)
+    plain_root = os.path.abspath(_plain(root))
+    folders = spark.createDataFrame(pa.table({"folder": pa.array(_month_folders(plain_root), pa.string())}))
+    return folders.repartition(spark.sparkContext.defaultParallelism).mapInArrow(lambda it: _list_batches(it, plain_root), "path string, year int, month int, filing_id string, n_bytes bigint")
 
 
 def read_mirror_files(spark: SparkSession, root: str) -> DataFrame:
-    """One row per file at depth YYYY/MM/name with numeric folders."""
-    return _mirror_scan(spark, root, with_content=True).select("year", "month", "filing_id", "content", "n_bytes")
+    """The files that ``list_mirror_files`` lists, with their bytes.  They are
+    dealt evenly over the tasks, however many one month has."""
+    plain_root = os.path.abspath(_plain(root))
+    files = list_mirror_files(spark, root).repartition(4 * spark.sparkContext.defaultParallelism)
+    return files.mapInArrow(lambda it: _read_batches(it, plain_root), "year int, month int, filing_id string, content binary, n_bytes bigint")
 
 
 MIRROR_TABLE_COLUMNS = ["filing_id", "cik", "year", "month", "source_url", "stored_at", "content"]

@@ -246,6 +246,24 @@ def test_mirror_folder_round_trip(spark, data_root, tmp_path):
     assert back == {(r.year, r.month, r.filing_id): r.content for r in chosen.collect()}
 
 
+def test_mirror_files_are_read_by_as_many_tasks_however_many_there_are(spark, tmp_path):
+    from filingkit.sources import mirror_files
+    tasks = []
+    for count in (3, 1500):
+        root = tmp_path / str(count)
+        (root / "2015" / "02").mkdir(parents=True)
+        for i in range(count):
+            (root / "2015" / "02" / f"a b%20{i}").write_bytes(b"x" * (i % 7))
+        (root / "2015" / "02" / ".half.tmp").write_bytes(b"x")
+        back = mirror_files.read_mirror_files(spark, str(root))
+        tasks.append(back.rdd.getNumPartitions())
+        assert {(r.year, r.month, r.filing_id, bytes(r.content), r.n_bytes) for r in back.collect()} == {
+            (2015, 2, f"a b%20{i}", b"x" * (i % 7), i % 7) for i in range(count)}
+    assert tasks[0] == tasks[1]
+    (tmp_path / "none").mkdir()
+    assert mirror_files.list_mirror_files(spark, str(tmp_path / "none")).collect() == []
+
+
 def test_archive_reports_match_brute_force(spark, data_root, odd_instances):
     import collections
 
