@@ -15,6 +15,7 @@ import re
 import uuid
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,31 +37,37 @@ def _plain(path: str) -> str:
 
 
 def _write_batches(batches, root: str):
+    """Writes each batch under temporary names, waits once until all of it is on
+    disk, and only then gives the files their names."""
     for batch in batches:
-        paths, sizes, written = [], [], []
-        cols = batch.to_pydict()
-        for year, month, name, content in zip(cols["year"], cols["month"], cols["filing_id"], cols["content"]):
-            rel = f"{int(year):04d}/{int(month):02d}/{name}"
-            target = os.path.join(root, rel)
-            did = False
-            if not os.path.exists(target):
-                folder = os.path.dirname(target)
-                os.makedirs(folder, exist_ok=True)
-                tmp = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
-                with open(tmp, "wb") as fh:
-                    fh.write(content)
-                    fh.flush()
-                    os.fsync(fh.fileno())
-                if os.path.exists(target):
-                    os.unlink(tmp)
-                else:
-                    os.replace(tmp, target)
-                    did = True
-            paths.append(rel)
-            sizes.append(len(content))
-            written.append(did)
+        contents = batch.column("content")
+        keys = zip(*(batch.column(k).to_pylist() for k in ("year", "month", "filing_id")))
+        paths = [f"{int(year):04d}/{int(month):02d}/{name}" for year, month, name in keys]
+        written = [False] * len(paths)
+        for folder in {os.path.dirname(path) for path in paths}:
+            os.makedirs(os.path.join(root, folder), exist_ok=True)
+        waiting = {}
+        try:
+            for i, path in enumerate(paths):
+                target = os.path.join(root, path)
+                if not os.path.exists(target):
+                    folder, name = os.path.split(target)
+                    waiting[i] = os.path.join(folder, f".{name}.{uuid.uuid4().hex}.tmp")
+                    with open(waiting[i], "wb") as fh:
+                        fh.write(contents[i].as_buffer())
+            if waiting:
+                os.sync()
+            for i in list(waiting):
+                target = os.path.join(root, paths[i])
+                if not os.path.exists(target):
+                    os.replace(waiting.pop(i), target)
+                    written[i] = True
+        finally:
+            for unused in waiting.values():
+                if os.path.exists(unused):
+                    os.unlink(unused)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(paths, pa.string()), pa.array(sizes, pa.int64()), pa.array(written, pa.bool_())],
+            [pa.array(paths, pa.string()), pc.binary_length(contents).cast(pa.int64()), pa.array(written, pa.bool_())],
             names=["path", "n_bytes", "written"])
 
 

@@ -264,6 +264,21 @@ def test_mirror_files_are_read_by_as_many_tasks_however_many_there_are(spark, tm
     assert mirror_files.list_mirror_files(spark, str(tmp_path / "none")).collect() == []
 
 
+def test_a_batch_of_mirror_files_waits_once_for_the_disk(tmp_path, monkeypatch):
+    import pyarrow as pa
+
+    from filingkit.sources import mirror_files
+    seen = []
+    monkeypatch.setattr(os, "sync", lambda: seen.append([p.name[0] for p in tmp_path.rglob("*") if p.is_file()]))
+    batch = pa.RecordBatch.from_pydict({"year": [2015] * 3, "month": [2, 2, 3], "filing_id": ["a", "b", "a"], "content": [b"1", b"", b"333"]})
+    for written in (True, False):
+        out, = mirror_files._write_batches([batch], str(tmp_path))
+        assert out.to_pydict() == {"path": ["2015/02/a", "2015/02/b", "2015/03/a"], "n_bytes": [1, 0, 3], "written": [written] * 3}
+    assert seen == [["."] * 3]
+    assert {str(p.relative_to(tmp_path)): p.read_bytes() for p in tmp_path.rglob("*") if p.is_file()} == {
+        "2015/02/a": b"1", "2015/02/b": b"", "2015/03/a": b"333"}
+
+
 def test_archive_reports_match_brute_force(spark, data_root, odd_instances):
     import collections
 
