@@ -195,6 +195,17 @@ def test_output_batches_are_bounded_and_aligned(monkeypatch):
     assert all(len(r["elements"]) == 24 for r in rows if r["error"] is None)
 
 
+def test_many_small_archives_are_parsed_in_small_batches():
+    import pyarrow as pa
+    n, content = 1500, make_zip([("a.xml", INSTANCE)])
+    batch = pa.RecordBatch.from_pydict({
+        "filing_id": [f"{i}-f.zip" for i in range(n)], "stored_at": [dt.datetime(2020, 1, 1)] * n, "year": [2018] * n, "month": [1] * n,
+        "cik": ["x"] * n, "content": [content] * n})
+    for out in (ar._instances([batch], False), ar._members([batch], True)):
+        sizes = [b.num_rows for b in out]
+        assert sum(sizes) == n and max(sizes) <= 600
+
+
 def test_scan_details():
     doc = b"""<?xml version="1.0"?>
 <?some-processing instruction?>
