@@ -28,14 +28,15 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def _with_other_columns(stage: Stage) -> Stage:
     """``stage`` for tables with more columns than it reads.  Those travel in
-    one struct, so none clashes with what the operators add."""
+    one struct, so none clashes with what the operators add.  A stage may get
+    fewer columns than ``READ`` if it needs no others."""
 
     @functools.wraps(stage)
     def run(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         others = [c for c in docs.columns if c not in READ]
         if not others:
             return stage(spark, docs, sf_dir)
-        out = stage(spark, docs.select(*READ, F.struct(*(f"`{c}`" for c in others)).alias("others")), sf_dir)
+        out = stage(spark, docs.select(*(c for c in READ if c in docs.columns), F.struct(*(f"`{c}`" for c in others)).alias("others")), sf_dir)
         added = [c for c in out.columns if c not in (*READ, "others")]
         return out.select(*(F.col(c) if c in READ else F.col("others").getField(c).alias(c) for c in docs.columns if c not in added), *added)
 
