@@ -22,7 +22,6 @@ from filingkit.session import stored as stored_table
 from filingkit.sources import feeds, mirror_files, versioned
 from filingkit.sources.fetch import fetch_urls, rewrite_prefix
 
-OUTCOME = "year int, month int, filing_id string, route string, source_url string, content binary, error string"
 MIRROR_COLUMNS = ["filing_id", "cik", "year", "month", "source_url", "stored_at", "content"]
 
 
@@ -83,8 +82,7 @@ def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | No
         .withColumn("feed_id", F.xxhash64("feed_url", "fetched_at"))
     plan = stored_table(pl.plan_archives(feeds.feed_items(feed_docs), ("link", "files")), f"{run_dir}/plan")
     mirror = read_mirror(spark, mirror_path)
-    held = mirror.select(*pl.PLAN_KEY) if mirror is not None else \
-        spark.createDataFrame([], "year int, month int, filing_id string")
+    held = mirror.select(*pl.PLAN_KEY) if mirror is not None else plan.select(*pl.PLAN_KEY).where(F.lit(False))
     pending = pl.pending_downloads(plan, held)
     pending.write.parquet(f"{run_dir}/pending")
     pending = spark.read.parquet(f"{run_dir}/pending")
@@ -98,10 +96,10 @@ def mirror_filings(spark: SparkSession, from_year: int | None, to_year: int | No
             .withColumn("stored_at", F.current_timestamp()).select(*MIRROR_COLUMNS)
         mirror_files.write_mirror_table(new, mirror_path)
         done.append(f"{run_dir}/outcome-{len(done)}")
-    outcome = spark.read.parquet(*done) if done else spark.createDataFrame([], OUTCOME)
     missing = feeds_read.where(F.col("content").isNull()).select(
         "year", "month", F.lit(None).cast("string").alias("filing_id"), F.lit("feed").alias("route"), F.col("feed_url").alias("source_url"),
         F.lit(None).cast("binary").alias("content"), "error")
-    return outcome.unionByName(missing).select(*pl.PLAN_KEY, "route", "source_url",
+    outcome = spark.read.parquet(*done).unionByName(missing) if done else missing
+    return outcome.select(*pl.PLAN_KEY, "route", "source_url",
                           F.when(F.col("content").isNotNull(), "stored").otherwise("failed").alias("status"),
                           F.octet_length("content").cast("bigint").alias("n_bytes"), "error")
