@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,6 +109,14 @@ def test_lines_without_blanks_count_as_a_whole(docs):
     assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 8: 0, 9: 1}
 
 
+def test_lines_are_hashed_as_spark_hashes_their_shingles(docs):
+    rng = random.Random(4)
+    texts = ["a", "b" * 16, "c" * 17, "中文" * 12 + " é " + "z" * 40] + ["k" + "".join(rng.choices("ab é中𝄞 \t", k=60)).rstrip() for _ in range(50)]
+    rows = docs(list(enumerate(texts))).select("doc_id", line_dedup._shingles(F.col("text"), F.xxhash64).alias("hashes")).orderBy("doc_id").collect()
+    shingles, starts = line_dedup._shingle_words(pa.array(texts))
+    assert [set(part.tolist()) for part in np.split(shingles.xxhashes().view(np.int64), starts[1:])] == [set(r.hashes) for r in rows]
+
+
 def test_documents_keep_their_new_short_lines(spark, docs):
     line = " ".join(words(1, 40))
     given = docs([(1, line), (2, f"{line}\nNew and short."), (3, f"{line}\n \n"), (4, "")]).withColumn("n_chars", F.length("text").cast("long"))
