@@ -4,7 +4,6 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,12 +108,26 @@ def test_lines_without_blanks_count_as_a_whole(docs):
     assert {r.doc_id: r.n_removed for r in got} == {0: 0, 1: 0, 2: 0, 3: 0, 8: 0, 9: 1}
 
 
+def shingles(line):
+    """From the start of each word on, and from each character on while a whole shingle fits into a long word."""
+    at = [i for i, c in enumerate(line) if c not in " \t" and (i == 0 or line[i - 1] in " \t" or len(line[i:i + 16]) == 16 and not set(line[i:i + 16]) & set(" \t"))]
+    return {line[i:i + 16] for i in at}
+
+
 def test_lines_are_hashed_as_spark_hashes_their_shingles(docs):
     rng = random.Random(4)
     texts = ["a", "b" * 16, "c" * 17, "中文" * 12 + " é " + "z" * 40] + ["k" + "".join(rng.choices("ab é中𝄞 \t", k=60)).rstrip() for _ in range(50)]
     rows = docs(list(enumerate(texts))).select("doc_id", line_dedup._shingles(F.col("text"), F.xxhash64).alias("hashes")).orderBy("doc_id").collect()
-    shingles, starts = line_dedup._shingle_words(pa.array(texts))
-    assert [set(part.tolist()) for part in np.split(shingles.xxhashes().view(np.int64), starts[1:])] == [set(r.hashes) for r in rows]
+    expected = docs([(i, s) for i, t in enumerate(texts) for s in shingles(t)]).groupBy("doc_id").agg(F.collect_set(F.xxhash64("text")).alias("hashes"))
+    assert [set(r.hashes) for r in expected.orderBy("doc_id").collect()] == [set(r.hashes) for r in rows]
+    given = docs(list(enumerate(texts))).withColumn("line", F.col("text"))
+    hashed = line_dedup._shingle_hashes(given).groupBy("key").agg(F.collect_set("hash").alias("hashes")).join(given.select("doc_id", F.xxhash64("line").alias("key")), "key")
+    assert [set(r.hashes) for r in hashed.orderBy("doc_id").collect()] == [set(r.hashes) for r in rows]
+
+
+def test_lines_are_hashed_without_python_workers(docs):
+    plan = line_dedup._bands(docs([(1, "a line")]).withColumnRenamed("text", "line"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Arrow" not in plan and "Python" not in plan
 
 
 def test_documents_keep_their_new_short_lines(spark, docs):
